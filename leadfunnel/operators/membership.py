@@ -1,0 +1,29 @@
+"""Joining rows to lists that contain them, keyed on the member instead of testing pairs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def explode_members(df: DataFrame, list_col: str, member_col: str, keep: list[str]) -> DataFrame:
+    """One row per distinct member of each list, with the ``keep`` columns; repeats collapse."""
+    return df.select(*keep, F.explode(F.array_distinct(F.col(list_col))).alias(member_col)).distinct()
+
+
+def join_on_membership(
+    left: DataFrame,
+    lists: DataFrame,
+    keys: list[str],
+    member_col: str,
+    list_col: str,
+    keep: list[str],
+) -> DataFrame:
+    """Left join: each left row meets every list row with equal ``keys`` that contains its
+    ``member_col`` value, at most once per list row, or one row of NULLs when none does.
+
+    ``array_contains`` as a join condition can only hash on ``keys`` and test every pair
+    within a key; exploding the lists makes the member part of an equi-join key instead.
+    """
+    exploded = explode_members(lists, list_col, member_col, keys + keep)
+    return left.join(exploded, keys + [member_col], "left")
