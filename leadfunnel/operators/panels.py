@@ -36,8 +36,9 @@ def running_counts_from_first_month(
         F.explode(
             F.array(*[F.struct(F.lit(name).alias("measure"), F.col(col).alias("mon")) for name, col in measures.items()])
         ).alias("e"),
-    ).select(entity, "e.measure", F.greatest(F.col("e.mon"), F.lit(first_mon)).alias("mon"))
-    events = events.where(F.col("mon").isNotNull() & (F.col("mon") <= F.lit(last_mon)))
+    ).where(F.col("e.mon").isNotNull() & (F.col("e.mon") <= F.lit(last_mon)))
+    # greatest() skips NULLs, so items that never count are dropped before the clamp.
+    events = events.select(entity, "e.measure", F.greatest(F.col("e.mon"), F.lit(first_mon)).alias("mon"))
     per_month = events.groupBy(entity, "mon").agg(
         *[F.count(F.when(F.col("measure") == name, 1)).alias(name) for name in measures]
     )
