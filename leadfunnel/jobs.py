@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.config import DEFAULT, CampaignConfig
 from leadfunnel.plans import campaign as cp
+from leadfunnel.plans import steps
 from leadfunnel.session import prepare
 from leadfunnel.sources.tables import read_table
 
@@ -174,3 +175,69 @@ def founder_monthly_panel(spark: SparkSession, base_dir: str, cfg: CampaignConfi
 def conversion_features(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """The 34-column conversion feature table."""
     return Inputs(spark, base_dir, cfg).features()
+
+
+# ---------------------------------------------------------------------------------------
+# Single steps of the report
+# ---------------------------------------------------------------------------------------
+
+
+def scan_snapshot_as_of(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Lead snapshot rows of the as-of day."""
+    return steps.scan_snapshot_as_of(Inputs(spark, base_dir, cfg).lead_snapshots, cfg)
+
+
+def scan_month_start_snapshots(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Enrolment plan rows of report-month first days."""
+    return steps.scan_month_start_snapshots(Inputs(spark, base_dir, cfg).service_plans, cfg)
+
+
+def distinct_rows(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Distinct participation rows."""
+    return steps.distinct_rows(Inputs(spark, base_dir, cfg).group_buy)
+
+
+def case_simple(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Decoded role and group outcome per distinct participation row."""
+    return steps.case_simple(Inputs(spark, base_dir, cfg).group_buy, cfg)
+
+
+def filter_not_in_list(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Group orders neither cancelled nor refunded."""
+    return steps.filter_not_in_list(Inputs(spark, base_dir, cfg).group_orders, cfg)
+
+
+def filter_like(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Campaign products by product-name substring."""
+    return steps.filter_like(Inputs(spark, base_dir, cfg).products, cfg)
+
+
+def filter_between(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """As-of snapshot rows touched in the lead window."""
+    return steps.filter_between(Inputs(spark, base_dir, cfg).lead_snapshots, cfg)
+
+
+def window_sequence(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Each user's founder rows numbered in time order."""
+    return steps.window_sequence(Inputs(spark, base_dir, cfg).group_buy)
+
+
+def window_first_last(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Trial bookings ranked from both ends within each user."""
+    return steps.window_first_last(Inputs(spark, base_dir, cfg).class_bookings, cfg)
+
+
+def top1_per_key(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Each lead's earliest trial booking."""
+    return steps.top1_per_key(Inputs(spark, base_dir, cfg).class_bookings, cfg)
+
+
+def agg_array(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Member lists per group and SKU."""
+    inp = Inputs(spark, base_dir, cfg)
+    return steps.agg_array(inp.participations(), cfg)
+
+
+def fn_hour_diff(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Hours from touch to each milestone in the as-of snapshot."""
+    return steps.fn_hour_diff(Inputs(spark, base_dir, cfg).lead_snapshots, cfg)

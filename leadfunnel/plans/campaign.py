@@ -115,6 +115,13 @@ def channel_class(channels: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFra
     return channels.select("channel_id", channel_class_expr("channel_five_value", cfg).alias("channel_fifth"))
 
 
+def touched_in_window(snapshots: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Snapshot rows whose touch time falls in the lead window (a NULL touch drops out)."""
+    lo, hi = cfg.lead_window
+    touch = F.col("is_cc_touch_time")
+    return snapshots.where((touch >= _ntz(lo)) & (touch < _ntz(hi)))
+
+
 def funnel_latency(
     leads: DataFrame, channels: DataFrame, lead_snapshots: DataFrame, cfg: CampaignConfig = DEFAULT
 ) -> DataFrame:
@@ -123,7 +130,6 @@ def funnel_latency(
     Only the as-of snapshot day is read, and the touch window is a half-open timestamp range
     so both reach the Parquet scan as pushed filters.
     """
-    lo, hi = cfg.lead_window
     chans = channels.where(F.col("channel_third") == cfg.campaign_channel).select(
         F.col("channel_id").alias("init_channel_id"),
         channel_class_expr("channel_five_value", cfg).alias("channel_fifth"),
@@ -132,7 +138,7 @@ def funnel_latency(
         "leads_id", "user_id", "leads_from_user_id", "init_channel_id"
     )
     touch = F.col("is_cc_touch_time")
-    snap = snapshot_as_of(lead_snapshots, cfg.as_of).where((touch >= _ntz(lo)) & (touch < _ntz(hi)))
+    snap = touched_in_window(snapshot_as_of(lead_snapshots, cfg.as_of), cfg)
     joined = ld.join(chans, "init_channel_id").join(snap, "leads_id")
     return joined.select(
         "leads_id",
@@ -360,6 +366,14 @@ def overseas_override(profile: DataFrame, prefix: str, cfg: CampaignConfig = DEF
     ]
 
 
+def active_trials(class_bookings: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Active trial bookings (course type 4, status 1) with an appointment, on the as-of day."""
+    c = F.col
+    return snapshot_as_of(class_bookings, cfg.as_of).where(
+        (c("course_type") == 4) & (c("student_classroom_status") == 1) & c("student_appointed_time").isNotNull()
+    )
+
+
 def trial_bookings(class_bookings: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Active trial bookings with an appointment, from the as-of snapshot, ranked both ways.
 
@@ -368,9 +382,7 @@ def trial_bookings(class_bookings: DataFrame, cfg: CampaignConfig = DEFAULT) ->
     equal bookings get stable numbers.
     """
     c = F.col
-    b = snapshot_as_of(class_bookings, cfg.as_of).where(
-        (c("course_type") == 4) & (c("student_classroom_status") == 1) & c("student_appointed_time").isNotNull()
-    )
+    b = active_trials(class_bookings, cfg)
     b = sequence_within(b, ["user_id"], ["created_time", "leads_id", "levels", "booking_id"], "rnn1")
     desc = [c(x).desc_nulls_last() for x in ("created_time", "leads_id", "levels", "booking_id")]
     return sequence_within(b, ["user_id"], desc, "rnn2")
