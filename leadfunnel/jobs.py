@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.config import DEFAULT, CampaignConfig
 from leadfunnel.plans import campaign as cp
-from leadfunnel.plans import steps
+from leadfunnel.plans import reports, steps
 from leadfunnel.session import prepare
 from leadfunnel.sources.tables import read_table
 
@@ -241,3 +241,71 @@ def agg_array(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT)
 def fn_hour_diff(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Hours from touch to each milestone in the as-of snapshot."""
     return steps.fn_hour_diff(Inputs(spark, base_dir, cfg).lead_snapshots, cfg)
+
+
+# ---------------------------------------------------------------------------------------
+# Monthly reports
+# ---------------------------------------------------------------------------------------
+
+
+def funnel_rates_by_month(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Leads reaching each funnel milestone per touch month and channel class."""
+    return reports.funnel_rates_by_month(Inputs(spark, base_dir, cfg).funnel())
+
+
+def latency_percentiles(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Exact median and 90th percentile of hours to connection and to order."""
+    return reports.latency_percentiles(Inputs(spark, base_dir, cfg).funnel())
+
+
+def invite_conversion(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Conversion by founder invitation and group outcome per touch month."""
+    return reports.invite_conversion(Inputs(spark, base_dir, cfg).features())
+
+
+def campaign_monthly_kpis(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Monthly campaign scorecard."""
+    inp = Inputs(spark, base_dir, cfg)
+    return reports.campaign_monthly_kpis(inp.roster(), inp.features(), cfg)
+
+
+def group_outcomes_by_month(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Groups by founding month and outcome."""
+    return reports.group_outcomes_by_month(Inputs(spark, base_dir, cfg).roster())
+
+
+def top_referring_founders(
+    spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT, k: int = 10
+) -> DataFrame:
+    """The top ``k`` founders by referred orders to date per report month."""
+    return reports.top_referring_founders(Inputs(spark, base_dir, cfg).referrals(), k)
+
+
+def lifecycle_mix(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Paying users per lifecycle bucket per report month."""
+    return reports.lifecycle_mix(Inputs(spark, base_dir, cfg).lifecycle())
+
+
+def referral_outcomes_by_touch_month(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Referred leads per touch month and how many ordered."""
+    return reports.referral_outcomes_by_touch_month(Inputs(spark, base_dir, cfg).edge_facts())
+
+
+def coin_totals_by_month(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Total coins issued and exchanged per month."""
+    return reports.coin_totals_by_month(Inputs(spark, base_dir, cfg).coin_flow())
+
+
+def trial_level_path(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Leads per first and last trial level."""
+    return reports.trial_level_path(Inputs(spark, base_dir, cfg).trials())
+
+
+def enrolment_level_mix(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Enrolled users per class level per report month."""
+    return reports.enrolment_level_mix(Inputs(spark, base_dir, cfg).enrolment())
+
+
+def founder_cohorts(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Founders per first-founding month still founding in later report months."""
+    return reports.founder_cohorts(Inputs(spark, base_dir, cfg).roster(), cfg)

@@ -8,6 +8,7 @@ from leadfunnel.operators.ranking import first_per_key, sequence_within
 from leadfunnel.operators.panels import running_counts_from_first_month, trailing_mean
 from leadfunnel.operators.membership import explode_members, join_on_membership
 from leadfunnel.operators.quantiles import nearest_rank_percentiles
+from leadfunnel.operators.counting import distinct_counts
 
 __all__ = [
     "month_spine",
@@ -19,4 +20,5 @@ __all__ = [
     "explode_members",
     "join_on_membership",
     "nearest_rank_percentiles",
+    "distinct_counts",
 ]
