@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.config import DEFAULT, CampaignConfig
 from leadfunnel.plans import campaign as cp
-from leadfunnel.plans import reports, steps
+from leadfunnel.plans import lead_state, quality, reports, steps
 from leadfunnel.session import prepare
 from leadfunnel.sources.tables import read_table
 
@@ -309,3 +309,61 @@ def enrolment_level_mix(spark: SparkSession, base_dir: str, cfg: CampaignConfig
 def founder_cohorts(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Founders per first-founding month still founding in later report months."""
     return reports.founder_cohorts(Inputs(spark, base_dir, cfg).roster(), cfg)
+
+
+# ---------------------------------------------------------------------------------------
+# Input checks and the lead current-state table
+# ---------------------------------------------------------------------------------------
+
+
+def _histories(inp: Inputs) -> dict[str, DataFrame]:
+    return {name: inp.table(name) for name in quality.SNAPSHOT_KEYS}
+
+
+def snapshot_quarantine(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Snapshot rows whose day string is malformed."""
+    return quality.snapshot_quarantine(_histories(Inputs(spark, base_dir, cfg)))
+
+
+def snapshot_inventory(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Rows, keys and repeats per snapshot table and well-formed day."""
+    return quality.snapshot_inventory(_histories(Inputs(spark, base_dir, cfg)))
+
+
+def repeated_rows_report(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Rows, distinct rows and distinct keys of every input table."""
+    inp = Inputs(spark, base_dir, cfg)
+    return quality.repeated_rows_report({name: inp.table(name) for name in quality.INPUT_TABLES})
+
+
+def orphan_participations(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Participations whose order or product is missing."""
+    inp = Inputs(spark, base_dir, cfg)
+    return quality.orphan_participations(inp.group_buy, inp.group_orders, inp.products)
+
+
+def late_coin_rows(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Coin operations logged in a later month than created."""
+    return quality.late_coin_rows(Inputs(spark, base_dir, cfg).coin_ledger)
+
+
+def unmatched_city_names(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Users whose phone city finds no city row, with a suggested match."""
+    inp = Inputs(spark, base_dir, cfg)
+    return quality.unmatched_city_names(inp.app_users, inp.cities)
+
+
+def city_name_collisions(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """City names under several provinces and the users they affect."""
+    inp = Inputs(spark, base_dir, cfg)
+    return quality.city_name_collisions(inp.cities, inp.app_users)
+
+
+def lead_snapshot_diff(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Leads new, removed or changed since the day before the as-of day."""
+    return quality.lead_snapshot_diff(Inputs(spark, base_dir, cfg).lead_snapshots, cfg)
+
+
+def lead_state_upsert(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Each lead's latest well-formed snapshot."""
+    return lead_state.lead_state_upsert(Inputs(spark, base_dir, cfg).lead_snapshots)
