@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.config import DEFAULT, CampaignConfig
 from leadfunnel.plans import campaign as cp
-from leadfunnel.plans import lead_state, quality, reports, steps
+from leadfunnel.plans import lead_state, quality, reports, sketches, steps
 from leadfunnel.session import prepare
 from leadfunnel.sources.tables import read_table
 
@@ -367,3 +367,23 @@ def lead_snapshot_diff(spark: SparkSession, base_dir: str, cfg: CampaignConfig =
 def lead_state_upsert(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Each lead's latest well-formed snapshot."""
     return lead_state.lead_state_upsert(Inputs(spark, base_dir, cfg).lead_snapshots)
+
+
+# ---------------------------------------------------------------------------------------
+# Approximate counts and quantiles
+# ---------------------------------------------------------------------------------------
+
+
+def referral_reach_approx(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Approximate distinct leads per referrer."""
+    return sketches.referral_reach_approx(Inputs(spark, base_dir, cfg).leads)
+
+
+def latency_quantiles_approx(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Approximate median and 90th percentile of hours to order."""
+    return sketches.latency_quantiles_approx(Inputs(spark, base_dir, cfg).funnel())
+
+
+def coin_users_approx(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Approximate distinct coin users per month."""
+    return sketches.coin_users_approx(Inputs(spark, base_dir, cfg).coin_ledger)
