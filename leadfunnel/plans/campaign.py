@@ -52,6 +52,13 @@ def paid_participations(
     order join only sees campaign participations.  Every matching order version is kept;
     versions that give equal rows collapse in the final ``distinct``.
     """
+    return paid_participation_rows(group_buy, group_orders, products, cfg).distinct()
+
+
+def paid_participation_rows(
+    group_buy: DataFrame, group_orders: DataFrame, products: DataFrame, cfg: CampaignConfig = DEFAULT
+) -> DataFrame:
+    """The rows of :func:`paid_participations` before deduplication (works on a stream too)."""
     gb = group_buy.select("user_id", "group_id", "identity", "sku_code", "group_status", "order_id", "created_time")
     joined = gb.join(campaign_products(products, cfg), "sku_code").join(paid_orders(group_orders, cfg), "order_id")
     return joined.select(
@@ -64,7 +71,7 @@ def paid_participations(
         "spu_name",
         group_outcome("group_status").alias("group_success"),
         "chi",
-    ).distinct()
+    )
 
 
 def founders(participations: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
@@ -317,11 +324,19 @@ def monthly_coin_flow(coin_ledger: DataFrame, cfg: CampaignConfig = DEFAULT) ->
     Rows with one ``op_id`` are copies, so deduplicating the used columns (``op_id``
     included) equals whole-row deduplication without shuffling the free-text remarks.
     """
+    rows = coin_ledger.select("op_id", "user_id", "op_type", "op_amount", "created_time").distinct()
+    return coin_flow_sums(rows, cfg)
+
+
+def coin_flow_sums(operations: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Issued and exchanged sums per user and month of creation over distinct operations.
+
+    Sums skip NULL amounts and are NULL when a direction has no row, so sums of disjoint
+    sets of operations add up with another ``sum`` to the sums of their union.
+    """
     c = F.col
     kinds = cfg.coin_issue_types + cfg.coin_exchange_types
-    rows = coin_ledger.where(
-        (c("created_time") >= _ntz(cfg.coin_floor)) & c("op_type").isin(*kinds)
-    ).select("op_id", "user_id", "op_type", "op_amount", "created_time").distinct()
+    rows = operations.where((c("created_time") >= _ntz(cfg.coin_floor)) & c("op_type").isin(*kinds))
     return rows.groupBy("user_id", F.trunc("created_time", "month").alias("mon")).agg(
         F.sum(F.when(c("op_type").isin(*cfg.coin_issue_types), c("op_amount"))).cast("long").alias("issued"),
         F.sum(F.when(c("op_type").isin(*cfg.coin_exchange_types), c("op_amount"))).cast("long").alias("exchanged"),

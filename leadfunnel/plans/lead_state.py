@@ -6,8 +6,8 @@ a greatest element is commutative, associative and idempotent, so days may be me
 at a time in any order, or twice, and the table equals a merge of all days at once.
 
 :class:`LeadStateTable` stores the state under a folder as numbered versions.  Each merge
-writes a new version (state rows, the days merged so far and the delivery's malformed
-rows) and Spark marks a finished write with ``_SUCCESS``; readers take the highest
+writes a new version (state rows, the days or batches merged so far and the delivery's
+malformed rows) and Spark marks a finished write with ``_SUCCESS``; readers take the highest
 finished version, so a stop in the middle of a write loses nothing and a rerun merges
 the missing days only.
 """
@@ -51,7 +51,7 @@ def lead_state_upsert(lead_snapshots: DataFrame) -> DataFrame:
     return latest_state(good)
 
 
-_DAYS = StructType([StructField("data_dt", StringType(), False)])
+_TAGS = StructType([StructField("tag", StringType(), False)])
 
 
 class LeadStateTable:
@@ -79,7 +79,7 @@ class LeadStateTable:
             if status.isDirectory() and name.startswith("version="):
                 n = int(name.split("=", 1)[1])
                 started.append(n)
-                done = [f"{self.path}/{name}/{part}/_SUCCESS" for part in ("quarantine", "state", "days")]
+                done = [f"{self.path}/{name}/{part}/_SUCCESS" for part in ("quarantine", "state", "applied")]
                 jvm = self.spark.sparkContext._jvm
                 if all(fs.exists(jvm.org.apache.hadoop.fs.Path(p)) for p in done):
                     finished.append(n)
@@ -97,36 +97,49 @@ class LeadStateTable:
             return self.spark.createDataFrame([], SCHEMAS["lead_snapshots"])
         return self.spark.read.schema(SCHEMAS["lead_snapshots"]).parquet(f"{self._version_dir(finished[-1])}/state")
 
-    def applied_days(self) -> DataFrame:
-        """Days merged into the current version, one row each."""
+    def applied(self) -> DataFrame:
+        """Tags (days or stream batches) merged into the current version, one row each."""
         _, finished = self._versions()
         if not finished:
-            return self.spark.createDataFrame([], _DAYS)
-        return self.spark.read.schema(_DAYS).parquet(f"{self._version_dir(finished[-1])}/days")
+            return self.spark.createDataFrame([], _TAGS)
+        return self.spark.read.schema(_TAGS).parquet(f"{self._version_dir(finished[-1])}/applied")
 
     # -- merging -------------------------------------------------------------------------
 
     def merge(self, delivery: DataFrame, days: list[str]) -> int | None:
-        """Merge a delivery of snapshot rows that carries the given ``days``.
+        """Merge the rows of ``days`` from a delivery; days merged before are skipped.
 
-        Days merged before are skipped, so rerunning a delivery after a stop re-applies
-        nothing.  The delivery's malformed rows go to the new version's quarantine.
-        Returns the new version number, or None when every day was merged already.
+        Rerunning a delivery after a stop therefore re-applies nothing.  The delivery's
+        malformed rows go to the new version's quarantine.  Returns the new version
+        number, or None when every day was merged already.
         """
-        done = {r.data_dt for r in self.applied_days().collect()}
+        done = self._done()
         pending = sorted(set(days) - done)
         if not pending:
             return None
         good, bad = split_by_day_shape(delivery)
-        fresh = good.where(F.col("data_dt").isin(*pending)).select(*STATE_COLUMNS)
-        merged = latest_state(self.current().unionByName(fresh))
+        return self._write(good.where(F.col("data_dt").isin(*pending)), bad, done | set(pending))
+
+    def merge_batch(self, batch: DataFrame, tag: str) -> int | None:
+        """Merge every well-formed row of one batch, recorded under ``tag`` (once only)."""
+        done = self._done()
+        if tag in done:
+            return None
+        good, bad = split_by_day_shape(batch)
+        return self._write(good, bad, done | {tag})
+
+    def _done(self) -> set[str]:
+        return {r.tag for r in self.applied().collect()}
+
+    def _write(self, good: DataFrame, bad: DataFrame, tags: set[str]) -> int:
+        merged = latest_state(self.current().unionByName(good.select(*STATE_COLUMNS)))
         started, _ = self._versions()
         n = (started[-1] + 1) if started else 1
         out = self._version_dir(n)
         bad.select(*STATE_COLUMNS).write.parquet(f"{out}/quarantine")
         merged.write.parquet(f"{out}/state")
-        all_days = sorted(done | set(pending))
-        self.spark.createDataFrame([(d,) for d in all_days], _DAYS).coalesce(1).write.parquet(f"{out}/days")
+        rows = [(t,) for t in sorted(tags)]
+        self.spark.createDataFrame(rows, _TAGS).coalesce(1).write.parquet(f"{out}/applied")
         return n
 
     def quarantine(self) -> DataFrame:

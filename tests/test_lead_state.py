@@ -16,7 +16,7 @@ def T(day, hour=0):
 
 
 # Small snapshot history built for the test: lead 1 changes each day, lead 2 has two
-# distinct rows on its last day, lead 3 appears once, and three rows carry malformed days.
+# distinct rows on its last day, lead 3 appears once, and four rows carry malformed days.
 ROWS = [
     (1, "2022-04-28", T(1), None, None, None, None, None),
     (1, "2022-04-29", T(1), T(2), None, None, None, None),
@@ -78,7 +78,7 @@ def test_unfinished_version_is_ignored_on_resume(spark, history, tmp_path):
     history.limit(1).write.parquet(str(broken))
     os.remove(broken / "_SUCCESS")
     resumed = LeadStateTable(spark, str(path))
-    assert [r.data_dt for r in resumed.applied_days().collect()] == [DAYS[0]]
+    assert [r.tag for r in resumed.applied().collect()] == [DAYS[0]]
     assert resumed.merge(history, DAYS) == 3
     assert _sorted(resumed.current()) == _sorted(lead_state_upsert(history))
 
