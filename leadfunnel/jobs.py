@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.config import DEFAULT, CampaignConfig
 from leadfunnel.plans import campaign as cp
-from leadfunnel.plans import lead_state, quality, reports, sketches, steps
+from leadfunnel.plans import graphs, lead_state, quality, reports, sketches, steps
 from leadfunnel.session import prepare
 from leadfunnel.sources.tables import read_table
 
@@ -387,3 +387,18 @@ def latency_quantiles_approx(spark: SparkSession, base_dir: str, cfg: CampaignCo
 def coin_users_approx(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Approximate distinct coin users per month."""
     return sketches.coin_users_approx(Inputs(spark, base_dir, cfg).coin_ledger)
+
+
+# ---------------------------------------------------------------------------------------
+# Referral chains and group-buy communities
+# ---------------------------------------------------------------------------------------
+
+
+def referral_chain_root(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Who started each user's referral chain, and how many links away."""
+    return graphs.referral_chain_root(Inputs(spark, base_dir, cfg).leads)
+
+
+def group_buy_communities(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Connected communities of users sharing paid campaign groups."""
+    return graphs.group_buy_communities(Inputs(spark, base_dir, cfg).participations())
