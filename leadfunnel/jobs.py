@@ -7,12 +7,14 @@ aggregations as one query.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.config import DEFAULT, CampaignConfig
 from leadfunnel.plans import campaign as cp
-from leadfunnel.plans import graphs, lead_state, quality, reports, sketches, steps
-from leadfunnel.session import prepare
+from leadfunnel.plans import graphs, lead_state, models, quality, reports, sketches, steps
+from leadfunnel.session import checkpoint_dir, prepare
 from leadfunnel.sources.tables import read_table
 
 
@@ -402,3 +404,26 @@ def referral_chain_root(spark: SparkSession, base_dir: str, cfg: CampaignConfig
 def group_buy_communities(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Connected communities of users sharing paid campaign groups."""
     return graphs.group_buy_communities(Inputs(spark, base_dir, cfg).participations())
+
+
+# ---------------------------------------------------------------------------------------
+# Models
+# ---------------------------------------------------------------------------------------
+
+
+def conversion_propensity(
+    spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT, model_dir: str | None = None
+) -> DataFrame:
+    """Conversion scores of the last lead month from a model fitted on the earlier months.
+
+    The model is saved to ``model_dir``, by default a new folder in the session's
+    checkpoint folder.
+    """
+    inp = Inputs(spark, base_dir, cfg)
+    target = model_dir or f"{checkpoint_dir(spark).rstrip('/')}/propensity-model-{uuid.uuid4().hex}"
+    return models.conversion_propensity(inp.features(), target, cfg).scores
+
+
+def founder_segments(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT, k: int = 4) -> DataFrame:
+    """Behavioural segments of founders from their monthly panels."""
+    return models.founder_segments(Inputs(spark, base_dir, cfg).panel(), k)
