@@ -427,3 +427,27 @@ def conversion_propensity(
 def founder_segments(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT, k: int = 4) -> DataFrame:
     """Behavioural segments of founders from their monthly panels."""
     return models.founder_segments(Inputs(spark, base_dir, cfg).panel(), k)
+
+
+# ---------------------------------------------------------------------------------------
+# Reports over segments, referral chains and communities
+# ---------------------------------------------------------------------------------------
+
+
+def founder_segment_profiles(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT, k: int = 4) -> DataFrame:
+    """Founders and mean profile features per founder segment."""
+    segments = founder_segments(spark, base_dir, cfg, k)
+    return reports.founder_segment_profiles(segments, models.SEGMENT_FEATURES)
+
+
+def referral_depth_mix(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Users per referral-chain depth and root kind."""
+    inp = Inputs(spark, base_dir, cfg)
+    chains = graphs.referral_chain_root(inp.leads)
+    return reports.referral_depth_mix(chains, inp.founder_ids(), inp.first_orders())
+
+
+def community_conversion(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Lead conversion by the size of the lead user's group-buy community."""
+    inp = Inputs(spark, base_dir, cfg)
+    return reports.community_conversion(inp.features(), graphs.group_buy_communities(inp.participations()))

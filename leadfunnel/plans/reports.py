@@ -188,3 +188,60 @@ def founder_cohorts(roster: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFra
     return out.select(
         "cohort", "mon", F.col("founders").cast("long"), F.coalesce(F.col("active"), F.lit(0)).cast("long").alias("active")
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reports over segments, referral chains and communities
+# ---------------------------------------------------------------------------------------
+
+SIZE_BANDS = ((1, 1, "1"), (2, 5, "2-5"), (6, 20, "6-20"))
+
+
+def founder_segment_profiles(segments: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    """Founders per segment and the mean of each profile feature, to name the segments."""
+    return segments.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("founders"), *[F.avg(c).alias(f"mean_{c}") for c in features]
+    )
+
+
+def referral_depth_mix(chains: DataFrame, founder_ids: DataFrame, first_orders: DataFrame) -> DataFrame:
+    """Users per referral-chain depth and kind of chain root.
+
+    The root kind is ``founder`` when the root founded a paid campaign group, else
+    ``paying`` when it made a qualifying course purchase, else ``other``; users on or
+    leading into a cycle have NULL depth and kind ``cycle``.
+    """
+    roots = chains.select("user_id", "root_user_id", "depth")
+    kinds = (
+        founder_ids.select(F.col("user_id").alias("root_user_id"), F.lit(1).alias("_founder"))
+        .join(first_orders.select(F.col("user_id").alias("root_user_id"), F.lit(1).alias("_paying")), "root_user_id", "full")
+    )
+    kind = (
+        F.when(F.col("root_user_id").isNull(), "cycle")
+        .when(F.col("_founder") == 1, "founder")
+        .when(F.col("_paying") == 1, "paying")
+        .otherwise("other")
+    )
+    labelled = roots.join(kinds, "root_user_id", "left").select("user_id", "depth", kind.alias("root_kind"))
+    return labelled.groupBy("depth", "root_kind").agg(F.count(F.lit(1)).alias("users"))
+
+
+def _size_band(size: F.Column) -> F.Column:
+    band = F.when(size.isNull(), "none")
+    for lo, hi, label in SIZE_BANDS:
+        band = band.when(size.between(lo, hi), label)
+    return band.otherwise(f"{SIZE_BANDS[-1][1] + 1}+")
+
+
+def community_conversion(features: DataFrame, communities: DataFrame) -> DataFrame:
+    """Campaign leads, conversions and order rate by the size band of the lead user's
+    group-buy community (``none`` when the user bought in no paid campaign group)."""
+    leads = features.groupBy("leads_id", "user_id").agg(
+        F.max(F.col("fst_ord_diff").isNotNull().cast("int")).alias("_converted")
+    )
+    sized = leads.join(communities.select("user_id", "size"), "user_id", "left")
+    out = sized.groupBy(_size_band(F.col("size")).alias("size_band")).agg(
+        F.count_distinct("leads_id").alias("leads"),
+        F.count_distinct(F.when(F.col("_converted") == 1, F.col("leads_id"))).alias("converted"),
+    )
+    return out.select("size_band", "leads", "converted", (F.col("converted") / F.col("leads")).alias("rate"))
