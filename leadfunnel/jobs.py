@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadfunnel.config import DEFAULT, CampaignConfig
 from leadfunnel.plans import campaign as cp
 from leadfunnel.plans import graphs, lead_state, models, quality, reports, sketches, steps
-from leadfunnel.session import checkpoint_dir, prepare
+from leadfunnel.session import checkpoint_dir, materialize, prepare
 from leadfunnel.sources.tables import read_table
 
 
@@ -42,11 +42,16 @@ class Inputs:
         return self._derived("participations", lambda: cp.paid_participations(
             self.group_buy, self.group_orders, self.products, self.cfg))
 
+    def shared_participations(self) -> DataFrame:
+        """Participations stored once per job: founders and the roster read them in up to
+        seven branches, which would otherwise each re-run the three-table join."""
+        return self._derived("shared_participations", lambda: materialize(self.participations()))
+
     def founder_ids(self) -> DataFrame:
-        return self._derived("founder_ids", lambda: cp.founders(self.participations(), self.cfg))
+        return self._derived("founder_ids", lambda: cp.founders(self.shared_participations(), self.cfg))
 
     def roster(self) -> DataFrame:
-        return self._derived("roster", lambda: cp.group_roster(self.participations(), self.cfg))
+        return self._derived("roster", lambda: cp.group_roster(self.shared_participations(), self.cfg))
 
     def funnel(self) -> DataFrame:
         return self._derived("funnel", lambda: cp.funnel_latency(

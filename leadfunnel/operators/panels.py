@@ -1,55 +1,55 @@
-"""Monthly panels: running counts to date and trailing means over calendar months."""
+"""Monthly panels: running counts to date and trailing means over calendar months.
+
+Both reduce each entity to one row of per-month aggregates in a single ``groupBy``, one
+conditional aggregate per (measure, report month), and then unpivot that row into one row
+per month.  Report months are a short fixed list, so the row stays narrow; the aggregates
+combine before the shuffle, so an entity with a very large share of the rows still sends
+at most one partial row per task, and no entity's rows are ever gathered in one place.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadfunnel.operators.spine import month_spine
-
 
 def _idx(mon: str) -> int:
     return int(mon[:4]) * 12 + int(mon[5:7]) - 1
 
 
+def _unpivot_months(wide: DataFrame, entity: str, months: tuple[str, ...], names: list[str]) -> DataFrame:
+    """Turn columns ``{name}__{i}`` (one per month ``i``) into rows ``(entity, mon, *names)``."""
+    per_month = F.array(
+        *[
+            F.struct(F.lit(m).alias("mon"), *[F.col(f"{n}__{i}").alias(n) for n in names])
+            for i, m in enumerate(months)
+        ]
+    )
+    return wide.select(entity, F.explode(per_month).alias("_m")).select(
+        entity, "_m.mon", *[F.col(f"_m.{n}").alias(n) for n in names]
+    )
+
+
 def running_counts_from_first_month(
     firsts: DataFrame,
     entity: str,
     measures: dict[str, str],
     months: tuple[str, ...],
-    entities: DataFrame,
 ) -> DataFrame:
-    """Count items to date per entity and spine month, for several measures at once.
+    """Count items to date per entity and report month, for several measures at once.
 
     ``firsts`` holds one row per (entity, item) with, for each measure, the first month
     (``yyyy-MM`` or NULL) the item counts from.  An item counts in month ``m`` for a measure
-    when that first month is ``<= m``.  Rather than repeating items per month and counting
-    distinct values, months before the spine move up to its first month, each (entity,
-    month) is counted once and a running sum over at most ``len(spine)`` rows per entity
-    gives the totals.  ``entities`` lists the entities to report, each for every month and
-    with zeros where nothing counts yet.
+    when that first month is ``<= m``.  Every entity in ``firsts`` is reported for every
+    month, with zeros where nothing counts yet.
     """
-    spine = month_spine(firsts.sparkSession, months)
-    first_mon, last_mon = months[0], months[-1]
-    events = firsts.select(
-        entity,
-        F.explode(
-            F.array(*[F.struct(F.lit(name).alias("measure"), F.col(col).alias("mon")) for name, col in measures.items()])
-        ).alias("e"),
-    ).where(F.col("e.mon").isNotNull() & (F.col("e.mon") <= F.lit(last_mon)))
-    # greatest() skips NULLs, so items that never count are dropped before the clamp.
-    events = events.select(entity, "e.measure", F.greatest(F.col("e.mon"), F.lit(first_mon)).alias("mon"))
-    per_month = events.groupBy(entity, "mon").agg(
-        *[F.count(F.when(F.col("measure") == name, 1)).alias(name) for name in measures]
-    )
-    grid = entities.select(entity).distinct().crossJoin(F.broadcast(spine.select("mon", "month_idx")))
-    w = Window.partitionBy(entity).orderBy("month_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = grid.join(per_month, [entity, "mon"], "left")
-    return filled.select(
-        entity,
-        "mon",
-        *[F.sum(F.coalesce(F.col(name), F.lit(0))).over(w).cast("long").alias(name) for name in measures],
-    )
+    counts = [
+        F.count(F.when(F.col(col) <= F.lit(m), 1)).alias(f"{name}__{i}")
+        for name, col in measures.items()
+        for i, m in enumerate(months)
+    ]
+    wide = firsts.groupBy(entity).agg(*counts)
+    return _unpivot_months(wide, entity, months, list(measures))
 
 
 def trailing_mean(
@@ -61,28 +61,21 @@ def trailing_mean(
     entities: DataFrame,
     lookback: int,
 ) -> DataFrame:
-    """Mean of each value over the ``lookback + 1`` calendar months ending at each spine month.
+    """Mean of each value over the ``lookback + 1`` calendar months ending at each report month.
 
     ``values`` has at most one row per entity and month.  Missing months are skipped, not
-    zero: spine rows with NULL values are added for every entity in ``entities`` that has
-    any value, and a range frame on the month index (not a row frame, which would be wrong
-    across gaps) averages the non-NULL values.  Each entity holds only its months, so every
-    window partition stays small.
+    zero: the mean is over the non-NULL values whose month falls in the range, and NULL
+    when there are none.  Every entity of ``entities`` with any row in ``values`` is
+    reported for every month.
     """
-    spine = month_spine(values.sparkSession, months)
-    lo, hi = _idx(months[0]) - lookback, _idx(months[-1])
     idx = F.col(month_idx) if isinstance(month_idx, str) else month_idx
-    facts = values.select(entity, idx.alias("month_idx"), *value_cols, F.lit(None).cast("string").alias("mon"))
-    facts = facts.where(F.col("month_idx").between(lo, hi)).join(entities.select(entity).distinct(), entity, "left_semi")
-    reporting = (
-        values.select(entity)
-        .distinct()
-        .join(entities.select(entity).distinct(), entity, "left_semi")
-        .crossJoin(F.broadcast(spine.select("mon", "month_idx")))
-        .select(entity, "month_idx", *[F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in value_cols], "mon")
+    rows = values.select(entity, idx.alias("_idx"), *value_cols).join(
+        entities.select(entity).distinct(), entity, "left_semi"
     )
-    w = Window.partitionBy(entity).orderBy("month_idx").rangeBetween(-lookback, 0)
-    both = facts.unionByName(reporting)
-    return both.select(
-        entity, "mon", *[F.avg(c).over(w).alias(c) for c in value_cols]
-    ).where(F.col("mon").isNotNull())
+    means = [
+        F.avg(F.when(F.col("_idx").between(_idx(m) - lookback, _idx(m)), F.col(c))).alias(f"{c}__{i}")
+        for c in value_cols
+        for i, m in enumerate(months)
+    ]
+    wide = rows.groupBy(entity).agg(*means)
+    return _unpivot_months(wide, entity, months, value_cols)

@@ -17,7 +17,7 @@ from leadfunnel.functions.time import day_label, hour_diff, month_diff, month_fi
 from leadfunnel.operators.membership import join_on_membership
 from leadfunnel.operators.panels import running_counts_from_first_month, trailing_mean
 from leadfunnel.operators.ranking import sequence_within
-from leadfunnel.operators.spine import month_spine, spread_over_months
+from leadfunnel.operators.spine import spread_over_months
 from leadfunnel.sources.snapshots import month_start_snapshots, snapshot_as_of
 
 
@@ -229,9 +229,8 @@ def first_paid_order(course_orders: DataFrame, cfg: CampaignConfig = DEFAULT) ->
 
 def lifecycle_by_month(first_orders: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Months since the first purchase and its bucket, per user and report month from then on."""
-    spine = month_spine(first_orders.sparkSession, cfg.lead_months)
     pay_day = F.to_date("pay_mon")
-    rows = first_orders.join(F.broadcast(spine), spine["first_day"] >= pay_day)
+    rows = spread_over_months(first_orders, cfg.lead_months, ["mon", "first_day"], since=pay_day)
     months = month_diff(pay_day, "first_day")
     bucket = (
         F.when(F.col("lifecycle") == 0, "M0")
@@ -269,8 +268,7 @@ def referral_edge_facts(
 
 def referral_edges(edge_facts: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Referral edge facts repeated once per report month."""
-    spine = month_spine(edge_facts.sparkSession, cfg.report_months)
-    return spread_over_months(edge_facts, spine, ["mon"]).select(
+    return spread_over_months(edge_facts, cfg.report_months, ["mon"]).select(
         "leads_from_user_id", "mon", "leads_id", "chi", "touch_mon", "order_mon"
     )
 
@@ -279,7 +277,7 @@ def cumulative_referrals(founder_ids: DataFrame, edge_facts: DataFrame, cfg: Cam
     """Per founder with a referred lead and report month: leads and orders to date.
 
     Each (founder, lead) is reduced to the first month it counts for each measure, so the
-    edges are never repeated per month; running sums over the month spine give the counts.
+    edges are never repeated per month; one conditional count per month gives the totals.
     """
     edges = edge_facts.join(
         founder_ids.select(F.col("user_id").alias("leads_from_user_id")), "leads_from_user_id", "left_semi"
@@ -296,7 +294,6 @@ def cumulative_referrals(founder_ids: DataFrame, edge_facts: DataFrame, cfg: Cam
         "leads_from_user_id",
         {"referral_leads": "t", "referral_orders": "o", "referral_group_leads": "tg", "referral_group_orders": "og"},
         cfg.report_months,
-        edges,
     )
     return counts.select(
         F.col("leads_from_user_id").alias("user_id"),
@@ -444,8 +441,7 @@ def founder_monthly_panel(
     All four monthly inputs are joined on the same (founder, month) key, so they can share
     one partitioning.  A founder with two profiles has two rows per month.
     """
-    spine = month_spine(founder_ids.sparkSession, cfg.report_months)
-    base = spread_over_months(founder_ids.select(F.col("user_id").alias("founder_id")), spine, ["mon"])
+    base = spread_over_months(founder_ids.select(F.col("user_id").alias("founder_id")), cfg.report_months, ["mon"])
     profile = geo.select(F.col("user_id").alias("founder_id"), *overseas_override(geo, "", cfg))
     key = ["founder_id", "mon"]
     enrol = enrolment.select(F.col("user_id").alias("founder_id"), "mon", F.col("level").alias("cls_max_level"))
@@ -511,6 +507,9 @@ FEATURE_COLUMNS = [
     "fst_ord_diff",
 ]
 
+# Salt values over which leads without a group are spread in the panel join.
+NULL_KEY_SALTS = 1024
+
 _PANEL_TO_FEATURE = {
     "city_level": "founder_city_level",
     "province_name": "founder_province_name",
@@ -537,20 +536,17 @@ def conversion_features(
     """The 34-column conversion feature table: one row per distinct combination of a lead's
     funnel row, matched groups and profiles.
 
-    Leads without a group would all carry a NULL founder key into the panel join and land
-    in one partition, so only matched rows are joined to the panel; the rest take NULL panel
-    columns and rejoin by union.
+    Leads without a group carry a NULL founder key into the panel join.  They can never
+    match, but hashed on NULL alone they would all land in one partition; a salt taken from
+    the lead id spreads them, while matched rows keep salt 0, the panel's only value.  The
+    attribution is computed once and joined once (no split and union).
     """
     attributed = attribute_to_groups(funnel, roster)
     panel_cols = panel.select(
-        "founder_id", "mon", *[F.col(k).alias(v) for k, v in _PANEL_TO_FEATURE.items()]
-    )
-    matched = attributed.where(F.col("group_id").isNotNull()).join(panel_cols, ["founder_id", "mon"], "left")
-    unmatched = attributed.where(F.col("group_id").isNull()).select(
-        "*",
-        *[F.lit(None).cast(panel_cols.schema[v].dataType).alias(v) for v in _PANEL_TO_FEATURE.values()],
+        "founder_id", "mon", F.lit(0).alias("_salt"), *[F.col(k).alias(v) for k, v in _PANEL_TO_FEATURE.items()]
     )
-    with_panel = matched.unionByName(unmatched)
+    salt = F.when(F.col("founder_id").isNull(), F.pmod(F.xxhash64("leads_id"), F.lit(NULL_KEY_SALTS))).otherwise(0)
+    with_panel = attributed.withColumn("_salt", salt.cast("int")).join(panel_cols, ["founder_id", "mon", "_salt"], "left")
     lead_geo = geo.select(
         "user_id",
         *overseas_override(geo, "leads_", cfg),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from leadfunnel.config import DEFAULT, CampaignConfig
 from leadfunnel.operators.counting import distinct_counts
 from leadfunnel.operators.quantiles import nearest_rank_percentiles
-from leadfunnel.operators.spine import month_spine
+from leadfunnel.operators.spine import month_spine, spread_over_months
 
 MILESTONES = {
     "connected": "fst_net_diff",
@@ -71,12 +71,12 @@ def campaign_monthly_kpis(roster: DataFrame, features: DataFrame, cfg: CampaignC
     """Groups founded and succeeded, and campaign leads matched, invited and converted, per lead month."""
     spine = month_spine(roster.sparkSession, cfg.lead_months).select("mon")
     groups = distinct_counts(
-        roster.join(F.broadcast(spine), "mon", "left_semi"),
+        roster.where(F.col("mon").isin(*cfg.lead_months)),
         ["mon"],
         {"groups": ("group_id", None), "succeeded": ("group_id", F.col("group_success") == 1)},
     )
     leads = distinct_counts(
-        features.join(F.broadcast(spine), "mon", "left_semi"),
+        features.where(F.col("mon").isin(*cfg.lead_months)),
         ["mon"],
         {
             "leads": ("leads_id", None),
@@ -173,11 +173,10 @@ def founder_cohorts(roster: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFra
     (founder, report month) before it meets the cohorts, so active founders add at most
     one row per month.
     """
-    spine = month_spine(roster.sparkSession, cfg.report_months).select("mon")
     cohorts = roster.where(F.col("found_rnn") == 1).groupBy("founder_id").agg(F.min("mon").alias("cohort"))
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("founders"))
-    grid = sizes.join(F.broadcast(spine), F.col("mon") >= F.col("cohort"))
-    activity = roster.join(F.broadcast(spine), "mon", "left_semi").select("founder_id", "mon").distinct()
+    grid = spread_over_months(sizes, cfg.report_months, ["mon"], since=F.to_date(F.concat("cohort", F.lit("-01"))))
+    activity = roster.where(F.col("mon").isin(*cfg.report_months)).select("founder_id", "mon").distinct()
     active = (
         activity.join(cohorts, "founder_id")
         .where(F.col("mon") >= F.col("cohort"))

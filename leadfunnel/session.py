@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -33,3 +33,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="leadfunnel-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return local
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and store it in the checkpoint folder; the result reads it back.
+
+    For a relation that several branches of one job read: each branch scans the stored
+    rows instead of re-running the scans, joins and shuffles that built them, and the
+    stored copy (unlike a cache) survives the loss of the executors that computed it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
