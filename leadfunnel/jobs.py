@@ -53,6 +53,12 @@ class Inputs:
     def roster(self) -> DataFrame:
         return self._derived("roster", lambda: cp.group_roster(self.shared_participations(), self.cfg))
 
+    def heads(self) -> DataFrame:
+        return self._derived("heads", lambda: cp.group_heads(self.shared_participations(), self.cfg))
+
+    def members(self) -> DataFrame:
+        return self._derived("members", lambda: cp.group_members(self.shared_participations(), self.cfg))
+
     def funnel(self) -> DataFrame:
         return self._derived("funnel", lambda: cp.funnel_latency(
             self.leads, self.channels, self.lead_snapshots, self.cfg))
@@ -94,7 +100,7 @@ class Inputs:
 
     def features(self) -> DataFrame:
         return self._derived("features", lambda: cp.conversion_features(
-            self.funnel(), self.roster(), self.panel(), self.geo(), self.trials(), self.cfg))
+            self.funnel(), self.heads(), self.members(), self.panel(), self.geo(), self.trials(), self.cfg))
 
     def _derived(self, name: str, build) -> DataFrame:
         key = f"_{name}"
@@ -126,7 +132,7 @@ def funnel_latency(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEF
 def invite_attribution(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Campaign leads matched to the groups their user joined in the touch month."""
     inp = Inputs(spark, base_dir, cfg)
-    return cp.invite_attribution(inp.funnel(), inp.roster())
+    return cp.invite_attribution(inp.funnel(), inp.heads(), inp.members())
 
 
 def first_paid_order(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
@@ -273,12 +279,13 @@ def invite_conversion(spark: SparkSession, base_dir: str, cfg: CampaignConfig =
 def campaign_monthly_kpis(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Monthly campaign scorecard."""
     inp = Inputs(spark, base_dir, cfg)
-    return reports.campaign_monthly_kpis(inp.roster(), inp.features(), cfg)
+    return reports.campaign_monthly_kpis(inp.heads(), inp.features(), cfg)
 
 
 def group_outcomes_by_month(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Groups by founding month and outcome."""
-    return reports.group_outcomes_by_month(Inputs(spark, base_dir, cfg).roster())
+    inp = Inputs(spark, base_dir, cfg)
+    return reports.group_outcomes_by_month(inp.heads(), inp.members())
 
 
 def top_referring_founders(
@@ -315,7 +322,7 @@ def enrolment_level_mix(spark: SparkSession, base_dir: str, cfg: CampaignConfig
 
 def founder_cohorts(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Founders per first-founding month still founding in later report months."""
-    return reports.founder_cohorts(Inputs(spark, base_dir, cfg).roster(), cfg)
+    return reports.founder_cohorts(Inputs(spark, base_dir, cfg).heads(), cfg)
 
 
 # ---------------------------------------------------------------------------------------

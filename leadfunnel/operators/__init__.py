@@ -6,7 +6,6 @@ They take column names and DataFrames and know nothing about the campaign itself
 from leadfunnel.operators.spine import month_spine, spread_over_months
 from leadfunnel.operators.ranking import first_per_key, sequence_within
 from leadfunnel.operators.panels import running_counts_from_first_month, trailing_mean
-from leadfunnel.operators.membership import explode_members, join_on_membership
 from leadfunnel.operators.quantiles import nearest_rank_percentiles
 from leadfunnel.operators.counting import distinct_counts
 
@@ -17,8 +16,6 @@ __all__ = [
     "sequence_within",
     "running_counts_from_first_month",
     "trailing_mean",
-    "explode_members",
-    "join_on_membership",
     "nearest_rank_percentiles",
     "distinct_counts",
 ]

@@ -14,7 +14,6 @@ from leadfunnel.config import DEFAULT, CampaignConfig
 from leadfunnel.functions.codes import channel_class as channel_class_expr
 from leadfunnel.functions.codes import grade_level, group_outcome, role_label
 from leadfunnel.functions.time import day_label, hour_diff, month_diff, month_first_day, month_index, month_label
-from leadfunnel.operators.membership import join_on_membership
 from leadfunnel.operators.panels import running_counts_from_first_month, trailing_mean
 from leadfunnel.operators.ranking import sequence_within
 from leadfunnel.operators.spine import spread_over_months
@@ -88,27 +87,39 @@ def member_lists(participations: DataFrame, cfg: CampaignConfig = DEFAULT) -> Da
     )
 
 
-def group_roster(participations: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """Founder rows with the founder's running group count and the group's member list.
+def group_heads(participations: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Founder rows with the founder's running group count ``found_rnn``.
 
-    ``found_rnn`` counts a user's founder rows over all history in time order.  Member lists
-    are built per group and SKU but attached by group alone, so a group whose members hold
-    two SKUs yields a row per list; a group without members has a NULL list.
+    ``found_rnn`` counts a user's founder rows over all history in time order.
     """
     heads = participations.where(F.col("identity") == cfg.founder_label)
     heads = sequence_within(
         heads, ["user_id"], ["created_time", "group_id", "sku_code", "group_success", "chi"], "found_rnn"
     )
+    return heads.select(
+        "group_id", "mon", "sku_code", F.col("user_id").alias("founder_id"), "group_success", "chi", "found_rnn"
+    )
+
+
+def group_members(participations: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Distinct ``(group_id, member_id)`` pairs of member participations, whatever the SKU.
+
+    This is what the member lists hold, one row per member: jobs that only match leads to
+    groups or count members use it, so no group's members are gathered into one array.
+    """
+    members = participations.where(F.col("identity") == cfg.member_label)
+    return members.select("group_id", F.col("user_id").alias("member_id")).distinct()
+
+
+def group_roster(participations: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Founder rows with the founder's running group count and the group's member list.
+
+    Member lists are built per group and SKU but attached by group alone, so a group whose
+    members hold two SKUs yields a row per list; a group without members has a NULL list.
+    """
     lists = member_lists(participations, cfg).select("group_id", "member_id")
-    return heads.join(lists, "group_id", "left").select(
-        "group_id",
-        "mon",
-        "sku_code",
-        F.col("user_id").alias("founder_id"),
-        "group_success",
-        "chi",
-        "found_rnn",
-        "member_id",
+    return group_heads(participations, cfg).join(lists, "group_id", "left").select(
+        "group_id", "mon", "sku_code", "founder_id", "group_success", "chi", "found_rnn", "member_id"
     ).distinct()
 
 
@@ -163,20 +174,23 @@ def funnel_latency(
     ).distinct()
 
 
-def attribute_to_groups(funnel: DataFrame, roster: DataFrame) -> DataFrame:
-    """Funnel rows matched to roster rows of the touch month listing the lead's user.
+def attribute_to_groups(funnel: DataFrame, heads: DataFrame, members: DataFrame) -> DataFrame:
+    """Funnel rows matched to the groups founded in the touch month that list the lead's user
+    as a member (the roster rows whose member list holds the user).
 
     Keeps all funnel columns and adds group_id, founder_id, found_rnn, group_success and
     invited_by (1 if the referrer founded the group, 0 for another match, NULL for none).
+    The match is an equi-join on (month, member): heads meet their group's member pairs,
+    and the distinct (month, member, group) rows meet the funnel.
     """
-    matched = join_on_membership(
-        funnel,
-        roster,
-        keys=["mon"],
-        member_col="user_id",
-        list_col="member_id",
-        keep=["group_id", "founder_id", "found_rnn", "group_success"],
+    keep = ["group_id", "founder_id", "found_rnn", "group_success"]
+    pairs = (
+        heads.select("mon", *keep)
+        .join(members, "group_id")
+        .select("mon", F.col("member_id").alias("user_id"), *keep)
+        .distinct()
     )
+    matched = funnel.join(pairs, ["mon", "user_id"], "left")
     invited = (
         F.when(F.col("group_id").isNull(), F.lit(None).cast("int"))
         .when(F.col("leads_from_user_id") == F.col("founder_id"), F.lit(1))
@@ -185,9 +199,9 @@ def attribute_to_groups(funnel: DataFrame, roster: DataFrame) -> DataFrame:
     return matched.withColumn("invited_by", invited)
 
 
-def invite_attribution(funnel: DataFrame, roster: DataFrame) -> DataFrame:
+def invite_attribution(funnel: DataFrame, heads: DataFrame, members: DataFrame) -> DataFrame:
     """Campaign leads with the groups they joined as members in the touch month."""
-    return attribute_to_groups(funnel, roster).select(
+    return attribute_to_groups(funnel, heads, members).select(
         "leads_id",
         "user_id",
         "leads_from_user_id",
@@ -527,7 +541,8 @@ _PANEL_TO_FEATURE = {
 
 def conversion_features(
     funnel: DataFrame,
-    roster: DataFrame,
+    heads: DataFrame,
+    members: DataFrame,
     panel: DataFrame,
     geo: DataFrame,
     trials: DataFrame,
@@ -541,7 +556,7 @@ def conversion_features(
     the lead id spreads them, while matched rows keep salt 0, the panel's only value.  The
     attribution is computed once and joined once (no split and union).
     """
-    attributed = attribute_to_groups(funnel, roster)
+    attributed = attribute_to_groups(funnel, heads, members)
     panel_cols = panel.select(
         "founder_id", "mon", F.lit(0).alias("_salt"), *[F.col(k).alias(v) for k, v in _PANEL_TO_FEATURE.items()]
     )

@@ -67,11 +67,11 @@ def invite_conversion(features: DataFrame) -> DataFrame:
     return counts.select(*groups, "leads", "converted", (F.col("converted") / F.col("leads")).alias("rate"))
 
 
-def campaign_monthly_kpis(roster: DataFrame, features: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+def campaign_monthly_kpis(heads: DataFrame, features: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Groups founded and succeeded, and campaign leads matched, invited and converted, per lead month."""
-    spine = month_spine(roster.sparkSession, cfg.lead_months).select("mon")
+    spine = month_spine(heads.sparkSession, cfg.lead_months).select("mon")
     groups = distinct_counts(
-        roster.where(F.col("mon").isin(*cfg.lead_months)),
+        heads.where(F.col("mon").isin(*cfg.lead_months)),
         ["mon"],
         {"groups": ("group_id", None), "succeeded": ("group_id", F.col("group_success") == 1)},
     )
@@ -90,10 +90,10 @@ def campaign_monthly_kpis(roster: DataFrame, features: DataFrame, cfg: CampaignC
     return out.select("mon", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
 
 
-def group_outcomes_by_month(roster: DataFrame) -> DataFrame:
+def group_outcomes_by_month(heads: DataFrame, members: DataFrame) -> DataFrame:
     """Groups, founders, first-time founders and distinct members per founding month and outcome."""
-    rows = roster.select(
-        "mon", "group_success", "group_id", "founder_id", "found_rnn", F.explode_outer("member_id").alias("_member")
+    rows = heads.join(members, "group_id", "left").select(
+        "mon", "group_success", "group_id", "founder_id", "found_rnn", F.col("member_id").alias("_member")
     )
     return distinct_counts(
         rows,
@@ -166,17 +166,17 @@ def enrolment_level_mix(enrolment: DataFrame) -> DataFrame:
     return enrolment.groupBy("mon", "level").agg(F.count_distinct("user_id").alias("users"))
 
 
-def founder_cohorts(roster: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+def founder_cohorts(heads: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Founders per first-founding month, and how many of them found again in each later report month.
 
     The cohort table has one row per founder; activity is reduced to distinct
     (founder, report month) before it meets the cohorts, so active founders add at most
     one row per month.
     """
-    cohorts = roster.where(F.col("found_rnn") == 1).groupBy("founder_id").agg(F.min("mon").alias("cohort"))
+    cohorts = heads.where(F.col("found_rnn") == 1).groupBy("founder_id").agg(F.min("mon").alias("cohort"))
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("founders"))
     grid = spread_over_months(sizes, cfg.report_months, ["mon"], since=F.to_date(F.concat("cohort", F.lit("-01"))))
-    activity = roster.where(F.col("mon").isin(*cfg.report_months)).select("founder_id", "mon").distinct()
+    activity = heads.where(F.col("mon").isin(*cfg.report_months)).select("founder_id", "mon").distinct()
     active = (
         activity.join(cohorts, "founder_id")
         .where(F.col("mon") >= F.col("cohort"))
