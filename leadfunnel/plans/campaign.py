@@ -293,11 +293,8 @@ def cumulative_referrals(founder_ids: DataFrame, edge_facts: DataFrame, cfg: Cam
     Each (founder, lead) is reduced to the first month it counts for each measure, so the
     edges are never repeated per month; one conditional count per month gives the totals.
     """
-    edges = edge_facts.join(
-        founder_ids.select(F.col("user_id").alias("leads_from_user_id")), "leads_from_user_id", "left_semi"
-    )
     campaign = F.col("chi") == 1
-    firsts = edges.groupBy("leads_from_user_id", "leads_id").agg(
+    firsts = edge_facts.groupBy("leads_from_user_id", "leads_id").agg(
         F.min("touch_mon").alias("t"),
         F.min("order_mon").alias("o"),
         F.min(F.when(campaign, F.col("touch_mon"))).alias("tg"),
@@ -309,7 +306,11 @@ def cumulative_referrals(founder_ids: DataFrame, edge_facts: DataFrame, cfg: Cam
         {"referral_leads": "t", "referral_orders": "o", "referral_group_leads": "tg", "referral_group_orders": "og"},
         cfg.report_months,
     )
-    return counts.select(
+    # Founders are kept after the counts, on one row per referrer and month: filtering the
+    # edges first would shuffle them on the referrer alone, and a referrer with a large
+    # share of the edges would then be reduced in a single task.
+    founders = founder_ids.select(F.col("user_id").alias("leads_from_user_id")).distinct()
+    return counts.join(founders, "leads_from_user_id").select(
         F.col("leads_from_user_id").alias("user_id"),
         "mon",
         "referral_leads",
