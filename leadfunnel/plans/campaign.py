@@ -401,6 +401,9 @@ def active_trials(class_bookings: DataFrame, cfg: CampaignConfig = DEFAULT) -> D
     )
 
 
+_TRIAL_ORDER = ("created_time", "leads_id", "levels", "booking_id")
+
+
 def trial_bookings(class_bookings: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Active trial bookings with an appointment, from the as-of snapshot, ranked both ways.
 
@@ -410,17 +413,34 @@ def trial_bookings(class_bookings: DataFrame, cfg: CampaignConfig = DEFAULT) ->
     """
     c = F.col
     b = active_trials(class_bookings, cfg)
-    b = sequence_within(b, ["user_id"], ["created_time", "leads_id", "levels", "booking_id"], "rnn1")
-    desc = [c(x).desc_nulls_last() for x in ("created_time", "leads_id", "levels", "booking_id")]
+    b = sequence_within(b, ["user_id"], list(_TRIAL_ORDER), "rnn1")
+    desc = [c(x).desc_nulls_last() for x in _TRIAL_ORDER]
     return sequence_within(b, ["user_id"], desc, "rnn2")
 
 
+def _latest_first(cols: tuple[str, ...]) -> F.Column:
+    """A struct whose maximum is the first row in ``cols`` descending with NULLs last."""
+    return F.struct(*[x for c in cols for x in (F.col(c).isNotNull(), F.col(c))])
+
+
 def trial_summary(class_bookings: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """Per lead: first and last trial level, booking rank, distinct finish and attendance times."""
-    b = trial_bookings(class_bookings, cfg)
+    """Per lead: first and last trial level, booking rank, distinct finish and attendance times.
+
+    The rank from the earliest booking is a sequence number; the user's latest booking
+    (rank 1 from the other end) is found by a per-user ``max`` of an ordering struct, which
+    combines before the shuffle, instead of a second ranking pass.
+    """
+    trials = active_trials(class_bookings, cfg)
+    # Keyed on a struct of the user so a NULL user matches itself, as in a window.
+    latest = trials.groupBy(F.struct("user_id").alias("_user")).agg(
+        F.max(_latest_first(_TRIAL_ORDER)).alias("_latest")
+    )
+    b = sequence_within(trials, ["user_id"], list(_TRIAL_ORDER), "rnn1")
+    b = b.withColumn("_user", F.struct("user_id")).join(latest, "_user")
+    is_latest = _latest_first(_TRIAL_ORDER) == F.col("_latest")
     return b.groupBy("leads_id").agg(
         F.max(F.when(F.col("rnn1") == 1, F.col("levels"))).alias("fst_apt_level"),
-        F.max(F.when(F.col("rnn2") == 1, F.col("levels"))).alias("lst_apt_level"),
+        F.max(F.when(is_latest, F.col("levels"))).alias("lst_apt_level"),
         F.max("rnn1").alias("apt_times"),
         F.count_distinct("valid_finish_time").alias("fin_times"),
         F.count_distinct("attend_time").alias("atd_times"),
