@@ -98,6 +98,13 @@ class Inputs:
             self.founder_ids(), self.geo(), self.enrolment(), self.lifecycle(), self.referrals(),
             self.coin_average(), self.cfg))
 
+    def outcomes(self) -> DataFrame:
+        """Funnel rows with their matched groups: the rows of the feature table before its
+        enrichment.  The panel, profile and trial joins that follow are left joins that only
+        add columns, so leads, months, group outcomes and order latencies read here equal
+        those of the feature table, without building the founder panel."""
+        return self._derived("outcomes", lambda: cp.attribute_to_groups(self.funnel(), self.heads(), self.members()))
+
     def features(self) -> DataFrame:
         return self._derived("features", lambda: cp.conversion_features(
             self.funnel(), self.heads(), self.members(), self.panel(), self.geo(), self.trials(), self.cfg))
@@ -273,13 +280,13 @@ def latency_percentiles(spark: SparkSession, base_dir: str, cfg: CampaignConfig
 
 def invite_conversion(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Conversion by founder invitation and group outcome per touch month."""
-    return reports.invite_conversion(Inputs(spark, base_dir, cfg).features())
+    return reports.invite_conversion(Inputs(spark, base_dir, cfg).outcomes())
 
 
 def campaign_monthly_kpis(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Monthly campaign scorecard."""
     inp = Inputs(spark, base_dir, cfg)
-    return reports.campaign_monthly_kpis(inp.heads(), inp.features(), cfg)
+    return reports.campaign_monthly_kpis(inp.heads(), inp.outcomes(), cfg)
 
 
 def group_outcomes_by_month(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
@@ -462,4 +469,4 @@ def referral_depth_mix(spark: SparkSession, base_dir: str, cfg: CampaignConfig =
 def community_conversion(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Lead conversion by the size of the lead user's group-buy community."""
     inp = Inputs(spark, base_dir, cfg)
-    return reports.community_conversion(inp.features(), graphs.group_buy_communities(inp.participations()))
+    return reports.community_conversion(inp.funnel(), graphs.group_buy_communities(inp.participations()))

@@ -56,27 +56,34 @@ def latency_percentiles(funnel: DataFrame) -> DataFrame:
     )
 
 
-def invite_conversion(features: DataFrame) -> DataFrame:
-    """Leads and conversions by founder invitation and group outcome, per touch month."""
+def invite_conversion(leads: DataFrame) -> DataFrame:
+    """Leads and conversions by founder invitation and group outcome, per touch month.
+
+    ``leads`` is the conversion feature table, or the group attribution it is built on:
+    both hold the same (lead, month, invitation, outcome, order latency) rows.
+    """
     groups = ["mon", "invited_by", "group_success"]
     counts = distinct_counts(
-        features,
+        leads,
         groups,
         {"leads": ("leads_id", None), "converted": ("leads_id", F.col("fst_ord_diff").isNotNull())},
     )
     return counts.select(*groups, "leads", "converted", (F.col("converted") / F.col("leads")).alias("rate"))
 
 
-def campaign_monthly_kpis(heads: DataFrame, features: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """Groups founded and succeeded, and campaign leads matched, invited and converted, per lead month."""
+def campaign_monthly_kpis(heads: DataFrame, leads: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Groups founded and succeeded, and campaign leads matched, invited and converted, per lead month.
+
+    ``leads`` is the conversion feature table or the group attribution it is built on.
+    """
     spine = month_spine(heads.sparkSession, cfg.lead_months).select("mon")
     groups = distinct_counts(
         heads.where(F.col("mon").isin(*cfg.lead_months)),
         ["mon"],
         {"groups": ("group_id", None), "succeeded": ("group_id", F.col("group_success") == 1)},
     )
-    leads = distinct_counts(
-        features.where(F.col("mon").isin(*cfg.lead_months)),
+    lead_counts = distinct_counts(
+        leads.where(F.col("mon").isin(*cfg.lead_months)),
         ["mon"],
         {
             "leads": ("leads_id", None),
@@ -86,7 +93,7 @@ def campaign_monthly_kpis(heads: DataFrame, features: DataFrame, cfg: CampaignCo
         },
     )
     counts = ["groups", "succeeded", "leads", "matched", "invited", "converted"]
-    out = spine.join(groups, "mon", "left").join(leads, "mon", "left")
+    out = spine.join(groups, "mon", "left").join(lead_counts, "mon", "left")
     return out.select("mon", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
 
 
@@ -232,10 +239,14 @@ def _size_band(size: F.Column) -> F.Column:
     return band.otherwise(f"{SIZE_BANDS[-1][1] + 1}+")
 
 
-def community_conversion(features: DataFrame, communities: DataFrame) -> DataFrame:
+def community_conversion(funnel: DataFrame, communities: DataFrame) -> DataFrame:
     """Campaign leads, conversions and order rate by the size band of the lead user's
-    group-buy community (``none`` when the user bought in no paid campaign group)."""
-    leads = features.groupBy("leads_id", "user_id").agg(
+    group-buy community (``none`` when the user bought in no paid campaign group).
+
+    ``funnel`` is the campaign funnel or the feature table built on it; a lead's user and
+    order latency are fixed by the funnel, so both give the same counts.
+    """
+    leads = funnel.groupBy("leads_id", "user_id").agg(
         F.max(F.col("fst_ord_diff").isNotNull().cast("int")).alias("_converted")
     )
     sized = leads.join(communities.select("user_id", "size"), "user_id", "left")

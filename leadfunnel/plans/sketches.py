@@ -45,8 +45,13 @@ def latency_quantiles_approx(funnel: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def coin_users_approx(coin_ledger: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct users with any coin operation per calendar month of creation."""
+def coin_users_approx(coin_ledger: DataFrame, rsd: float = 0.007) -> DataFrame:
+    """Approximate distinct users with any coin operation per calendar month of creation.
+
+    ``rsd=0.007`` gives 2^15 registers per month (a standard error near 0.6 percent), so a
+    3 percent tolerance sits about five errors out; halving it doubles the registers and,
+    measured, more than doubles the time.
+    """
     return coin_ledger.groupBy(month_label("created_time").alias("mon")).agg(
         F.approx_count_distinct("user_id", rsd).alias("approx_users")
     )
