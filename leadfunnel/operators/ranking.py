@@ -23,9 +23,12 @@ def sequence_within(df: DataFrame, keys: list[str], order: list[str | Column], n
     the whole sort key always share one.  Each partition numbers its own run of each key,
     and the key's row count in earlier partitions (one row per partition and key) is added.
 
-    Both uses of the partition number must see the same range shuffle.  Spark reuses an
-    identical exchange within a query (``spark.sql.exchange.reuse``, on by default); when
-    that is off, the partitioned rows are stored once so the number is a plain column.
+    Both uses of the partition number (the per-partition counts and the rows they are
+    added to) must come from one range shuffle.  Exchange reuse cannot promise that:
+    column pruning gives the counting branch a narrower exchange, which samples its own
+    range bounds, and rows numbered under one set of bounds then miss the counts of the
+    other.  The locally numbered rows are therefore stored once in the checkpoint folder,
+    and both uses read the stored partition numbers.
     """
     spark = df.sparkSession
     sort = [F.col(k).asc_nulls_last() for k in keys] + _asc(order)
@@ -35,9 +38,9 @@ def sequence_within(df: DataFrame, keys: list[str], order: list[str | Column], n
     ranged = df.repartitionByRange(parts, *sort).select(
         "*", F.spark_partition_id().alias("_part"), F.struct(*keys).alias("_k")
     )
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        ranged = materialize(ranged)
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", "_k").orderBy(*_asc(order))))
+    local = materialize(
+        ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", "_k").orderBy(*_asc(order))))
+    )
     runs = local.groupBy("_part", "_k").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_k").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.select("_part", "_k", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
