@@ -43,7 +43,9 @@ LEDGER_LATER = [
 
 
 def _land(spark, folder, rows, table):
-    spark.createDataFrame(rows, SCHEMAS[table]).write.mode("append").parquet(folder)
+    # One file per landing, so a stream reading one file per batch sees the rows in the
+    # order the test lands them (several files from one write have no set order).
+    spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.mode("append").parquet(folder)
 
 
 def _sorted(df):
