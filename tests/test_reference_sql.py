@@ -25,10 +25,17 @@ def test_returns_rows(spark, sf001, name):
     assert getattr(jobs, name)(spark, sf001).limit(1).count() == 1
 
 
-# Jobs that number rows within a key over range partitions.  The larger tables spread a
-# key over several partitions, where the counts of earlier partitions must line up with
-# the rows they are added to.
-NUMBERED = ["window_first_last", "trial_summary", "window_sequence", "group_roster"]
+# Jobs that number rows within a key over range partitions, or build on such numbers.
+# The larger tables spread a key over several partitions, where the counts of earlier
+# partitions must line up with the rows they are added to.
+NUMBERED = [
+    "window_first_last",
+    "trial_summary",
+    "window_sequence",
+    "group_roster",
+    "trial_level_path",
+    "conversion_features",
+]
 
 
 @pytest.mark.parametrize("name", NUMBERED)
