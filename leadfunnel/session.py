@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,11 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; a fresh local one only when unset."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    In local mode an unset folder falls back to a fresh temporary one.  On a cluster that
+    would put each executor's part on its own disk, so it is an error there.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
@@ -30,11 +35,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="leadfunnel-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return local
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table in the checkpoint folder and return its reader.
+
+    Unlike a checkpoint, readers fetch only the columns they need, and the planner knows the
+    table's size, so it broadcasts a small one and shuffles a large one.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and store it in the checkpoint folder; the result reads it back.
 
