@@ -11,11 +11,10 @@ executor recomputes at most one round.
   a referrer are final and leave the loop.  While some chain is unresolved, every round
   resolves at least one more user, so a round that resolves none leaves only users on or
   leading into a cycle.
-* :func:`group_buy_communities` labels every user with the smallest user id reachable
-  through shared groups: labels flow user to group to user by ``min`` aggregations (which
-  combine before the shuffle, so a very large group costs one row per task), and a
-  shortcut step lets each user adopt its label's label.  Labels only decrease, so the
-  rounds stop once none changes.
+* :func:`group_buy_communities` links every user to the smallest user id of each of its
+  groups, so a very large group costs one row per member, and finds the connected
+  components of those links in a number of rounds that grows with the logarithm of the
+  longest chain of groups.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadfunnel.operators.components import connected_components
 from leadfunnel.session import checkpoint_dir
 
 
@@ -82,27 +82,13 @@ def referral_chain_root(leads: DataFrame) -> DataFrame:
     return resolved.select("user_id", "referrer_id", "root_user_id", F.col("depth").cast("long"))
 
 
-def group_buy_communities(participations: DataFrame) -> DataFrame:
+def group_buy_communities(participations: DataFrame, max_rounds: int = 60) -> DataFrame:
     """Per user of the participations: the smallest user id of its connected community
     (users linked by a shared group) and the community's size."""
     members = _cut(participations.select("user_id", "group_id").distinct())
-    labels = _cut(members.select("user_id").distinct().withColumn("label", F.col("user_id")))
-    changed = 1
-    while changed:
-        group_min = members.join(labels, "user_id").groupBy("group_id").agg(F.min("label").alias("_g"))
-        via_groups = members.join(group_min, "group_id").groupBy("user_id").agg(F.min("_g").alias("_l"))
-        step = labels.join(via_groups, "user_id", "left").select(
-            "user_id", F.least("label", F.coalesce("_l", "label")).alias("label")
-        )
-        # Shortcut: adopt the label of the user named by the label.
-        hop = step.select(F.col("user_id").alias("label"), F.col("label").alias("_hop"))
-        step = step.join(hop, "label", "left").select(
-            "user_id", F.least("label", F.coalesce("_hop", "label")).alias("label")
-        )
-        step = _cut(step)
-        changed = step.join(labels.withColumnRenamed("label", "_old"), "user_id").where(
-            F.col("label") != F.col("_old")
-        ).count()
-        labels = step
+    first = members.groupBy("group_id").agg(F.min("user_id").alias("first_user"))
+    # A row without a group is a community of its own.
+    links = members.join(first, "group_id", "left").select("user_id", F.coalesce("first_user", "user_id").alias("first_user"))
+    labels = connected_components(links, max_rounds).toDF("user_id", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("user_id", F.col("label").alias("community_id"), "size")

@@ -1,6 +1,7 @@
 """Referral chains and communities against brute-force walks on small graphs and the tables."""
 
 import os
+import random
 
 import pytest
 
@@ -93,3 +94,12 @@ def test_communities_on_tables(spark, data_root, folder):
     pairs = jobs.paid_participations(spark, base).select("user_id", "group_id").distinct().collect()
     got = {r[0]: tuple(r) for r in jobs.group_buy_communities(spark, base).collect()}
     assert got == brute_components([tuple(r) for r in pairs])
+
+
+def test_long_chain_of_groups_settles_in_few_rounds(spark):
+    ids = list(range(1, 4097))
+    random.Random(5).shuffle(ids)
+    pairs = [(user, group) for group, users in enumerate(zip(ids, ids[1:])) for user in users]
+    part = spark.createDataFrame(pairs, "user_id long, group_id long")
+    got = group_buy_communities(part, max_rounds=19).distinct().groupBy("community_id", "size").count().collect()
+    assert [tuple(row) for row in got] == [(1, 4096, 4096)]
