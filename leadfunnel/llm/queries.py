@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadfunnel.llm import decontamination, exact_dedup, language_id, licences, packing, personal_data, secrets, warc
+from leadfunnel.llm import near_duplicates as near_duplicate_sets
 from leadfunnel.llm.spans import summarise_spans
 from leadfunnel.llm.texts import as_bytes, documents, map_rows
 from leadfunnel.session import checkpoint_dir
@@ -97,3 +98,8 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
         "contaminated",
         F.concat_ws(",", "near_items").alias("near_items"),
     )
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that are near copies of each other."""
+    return near_duplicate_sets.near_duplicates(documents(spark, base_dir))
