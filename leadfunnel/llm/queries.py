@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadfunnel.llm import decontamination, exact_dedup, language_id, licences, packing, personal_data, secrets, warc
+from leadfunnel.llm import decontamination, exact_dedup, language_id, language_model, licences, packing, personal_data, secrets, warc
 from leadfunnel.llm import near_duplicates as near_duplicate_sets
 from leadfunnel.llm.spans import summarise_spans
 from leadfunnel.llm.texts import as_bytes, documents, map_rows
@@ -103,3 +103,12 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that are near copies of each other."""
     return near_duplicate_sets.near_duplicates(documents(spark, base_dir))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log10 probability of each document; the model learns from nine tenths of them."""
+    docs = documents(spark, base_dir).withColumn("held_out", share(10) == 0)
+    found = language_model.score_texts(docs).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+    return found.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))

@@ -17,11 +17,16 @@ from leadfunnel.session import prepare
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def documents(spark: SparkSession, base_dir: str, table: str = "documents") -> DataFrame:
-    """The whole table, with Arrow batches held to a few MB so that long texts fit in memory."""
+def bound_batches(spark: SparkSession) -> None:
+    """Hold Arrow batches to a few MB, so that batches of long texts fit in a worker's memory."""
     prepare(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+
+
+def documents(spark: SparkSession, base_dir: str, table: str = "documents") -> DataFrame:
+    """The whole table, to be read in bounded batches."""
+    bound_batches(spark)
     return spark.read.parquet(f"{base_dir}/{table}.parquet")
 
 
