@@ -108,12 +108,12 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
 
     # Only texts with an alignment are lower-cased and compared.
     text = F.when(F.col("searched").isNull(), F.col("text")).otherwise(ascii_lower(F.col("text")))
-    found = F.transform("searched", lambda x: F.struct(x["item_id"].alias("item_id"), x["near"].alias("near"), hit_words(x).alias("hit")))
+    compared = F.transform("searched", lambda x: F.struct(x["item_id"].alias("item_id"), x["near"].alias("near"), hit_words(x).alias("hit")))
     ids = lambda keep: F.sort_array(F.array_distinct(F.array_compact(F.filter("found", keep)["item_id"].cast("array<string>"))))
-    return (
+    found = (
         documents.join(searched, "doc_id", "left")
         .select("doc_id", "searched", words(text).alias("words"))
-        .select("doc_id", word_count(F.col("words")).alias("n_words"), F.coalesce(found, F.array()).alias("found"))
+        .select("doc_id", word_count(F.col("words")).alias("n_words"), F.coalesce(compared, F.array()).alias("found"))
         .select(
             "doc_id",
             "n_words",
@@ -123,3 +123,5 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
         )
         .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words")))
     )
+    # Stored, since a caller's filter would otherwise be moved below the comparison and repeat it.
+    return store(found, "contamination")
