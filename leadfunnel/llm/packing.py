@@ -1,7 +1,7 @@
 """Packing of tokenised documents into fixed windows by non-negative least squares.
 
 Documents are cut at multiples of the window, so only the last piece of each is short.  The
-lengths of the pieces, in steps of ``STEP`` tokens, form a histogram of fixed size.  All
+lengths of the pieces, in ``STEPS`` steps to a window, form a histogram of fixed size.  All
 combinations of up to three lengths that fill a window are enumerated; non-negative least
 squares finds how often to repeat each so that together they use up the histogram.  The counts
 are rounded down, and what is left over is packed greedily.  This plan is small and depends on
@@ -11,6 +11,7 @@ the histogram alone; the pieces find their place in it by their number within th
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from functools import cache
 
@@ -25,12 +26,15 @@ from tokenizers import Tokenizer
 from leadfunnel.llm.texts import as_bytes, map_rows
 from leadfunnel.session import store
 
-STEP = 32
-WORDS_KEPT = 500_000
+#: A window is measured in this many steps.
+STEPS = 128
+WORDS_KEPT = 1_500_000
+#: A stop or comma that ends a word and is not part of a run of signs; it is a token of its own.
+LAST_SIGN = re.compile(rb"(?<=[A-Za-z0-9])([.,])(?=\s|$)")
 
 
 class WordTokens:
-    """Token ids of whole texts, for a tokenizer that never joins words across white space.
+    """Token ids of whole texts, for a tokenizer that lower-cases and splits at white space and signs.
 
     Each distinct word is tokenised once per worker; the words seen are forgotten when they are
     too many for its memory.
@@ -42,7 +46,8 @@ class WordTokens:
 
     def encode(self, texts: list[bytes], end: int) -> list[np.ndarray]:
         """The ids of each text, followed by ``end``."""
-        split = [text.split() for text in texts]  # at ASCII white space only
+        # bytes.lower() and bytes.split() know ASCII only.  Special tokens are written <|like this|>.
+        split = [LAST_SIGN.sub(rb" \1", text if b"<|" in text else text.lower()).split() for text in texts]
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
         new = list({word for words in split for word in words if word not in self.known})
@@ -140,12 +145,13 @@ def pack(pieces: DataFrame, window: int = 4096) -> DataFrame:
     A sequence holds at most ``window`` tokens without gaps.  Pieces of one length are numbered
     in shares dealt by piece, so a very common length is numbered by many tasks.
     """
-    size = -(-window // STEP)
+    step = -(-window // STEPS)
+    size = window // step
     shares = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = pieces.select(
         "piece_id",
         "length",
-        F.ceil(F.col("length") / STEP).cast("int").alias("steps"),
+        F.least(F.ceil(F.col("length") / step), F.lit(size)).cast("int").alias("steps"),
         F.pmod(F.xxhash64("piece_id"), F.lit(shares)).cast("int").alias("share"),
     )
     held = store(pieces.groupBy("steps", "share").agg(F.count("*").alias("n")), "packing-counts")
