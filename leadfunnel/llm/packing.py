@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from functools import cache
 
@@ -29,8 +30,9 @@ from leadfunnel.session import store
 #: A window is measured in this many steps.
 STEPS = 128
 WORDS_KEPT = 1_500_000
-#: A stop or comma that ends a word and is not part of a run of signs; it is a token of its own.
+#: A stop or comma that ends a word is a token of its own, unless it is part of a run of signs.
 LAST_SIGN = re.compile(rb"(?<=[A-Za-z0-9])([.,])(?=\s|$)")
+MAYBE_RUN = re.compile(rb"[^A-Za-z0-9][.,]\s")
 
 
 class WordTokens:
@@ -44,17 +46,25 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
+    @staticmethod
+    def words(text: bytes) -> list[bytes]:
+        """The parts of a text that can be tokenised on their own, with few distinct ones."""
+        if b"<|" not in text:  # special tokens are written <|like this|>
+            text = text.lower()  # changes ASCII letters only
+        if MAYBE_RUN.search(text):
+            return LAST_SIGN.sub(rb" \1", text).split()
+        return text.replace(b". ", b" . ").replace(b", ", b" , ").split()
+
     def encode(self, texts: list[bytes], end: int) -> list[np.ndarray]:
         """The ids of each text, followed by ``end``."""
-        # bytes.lower() and bytes.split() know ASCII only.  Special tokens are written <|like this|>.
-        split = [LAST_SIGN.sub(rb" \1", text if b"<|" in text else text.lower()).split() for text in texts]
+        split = [self.words(text) for text in texts]
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        new = list({word for words in split for word in words if word not in self.known})
+        new = [word for word in set().union(*split) if word not in self.known]
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             found = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            self.known.update((word, np.array(x.ids, np.uint32).tobytes()) for word, x in zip(part, found, strict=True))
+            self.known.update((word, array("I", x.ids).tobytes()) for word, x in zip(part, found, strict=True))
         last = np.uint32(end).tobytes()
         return [np.frombuffer(b"".join([self.known[word] for word in words]) + last, np.uint32) for words in split]
 
