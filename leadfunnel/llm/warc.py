@@ -88,18 +88,23 @@ def parse_records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], byt
     Content may hold ``CLOSE`` itself; Content-Length says where it ends.
     """
     close, rest = CLOSE.encode(), b""
-    for piece in pieces:
-        headers = dict(re.findall(r"([^\r\n:]+): ([^\r\n]*)", (rest + piece).decode()))
+    while True:
+        rest = rest.lstrip(b"\r\n")
+        while close not in rest:
+            piece = next(pieces, None)
+            if piece is None:
+                return
+            rest = (rest + piece + close).lstrip(b"\r\n")
+        head, _, rest = rest.partition(close)
+        headers = dict(re.findall(r"([^\r\n:]+): ([^\r\n]*)", head.decode()))
         length = int(headers["Content-Length"])
-        found, size = [], 0
-        while size < length + len(close):
+        found, size = [rest], len(rest)
+        while size < length:
             found.append(next(pieces) + close)
             size += len(found[-1])
         content = b"".join(found)
         yield headers, content[:length]
-        rest = content[length + len(close) :]
-        if rest:
-            raise ValueError(f"record {headers.get('WARC-Record-ID')} does not end where its length says")
+        rest = content[length:]
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
