@@ -17,8 +17,12 @@ from leadfunnel.session import store
 
 
 def kept(docs: DataFrame, decisions: DataFrame, condition: str) -> DataFrame:
-    """The rows of ``docs`` whose document meets ``condition`` in ``decisions``."""
-    return docs.join(decisions.where(condition).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` whose document meets ``condition`` in ``decisions``.
+
+    There is a decision for each document, so they are never broadcast, however small their file.
+    """
+    ids = decisions.where(condition).select("doc_id").hint("merge")
+    return docs.join(ids, "doc_id", "left_semi").select(docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
