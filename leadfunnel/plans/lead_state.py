@@ -6,7 +6,7 @@ a greatest element is commutative, associative and idempotent, so days may be me
 at a time in any order, or twice, and the table equals a merge of all days at once.
 
 :class:`LeadStateTable` stores the state under a folder as numbered versions.  Each merge
-writes a new version (state rows, the days or batches merged so far and the delivery's
+writes a new version (state rows, the days merged so far and the delivery's
 malformed rows) and Spark marks a finished write with ``_SUCCESS``; readers take the highest
 finished version, so a stop in the middle of a write loses nothing and a rerun merges
 the missing days only.
@@ -98,7 +98,7 @@ class LeadStateTable:
         return self.spark.read.schema(SCHEMAS["lead_snapshots"]).parquet(f"{self._version_dir(finished[-1])}/state")
 
     def applied(self) -> DataFrame:
-        """Tags (days or stream batches) merged into the current version, one row each."""
+        """Tags (days) merged into the current version, one row each."""
         _, finished = self._versions()
         if not finished:
             return self.spark.createDataFrame([], _TAGS)
@@ -120,13 +120,10 @@ class LeadStateTable:
         good, bad = split_by_day_shape(delivery)
         return self._write(good.where(F.col("data_dt").isin(*pending)), bad, done | set(pending))
 
-    def merge_batch(self, batch: DataFrame, tag: str) -> int | None:
-        """Merge every well-formed row of one batch, recorded under ``tag`` (once only)."""
-        done = self._done()
-        if tag in done:
-            return None
+    def merge_rows(self, batch: DataFrame) -> int:
+        """Merge every well-formed row of one batch.  Merging a batch again changes nothing."""
         good, bad = split_by_day_shape(batch)
-        return self._write(good, bad, done | {tag})
+        return self._write(good, bad, self._done())
 
     def _done(self) -> set[str]:
         return {r.tag for r in self.applied().collect()}
@@ -136,7 +133,8 @@ class LeadStateTable:
         started, _ = self._versions()
         n = (started[-1] + 1) if started else 1
         out = self._version_dir(n)
-        bad.select(*STATE_COLUMNS).write.parquet(f"{out}/quarantine")
+        # A delivery may hold rows of earlier ones; each malformed row is set aside once.
+        bad.select(*STATE_COLUMNS).exceptAll(self.quarantine()).write.parquet(f"{out}/quarantine")
         merged.write.parquet(f"{out}/state")
         rows = [(t,) for t in sorted(tags)]
         self.spark.createDataFrame(rows, _TAGS).coalesce(1).write.parquet(f"{out}/applied")

@@ -76,7 +76,7 @@ def _repeat_profile(df: DataFrame, key: str, groups: list[str]) -> DataFrame:
     """Per group: rows, distinct whole rows and distinct non-NULL keys, in two aggregations."""
     rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return rows.groupBy(*groups).agg(
-        F.sum("_n").cast("long").alias("rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct(key).alias("distinct_keys"),
     )

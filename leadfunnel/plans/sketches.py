@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 from leadfunnel.functions.time import month_label
 
 
-def referral_reach_approx(leads: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct leads per referrer.
+def referral_reach_approx(leads: DataFrame, registers_log2: int = 14) -> DataFrame:
+    """Approximate distinct leads per referrer, within 5 percent.
 
-    There is one sketch per referrer, so the error is kept moderate to bound memory; small
-    counts fall in HyperLogLog++'s linear-counting range, where the estimate is near exact.
+    There is one sketch per referrer.  A DataSketches HLL sketch lists its values while they
+    are few, so most referrers cost a few bytes and are counted exactly.
     """
     return (
         leads.where(F.col("leads_from_user_id").isNotNull())
         .groupBy("leads_from_user_id")
-        .agg(F.approx_count_distinct("leads_id", rsd).alias("approx_leads"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("leads_id", F.lit(registers_log2))).alias("approx_leads"))
     )
 
 

@@ -21,4 +21,5 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str]
     afterwards are pushed into the scan by Catalyst.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-    return df.select(*columns) if columns else df
+    # A folder partitioned by a column puts that column last.
+    return df.select(*(columns or SCHEMAS[name].names))

@@ -1,9 +1,10 @@
 """Streaming jobs: the clean ledger, the monthly coin flow, the lead state and participations."""
 
+from leadfunnel.streaming.distinct_table import DistinctTable
 from leadfunnel.streaming.flow_table import MonthlyFlowTable
 from leadfunnel.streaming.pipelines import (
     clean_ledger,
-    participation_rows,
+    participation_table,
     read_stream,
     start_coin_flow,
     start_lead_state,
@@ -12,9 +13,10 @@ from leadfunnel.streaming.pipelines import (
 )
 
 __all__ = [
+    "DistinctTable",
     "MonthlyFlowTable",
     "clean_ledger",
-    "participation_rows",
+    "participation_table",
     "read_stream",
     "start_coin_flow",
     "start_lead_state",

@@ -1,10 +1,8 @@
 """A monthly coin-flow table kept up to date from micro-batches of new operations.
 
-The table is Parquet partitioned by month.  A micro-batch adds its partial sums to the
-months it touches (the current month and, for rows logged late, the one before), and only
-those month partitions are rewritten.  Every row of a partition carries the id of the
-batch that last wrote it: a batch that is run again after a stop finds its months already
-stamped with its id and leaves them alone, so nothing is counted twice.
+Operations are first added to a table that holds each of them once.  Then the months that the
+batch touches are summed again from that table and replaced.  Running a batch twice, or reading
+the ledger again from its start, therefore gives the same sums.
 """
 
 from __future__ import annotations
@@ -13,67 +11,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from leadfunnel.session import checkpoint_dir
+from leadfunnel.config import DEFAULT, CampaignConfig
+from leadfunnel.plans import campaign as cp
+from leadfunnel.sources.schemas import SCHEMAS
+from leadfunnel.streaming.distinct_table import DAY, DistinctTable
 
 FLOW_SCHEMA = StructType(
     [
         StructField("user_id", LongType()),
         StructField("issued", LongType()),
         StructField("exchanged", LongType()),
-        StructField("batch_id", LongType()),
         StructField("mon", DateType()),
     ]
 )
 
 
 class MonthlyFlowTable:
-    """Monthly issued and exchanged coins per user, stored under ``path``."""
+    """Monthly issued and exchanged coins per user, stored under ``path`` with their operations."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(root)
-
-    def _stored(self) -> DataFrame:
-        if not self._exists():
-            return self.spark.createDataFrame([], FLOW_SCHEMA)
-        return self.spark.read.schema(FLOW_SCHEMA).parquet(self.path)
+        self.path = f"{path.rstrip('/')}/months"
+        self.operations = DistinctTable(
+            spark, f"{path.rstrip('/')}/operations", SCHEMAS["coin_ledger"], "created_time", ["op_id"]
+        )
 
     def read(self) -> DataFrame:
         """The table as ``(user_id, mon, issued, exchanged)``."""
-        return self._stored().select("user_id", "mon", "issued", "exchanged")
-
-    def add(self, sums: DataFrame, batch_id: int) -> list:
-        """Add one batch's ``(user_id, mon, issued, exchanged)`` partial sums; return the
-        months rewritten.  Months already written by this batch are skipped.
-        """
-        touched = {r.mon for r in sums.select("mon").distinct().collect()}
-        if not touched:
-            return []
-        stored = self._stored().where(F.col("mon").isin(*touched))
-        stamped = {r.mon for r in stored.where(F.col("batch_id") >= batch_id).select("mon").distinct().collect()}
-        months = sorted(touched - stamped)
-        if not months:
-            return []
-        old = stored.where(F.col("mon").isin(*months)).select("user_id", "mon", "issued", "exchanged")
-        new = sums.where(F.col("mon").isin(*months)).select("user_id", "mon", "issued", "exchanged")
-        merged = old.unionByName(new).groupBy("user_id", "mon").agg(
-            F.sum("issued").cast("long").alias("issued"), F.sum("exchanged").cast("long").alias("exchanged")
-        )
-        # The merged rows are read from the partitions about to be replaced, so they are
-        # checkpointed to the shared checkpoint folder before the overwrite.
-        checkpoint_dir(self.spark)
-        out = merged.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint()
-        (
-            out.select(*[f.name for f in FLOW_SCHEMA.fields])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("mon")
-            .parquet(self.path)
-        )
-        return months
+        root = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        exists = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(root)
+        rows = self.spark.read.schema(FLOW_SCHEMA).parquet(self.path) if exists else self.spark.createDataFrame([], FLOW_SCHEMA)
+        return rows.select("user_id", "mon", "issued", "exchanged")
+
+    def add(self, ledger: DataFrame, cfg: CampaignConfig = DEFAULT) -> None:
+        """Add ledger rows; operations that the table holds already change nothing."""
+        months = [row[0] for row in ledger.select(F.trunc("created_time", "month")).distinct().collect()]
+        self.operations.add(ledger)
+        if months:
+            operations = self.operations.read(F.trunc(DAY, "month").isin(*months))
+            sums = cp.coin_flow_sums(operations, cfg).select(*FLOW_SCHEMA.names)
+            sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("mon").parquet(self.path)

@@ -3,20 +3,16 @@
 Each ``start_*`` function takes a streaming DataFrame (any source: files landing in a
 folder, a message bus) with the input table's columns, starts the query and returns its
 :class:`StreamingQuery`.  Progress lives in ``checkpoint``: a query restarted with the
-same checkpoint resumes after the last committed micro-batch.  Results go either to a file
-sink, which commits each batch's files exactly once through its own log, or through
-``foreachBatch`` to a table whose merge skips a batch it has already applied.
-
-Ledger rows arrive in ``logged_time`` order and are logged up to 31 days after they
-happened; exact copies of an operation share its ``op_id`` and arrive up to 31 days
-apart.  Deduplication therefore keeps each ``op_id`` for ``lateness`` of event time
-(default 32 days) and then forgets it, so its state stays bounded by the rows of that span.
+same checkpoint resumes after the last committed micro-batch.  Every batch is merged into a
+table in a way that gives the same table when it is applied again.  So a stop in the middle
+of a batch, a new checkpoint, and rows that come late or twice all do no harm.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadfunnel.config import DEFAULT, CampaignConfig
@@ -24,11 +20,10 @@ from leadfunnel.plans import campaign as cp
 from leadfunnel.plans.lead_state import LeadStateTable
 from leadfunnel.session import prepare
 from leadfunnel.sources.schemas import SCHEMAS
-from leadfunnel.sources.tables import table_path
+from leadfunnel.sources.tables import read_table
+from leadfunnel.streaming.distinct_table import DistinctTable
 from leadfunnel.streaming.flow_table import MonthlyFlowTable
 
-LEDGER_LATENESS = "32 days"
-
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A file stream of Parquet files landing in ``folder``, with ``table``'s declared schema."""
@@ -39,39 +34,34 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return reader.parquet(folder)
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=interval or "1 minute")
-
+def _start(
+    rows: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str, available_now: bool, interval: str | None
+) -> StreamingQuery:
+    """Call ``apply`` with every micro-batch, which is kept in memory or on disk meanwhile."""
 
-def _dedupe_within(rows: DataFrame, time_col: str, lateness: str, keys: list[str]) -> DataFrame:
-    """Rows whose ``keys`` were not seen within ``lateness`` of event time ``time_col``.
+    def each(batch: DataFrame, _: int) -> None:
+        batch.persist()
+        try:
+            apply(batch)
+        finally:
+            batch.unpersist()
 
-    Watermarks need a zoned timestamp; the session runs in UTC, so casting the wall-clock
-    value keeps it unchanged.
-    """
-    timed = rows.withColumn("_event_time", F.col(time_col).cast("timestamp"))
-    kept = timed.withWatermark("_event_time", lateness).dropDuplicatesWithinWatermark(keys)
-    return kept.drop("_event_time")
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
+    if available_now:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=interval or "1 minute").start()
 
 
-def clean_ledger(ledger: DataFrame, lateness: str = LEDGER_LATENESS) -> DataFrame:
-    """Ledger stream with each operation once: the first copy of an ``op_id`` passes."""
-    return _dedupe_within(ledger, "logged_time", lateness, ["op_id"])
+def clean_ledger(spark: SparkSession, path: str) -> DistinctTable:
+    """The table of distinct ledger operations under ``path``."""
+    return DistinctTable(spark, path, SCHEMAS["coin_ledger"], "created_time", ["op_id"])
 
 
 def start_ledger_dedup(
-    ledger: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    available_now: bool = True,
-    interval: str | None = None,
-    lateness: str = LEDGER_LATENESS,
+    ledger: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each new operation once to a clean Parquet ledger under ``out_dir``."""
-    writer = clean_ledger(ledger, lateness).writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return _trigger(writer.outputMode("append"), available_now, interval).start(out_dir)
+    """Add each new operation once to the clean ledger under ``out_dir``."""
+    return _start(ledger, clean_ledger(ledger.sparkSession, out_dir).add, checkpoint, available_now, interval)
 
 
 def start_coin_flow(
@@ -81,15 +71,9 @@ def start_coin_flow(
     cfg: CampaignConfig = DEFAULT,
     available_now: bool = True,
     interval: str | None = None,
-    lateness: str = LEDGER_LATENESS,
 ) -> StreamingQuery:
     """Keep ``table`` equal to the monthly coin flow of every operation seen so far."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.add(cp.coin_flow_sums(batch, cfg), batch_id)
-
-    writer = clean_ledger(ledger, lateness).writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
-    return _trigger(writer, available_now, interval).start()
+    return _start(ledger, lambda batch: table.add(batch, cfg), checkpoint, available_now, interval)
 
 
 def start_lead_state(
@@ -104,32 +88,13 @@ def start_lead_state(
     Rows may come from any day in any order: the merge keeps each lead's greatest row, so
     the arrival order does not change the result.
     """
+    return _start(snapshots, table.merge_rows, checkpoint, available_now, interval)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            table.merge_batch(batch, f"batch-{batch_id:010d}")
-        finally:
-            batch.unpersist()
 
-    writer = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
-    return _trigger(writer, available_now, interval).start()
-
-
-def participation_rows(
-    group_buy: DataFrame,
-    group_orders: DataFrame,
-    products: DataFrame,
-    cfg: CampaignConfig = DEFAULT,
-    lateness: str = "1 day",
-) -> DataFrame:
-    """Paid campaign participations of a ``group_buy`` stream, each distinct row once.
-
-    Orders and products are joined as tables.  Equal output rows share their
-    ``created_time``, so deduplication keeps a row for ``lateness`` of event time.
-    """
-    rows = cp.paid_participation_rows(group_buy, group_orders, products, cfg)
-    return _dedupe_within(rows, "created_time", lateness, rows.columns)
+def participation_table(spark: SparkSession, path: str, cfg: CampaignConfig = DEFAULT) -> DistinctTable:
+    """The table of distinct paid participations under ``path``."""
+    inputs = [spark.createDataFrame([], SCHEMAS[name]) for name in ("group_buy", "group_orders", "products")]
+    return DistinctTable(spark, path, cp.paid_participation_rows(*inputs, cfg).schema, "created_time")
 
 
 def start_participations(
@@ -141,10 +106,23 @@ def start_participations(
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append new distinct paid participations to a Parquet table under ``out_dir``."""
+    """Add new distinct paid participations to the table under ``out_dir``.
+
+    Orders and products are read anew for every batch.  Campaign participations without a paid
+    order wait in a table beside the output, and are tried again at the start and with every
+    batch, so an order may land after its participation.
+    """
     spark = group_buy.sparkSession
-    orders = spark.read.schema(SCHEMAS["group_orders"]).parquet(table_path(base_dir, "group_orders"))
-    products = spark.read.schema(SCHEMAS["products"]).parquet(table_path(base_dir, "products"))
-    rows = participation_rows(group_buy, orders, products, cfg)
-    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now, interval).start(out_dir)
+    out = participation_table(spark, out_dir, cfg)
+    waiting = DistinctTable(spark, f"{out_dir.rstrip('/')}-waiting", SCHEMAS["group_buy"], "created_time", ["gb_id"])
+
+    def apply(batch: DataFrame) -> None:
+        orders, products = (read_table(spark, base_dir, name) for name in ("group_orders", "products"))
+        campaign = cp.campaign_products(products, cfg).select("sku_code")
+        other = products.select("sku_code").join(campaign, "sku_code", "left_anti")
+        unpaid = batch.join(cp.paid_orders(orders, cfg).select("order_id"), "order_id", "left_anti")
+        waiting.add(unpaid.join(other, "sku_code", "left_anti"))
+        out.add(cp.paid_participation_rows(batch.unionByName(waiting.read()), orders, products, cfg))
+
+    apply(spark.createDataFrame([], SCHEMAS["group_buy"]))
+    return _start(group_buy, apply, checkpoint, available_now, interval)

@@ -10,6 +10,7 @@ from leadfunnel.session import prepare
 from leadfunnel.sources.schemas import SCHEMAS
 from leadfunnel.streaming import (
     MonthlyFlowTable,
+    clean_ledger,
     read_stream,
     start_coin_flow,
     start_lead_state,
@@ -74,16 +75,31 @@ def test_coin_flow_stream_counts_late_rows_and_copies_once(session, tmp_path):
     assert _sorted(table.read()) == _sorted(batch)
 
 
-def test_flow_table_skips_a_batch_applied_before(session, tmp_path):
+def test_flow_table_is_unchanged_by_rows_it_holds(session, tmp_path):
     table = MonthlyFlowTable(session, str(tmp_path / "flow"))
-    sums = session.createDataFrame(
-        [(10, dt.date(2021, 7, 1), 5, None), (11, dt.date(2021, 8, 1), None, -2)],
-        "user_id bigint, mon date, issued bigint, exchanged bigint",
-    )
-    assert table.add(sums, 0) == [dt.date(2021, 7, 1), dt.date(2021, 8, 1)]
-    assert table.add(sums, 0) == []
-    table.add(sums, 1)
-    assert _sorted(table.read()) == [(10, dt.date(2021, 7, 1), 10, None), (11, dt.date(2021, 8, 1), None, -4)]
+    first, second = (session.createDataFrame(rows, SCHEMAS["coin_ledger"]) for rows in LEDGER_FILES)
+    table.add(first)
+    table.add(second)
+    before = _sorted(table.read())
+    table.add(first.union(second))
+    table.add(first.limit(0))
+    assert _sorted(table.read()) == before == _sorted(cp.monthly_coin_flow(first.union(second)))
+
+
+def test_new_checkpoint_on_existing_tables(session, tmp_path):
+    landing, out = str(tmp_path / "in"), str(tmp_path / "clean")
+    table = MonthlyFlowTable(session, str(tmp_path / "flow"))
+    seen = []
+    for turn, rows in enumerate([*LEDGER_FILES, LEDGER_LATER]):
+        seen += rows
+        # Several files, in no set order.
+        session.createDataFrame(rows, SCHEMAS["coin_ledger"]).repartition(3).write.mode("append").parquet(landing)
+        stream = lambda: read_stream(session, landing, "coin_ledger", 2)
+        start_coin_flow(stream(), table, str(tmp_path / f"flow-{turn}")).awaitTermination()
+        start_ledger_dedup(stream(), out, str(tmp_path / f"clean-{turn}")).awaitTermination()
+        ledger = session.createDataFrame(seen, SCHEMAS["coin_ledger"])
+        assert _sorted(table.read()) == _sorted(cp.monthly_coin_flow(ledger))
+        assert _sorted(clean_ledger(session, out).read()) == _sorted(ledger.distinct())
 
 
 def test_ledger_dedup_stream_keeps_each_operation_once(session, tmp_path):
@@ -93,7 +109,7 @@ def test_ledger_dedup_stream_keeps_each_operation_once(session, tmp_path):
     start_ledger_dedup(read_stream(session, landing, "coin_ledger", 1), out, ckpt).awaitTermination()
     _land(session, landing, LEDGER_LATER, "coin_ledger")
     start_ledger_dedup(read_stream(session, landing, "coin_ledger", 1), out, ckpt).awaitTermination()
-    got = rows_of_spark(session.read.parquet(out))
+    got = rows_of_spark(clean_ledger(session, out).read())
     expected = {r[0]: r for f in LEDGER_FILES + [LEDGER_LATER] for r in f}
     assert sorted(r[0] for r in got) == sorted(expected)
     assert sorted(got, key=repr) == sorted(expected.values(), key=repr)
@@ -122,8 +138,10 @@ def test_lead_state_stream_equals_batch_upsert(session, tmp_path):
     every = session.createDataFrame([r for f in SNAPSHOT_FILES for r in f], SCHEMAS["lead_snapshots"])
     assert _sorted(table.current()) == _sorted(lead_state_upsert(every))
     assert [r.data_dt for r in table.quarantine().collect()] == ["2022/04/30"]
-    tags = [r.tag for r in table.applied().collect()]
-    assert len(tags) == len(set(tags)) >= 3
+    # A new checkpoint reads everything again: the state and the quarantine stay as they are.
+    start_lead_state(read_stream(session, landing, "lead_snapshots", 1), table, ckpt + "-new").awaitTermination()
+    assert _sorted(table.current()) == _sorted(lead_state_upsert(every))
+    assert table.quarantine().count() == 1
 
 
 def test_participation_stream_equals_batch(session, tmp_path):
@@ -158,3 +176,18 @@ def test_participation_stream_equals_batch(session, tmp_path):
     got = session.read.parquet(out).select(*batch.columns)
     assert _sorted(got) == _sorted(batch)
     assert got.count() == 2
+
+    # The missing order lands after its participation, and a participation comes days late.
+    session.createDataFrame([(103, 4, 5, 1, 10, D(2021, 7, 4), D(2021, 7, 9))], SCHEMAS["group_orders"]).write.mode("append").parquet(
+        str(base / "group_orders.parquet")
+    )
+    late = [(6, 1, 52, 0, "s1", 0, 100, D(2021, 6, 1))]
+    _land(session, landing, late, "group_buy")
+    start_participations(read_stream(session, landing, "group_buy", 1), str(base), out, ckpt).awaitTermination()
+    every = every.union(session.createDataFrame(late, SCHEMAS["group_buy"]))
+    batch = cp.paid_participations(
+        every, session.read.parquet(str(base / "group_orders.parquet")), session.read.parquet(str(base / "products.parquet"))
+    )
+    got = session.read.parquet(out).select(*batch.columns)
+    assert _sorted(got) == _sorted(batch)
+    assert got.count() == 4
