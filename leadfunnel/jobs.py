@@ -1,8 +1,8 @@
 """Runnable jobs: each reads the input tables under a folder and returns a result DataFrame.
 
-Every job has the signature ``job(spark, base_dir, cfg=DEFAULT)``.  Nothing is collected:
-callers write or count the result, and Spark plans the read, the joins and the
-aggregations as one query.
+Every job has the signature ``job(spark, base_dir, cfg=DEFAULT)``.  Callers write or count the
+result.  Jobs that read a relation in several branches, number rows within keys, walk graphs or
+fit models run Spark jobs and store intermediate tables before they return.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.config import DEFAULT, CampaignConfig
 from leadfunnel.plans import campaign as cp
-from leadfunnel.plans import graphs, lead_state, models, quality, reports, sketches, steps
+from leadfunnel.plans import feature_table, graphs, lead_state, models, quality, reports, sketches, steps
 from leadfunnel.session import checkpoint_dir, materialize, prepare
 from leadfunnel.sources.tables import read_table
 
@@ -197,6 +197,13 @@ def conversion_features(spark: SparkSession, base_dir: str, cfg: CampaignConfig
     return Inputs(spark, base_dir, cfg).features()
 
 
+def write_conversion_features(spark: SparkSession, base_dir: str, path: str, cfg: CampaignConfig = DEFAULT) -> None:
+    """Write the conversion feature table for the as-of day; stops if that day has no lead snapshot."""
+    inp = Inputs(spark, base_dir, cfg)
+    quality.require_snapshot_day(inp.lead_snapshots, cfg.as_of)
+    feature_table.write_features(inp.features(), inp.lead_snapshots, path, cfg)
+
+
 # ---------------------------------------------------------------------------------------
 # Single steps of the report
 # ---------------------------------------------------------------------------------------
