@@ -319,6 +319,12 @@ def referral_outcomes_by_touch_month(spark: SparkSession, base_dir: str, cfg: Ca
     return reports.referral_outcomes_by_touch_month(Inputs(spark, base_dir, cfg).edge_facts())
 
 
+def campaign_revenue(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Orders, buyers and money per payment month and sales channel."""
+    inp = Inputs(spark, base_dir, cfg)
+    return reports.campaign_revenue(inp.group_buy, inp.group_orders, inp.products, inp.channels, cfg)
+
+
 def coin_totals_by_month(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Total coins issued and exchanged per month."""
     return reports.coin_totals_by_month(Inputs(spark, base_dir, cfg).coin_flow())

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadfunnel.config import DEFAULT, CampaignConfig
+from leadfunnel.functions.time import month_label
 from leadfunnel.operators.counting import distinct_counts
 from leadfunnel.operators.quantiles import nearest_rank_percentiles
 from leadfunnel.operators.spine import month_spine, spread_over_months
+from leadfunnel.plans.campaign import campaign_products
 
 MILESTONES = {
     "connected": "fst_net_diff",
@@ -255,3 +257,33 @@ def community_conversion(funnel: DataFrame, communities: DataFrame) -> DataFrame
         F.count_distinct(F.when(F.col("_converted") == 1, F.col("leads_id"))).alias("converted"),
     )
     return out.select("size_band", "leads", "converted", (F.col("converted") / F.col("leads")).alias("rate"))
+
+
+def campaign_revenue(
+    group_buy: DataFrame, group_orders: DataFrame, products: DataFrame, channels: DataFrame, cfg: CampaignConfig = DEFAULT
+) -> DataFrame:
+    """Orders, buyers and money of campaign group buys per payment month and sales channel.
+
+    An order counts once, by its latest paid version, however many participations name it.
+    Refunded orders count as paid, and are given separately too.
+    """
+    campaign = group_buy.join(campaign_products(products, cfg), "sku_code").select(F.col("order_id").alias("id")).distinct()
+    version = F.struct("pay_time", "status", "pay_amount_cents", "channel_id", "user_id")
+    paid = group_orders.where("pay_time is not null and status is not null and status != 0")
+    orders = paid.groupBy("id").agg(F.max(version).alias("v")).join(campaign, "id", "left_semi").select("v.*")
+    refunded = F.col("status") == 850
+    # Per buyer first, so that counting buyers needs no set of ids.
+    by_buyer = (
+        orders.join(channels.select("channel_id", "channel_third"), "channel_id", "left")
+        .groupBy(month_label("pay_time").alias("mon"), "channel_third", "user_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("pay_amount_cents").alias("paid_cents"),
+            F.count(F.when(refunded, 1)).alias("refunded_orders"),
+            F.sum(F.when(refunded, F.col("pay_amount_cents")).otherwise(0)).alias("refunded_cents"),
+        )
+    )
+    sums = {name: F.sum(name).alias(name) for name in ("orders", "paid_cents", "refunded_orders", "refunded_cents")}
+    return by_buyer.groupBy("mon", "channel_third").agg(
+        sums["orders"], F.count("user_id").alias("buyers"), sums["paid_cents"], sums["refunded_orders"], sums["refunded_cents"]
+    )
