@@ -21,8 +21,7 @@ class CampaignConfig:
     """Everything the campaign jobs take as a parameter.
 
     ``start_month``/``end_month`` bound the report months.  Leads and lifecycle rows stop one
-    month earlier unless ``include_end_month`` is set, because the original report compares
-    day strings against the bare end month and so drops that month's days.
+    month earlier unless ``include_end_month`` is set.
     """
 
     start_month: str = "2021-07"

@@ -6,28 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_counts(
-    df: DataFrame,
-    groups: list[str],
-    measures: dict[str, tuple[str | Column, Column | None]],
-) -> DataFrame:
-    """Per group present in ``df``: for each ``name -> (value, condition)``, the number of
-    distinct non-NULL ``value``s on rows where ``condition`` holds (every row when None).
+def distinct_counts(df: DataFrame, groups: list[str], measures: dict[str, tuple[str, Column | None]]) -> DataFrame:
+    """Per group present in ``df``: for each ``name -> (column, condition)``, the number of
+    distinct non-NULL values of ``column`` on rows where ``condition`` holds (every row when None).
 
-    Spark evaluates several ``count(DISTINCT ...)`` by copying every row once per distinct
-    aggregate.  Here each row is tagged with the measures it feeds, the (group, measure,
-    value) triples are deduplicated with a map-side combine, and one small aggregation
-    counts them.  NULL group keys form groups of their own, as in ``GROUP BY``; a group
-    whose values are all NULL still appears, with zero counts.  All values must share a type.
+    Rows are first reduced to one per group and value, with a flag for each measure that the
+    value counts for; then the flags are counted.  So measures of one column share its rows, and
+    a row is repeated only when several columns are counted.  NULL group keys form groups of their
+    own, as in ``GROUP BY``; a group whose values are all NULL still appears, with zero counts.
+    All counted columns must share a type.
     """
-    values = {name: F.col(v) if isinstance(v, str) else v for name, (v, _) in measures.items()}
-    kind = df.select(next(iter(values.values()))).schema[0].dataType
-    tags = [F.struct(F.lit("").alias("_m"), F.lit(None).cast(kind).alias("_v"))]
-    for name, (_, cond) in measures.items():
-        v = values[name]
-        tags.append(F.struct(F.lit(name).alias("_m"), (v if cond is None else F.when(cond, v)).alias("_v")))
-    tagged = df.select(*groups, F.explode(F.array(*tags)).alias("_t")).select(*groups, "_t._m", "_t._v")
-    kept = tagged.where(F.col("_v").isNotNull() | (F.col("_m") == "")).distinct()
-    return kept.groupBy(*groups).agg(
-        *[F.count(F.when(F.col("_m") == name, F.lit(1))).alias(name) for name in measures]
-    )
+    columns = list(dict.fromkeys(column for column, _ in measures.values()))
+
+    def flags(column: str) -> list[Column]:
+        present = F.col(column).isNotNull()
+        counted = {name: present if cond is None else present & cond for name, (of, cond) in measures.items() if of == column}
+        return [F.coalesce(counted.get(name, F.lit(False)), F.lit(False)).alias(f"_is_{name}") for name in measures]
+
+    values = [F.struct(F.lit(at).alias("_column"), F.col(c).alias("_value"), *flags(c)) for at, c in enumerate(columns)]
+    rows = df.select(*groups, (F.explode(F.array(*values)) if len(values) > 1 else values[0]).alias("_v")).select(*groups, "_v.*")
+    once = rows.groupBy(*groups, "_column", "_value").agg(*[F.max(f"_is_{name}").alias(f"_is_{name}") for name in measures])
+    return once.groupBy(*groups).agg(*[F.count_if(F.col(f"_is_{name}")).alias(name) for name in measures])

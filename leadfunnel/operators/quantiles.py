@@ -6,25 +6,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def nearest_rank_percentiles(df: DataFrame, groups: list[str], value: str, percents: dict[str, int], count_name: str) -> DataFrame:
-    """Per group: the number of non-NULL values and, for each ``name -> p``, the smallest
-    value ``v`` with at least ``p`` percent of the values ``<= v``.
+def nearest_rank_percentiles(df: DataFrame, groups: list[str], measures: dict[str, tuple[str, dict[str, int]]]) -> DataFrame:
+    """Percentiles of several columns per group, in one pass over ``df``.
 
-    Values are first counted per (group, value) with a map-side combine, so only the
+    For each ``column -> (count_name, {name: p})``: the number of non-NULL values, and the
+    smallest value ``v`` with at least ``p`` percent of the values ``<= v``.
+
+    Values are first counted per (group, column, value) with a map-side combine, so only the
     distinct values of a group are sorted, never its rows; the rank ``ceil(p * n / 100)`` is
-    computed in integers.  Groups with no value give NULL percentiles.
+    computed in integers.  Groups with no value give NULL percentiles.  The columns must share a
+    type.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    wn = Window.partitionBy(*groups)
-    cum = counts.select(*groups, value, F.sum("_c").over(w).alias("_cum"), F.sum("_c").over(wn).alias("_n"))
-    picks = cum.groupBy(*groups).agg(
-        F.first("_n").alias(count_name),
-        *[
-            F.min(F.when(F.col("_cum") * 100 >= F.col("_n") * p, F.col(value))).alias(name)
-            for name, p in percents.items()
-        ],
-    )
-    present = df.select(*groups).distinct()
-    out = present.join(picks, groups, "left")
-    return out.select(*groups, F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name), *percents)
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("_of"), F.col(c).alias("_value")) for c in measures]))
+    rows = df.select(*groups, values.alias("_v")).select(*groups, "_v.*")
+    counts = rows.groupBy(*groups, "_of", "_value").agg(F.count("_value").alias("_c"))
+    column = Window.partitionBy(*groups, "_of")
+    so_far = column.orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select("*", F.sum("_c").over(so_far).alias("_cum"), F.sum("_c").over(column).alias("_n"))
+    found = []
+    for c, (count_name, percents) in measures.items():
+        own = F.col("_of") == c
+        found.append(F.sum(F.when(own, F.col("_c")).otherwise(0)).alias(count_name))
+        for name, p in percents.items():
+            reached = own & (F.col("_cum") * 100 >= F.col("_n") * p)
+            found.append(F.min(F.when(reached, F.col("_value"))).alias(name))
+    return ranked.groupBy(*groups).agg(*found)

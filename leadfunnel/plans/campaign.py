@@ -1,8 +1,8 @@
 """The campaign's operators, from paid participations to the conversion feature table.
 
-Each function takes DataFrames (and a :class:`CampaignConfig`) and returns a lazy DataFrame,
-so callers can compose them and Catalyst plans the whole chain at once.  Deduplication is
-always on whole projected rows, as in the original report.
+Each function takes DataFrames (and a :class:`CampaignConfig`) and returns a DataFrame, so
+callers can compose them and Catalyst plans the whole chain at once.  Only row numbers within a
+key are computed and stored right away.  Deduplication is always on whole projected rows.
 """
 
 from __future__ import annotations
@@ -294,12 +294,15 @@ def cumulative_referrals(founder_ids: DataFrame, edge_facts: DataFrame, cfg: Cam
     edges are never repeated per month; one conditional count per month gives the totals.
     """
     campaign = F.col("chi") == 1
+    # Spark hashes groups with a least date, but sorts those with a least string.
+    touch, order = F.to_date("touch_mon", "yyyy-MM"), F.to_date("order_mon", "yyyy-MM")
     firsts = edge_facts.groupBy("leads_from_user_id", "leads_id").agg(
-        F.min("touch_mon").alias("t"),
-        F.min("order_mon").alias("o"),
-        F.min(F.when(campaign, F.col("touch_mon"))).alias("tg"),
-        F.min(F.when(campaign, F.col("order_mon"))).alias("og"),
+        F.min(touch).alias("t"),
+        F.min(order).alias("o"),
+        F.min(F.when(campaign, touch)).alias("tg"),
+        F.min(F.when(campaign, order)).alias("og"),
     )
+    firsts = firsts.select("leads_from_user_id", *[F.date_format(c, "yyyy-MM").alias(c) for c in ("t", "o", "tg", "og")])
     counts = running_counts_from_first_month(
         firsts,
         "leads_from_user_id",

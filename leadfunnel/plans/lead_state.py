@@ -5,18 +5,17 @@ the day first, then the milestones from the order back to the touch, NULLs lowes
 a greatest element is commutative, associative and idempotent, so days may be merged one
 at a time in any order, or twice, and the table equals a merge of all days at once.
 
-:class:`LeadStateTable` stores the state under a folder as numbered versions.  Each merge
-writes a new version (state rows, the days merged so far and the delivery's
-malformed rows) and Spark marks a finished write with ``_SUCCESS``; readers take the highest
-finished version, so a stop in the middle of a write loses nothing and a rerun merges
-the missing days only.
+:class:`LeadStateTable` stores the state under a folder, in buckets of leads.  Each merge writes
+a new version: the buckets that its rows fall in, the delivery's malformed rows, and at last an
+index of where each bucket lies and which days are merged.  Spark marks a finished write with
+``_SUCCESS``, and readers take the highest version whose index is finished.  So a stop in the
+middle of a write loses nothing, and a rerun merges the missing days only.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from leadfunnel.plans.quality import split_by_day_shape
 from leadfunnel.sources.schemas import SCHEMAS
@@ -51,58 +50,64 @@ def lead_state_upsert(lead_snapshots: DataFrame) -> DataFrame:
     return latest_state(good)
 
 
-_TAGS = StructType([StructField("tag", StringType(), False)])
+#: One row for each merged day, and one for each bucket with the version that holds it.
+_INDEX = "day string, bucket int, version int"
 
 
 class LeadStateTable:
-    """A lead current-state table stored as versions under ``path`` (any Hadoop file system)."""
+    """A lead current-state table stored under ``path`` (any Hadoop file system).
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``buckets`` is fixed for the life of the table.  A merge rewrites whole buckets, so small
+    deliveries into a large table want many.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
 
     # -- storage -------------------------------------------------------------------------
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _versions(self) -> tuple[list[int], list[int]]:
-        """(every version number written or started, the finished ones), ascending."""
-        root, fs = self._fs()
-        if not fs.exists(root):
-            return [], []
-        started, finished = [], []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("version="):
-                n = int(name.split("=", 1)[1])
-                started.append(n)
-                done = [f"{self.path}/{name}/{part}/_SUCCESS" for part in ("quarantine", "state", "applied")]
-                jvm = self.spark.sparkContext._jvm
-                if all(fs.exists(jvm.org.apache.hadoop.fs.Path(p)) for p in done):
-                    finished.append(n)
-        return sorted(started), sorted(finished)
+    def _versions(self, finished: bool = True) -> list[int]:
+        """The numbers of all finished versions, or of all that were ever started, ascending."""
+        context = self.spark.sparkContext
+        pattern = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/version=*{'/index/_SUCCESS' if finished else ''}")
+        found = pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        names = [status.getPath().toString() for status in found]
+        return sorted(int(name.rsplit("/version=", 1)[1].split("/")[0]) for name in names)
 
     def _version_dir(self, n: int) -> str:
         return f"{self.path}/version={n:08d}"
 
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], SCHEMAS["lead_snapshots"])
+        return self.spark.read.schema(SCHEMAS["lead_snapshots"]).parquet(*folders)
+
+    def _index(self) -> tuple[set[str], dict[int, int]]:
+        """The days merged so far, and the version that holds each bucket."""
+        finished = self._versions()
+        if not finished:
+            return set(), {}
+        rows = self.spark.read.schema(_INDEX).parquet(f"{self._version_dir(finished[-1])}/index").collect()
+        return {r.day for r in rows if r.day}, {r.bucket: r.version for r in rows if r.day is None}
+
+    def _state(self, held: dict[int, int]) -> DataFrame:
+        return self._rows([f"{self._version_dir(n)}/state/bucket={bucket}" for bucket, n in held.items()])
+
     # -- reading -------------------------------------------------------------------------
 
     def current(self) -> DataFrame:
         """The state of the highest finished version; empty before the first merge."""
-        _, finished = self._versions()
-        if not finished:
-            return self.spark.createDataFrame([], SCHEMAS["lead_snapshots"])
-        return self.spark.read.schema(SCHEMAS["lead_snapshots"]).parquet(f"{self._version_dir(finished[-1])}/state")
+        return self._state(self._index()[1])
 
-    def applied(self) -> DataFrame:
-        """Tags (days) merged into the current version, one row each."""
-        _, finished = self._versions()
-        if not finished:
-            return self.spark.createDataFrame([], _TAGS)
-        return self.spark.read.schema(_TAGS).parquet(f"{self._version_dir(finished[-1])}/applied")
+    def merged_days(self) -> set[str]:
+        """The days merged into the current version."""
+        return self._index()[0]
+
+    def quarantine(self) -> DataFrame:
+        """Malformed rows of every delivery merged into a finished version."""
+        return self._rows([f"{self._version_dir(n)}/quarantine" for n in self._versions()])
 
     # -- merging -------------------------------------------------------------------------
 
@@ -113,37 +118,31 @@ class LeadStateTable:
         malformed rows go to the new version's quarantine.  Returns the new version
         number, or None when every day was merged already.
         """
-        done = self._done()
-        pending = sorted(set(days) - done)
+        pending = sorted(set(days) - self.merged_days())
         if not pending:
             return None
         good, bad = split_by_day_shape(delivery)
-        return self._write(good.where(F.col("data_dt").isin(*pending)), bad, done | set(pending))
+        return self._write(good.where(F.col("data_dt").isin(*pending)), bad, pending)
 
     def merge_rows(self, batch: DataFrame) -> int:
         """Merge every well-formed row of one batch.  Merging a batch again changes nothing."""
-        good, bad = split_by_day_shape(batch)
-        return self._write(good, bad, self._done())
+        return self._write(*split_by_day_shape(batch), [])
 
-    def _done(self) -> set[str]:
-        return {r.tag for r in self.applied().collect()}
-
-    def _write(self, good: DataFrame, bad: DataFrame, tags: set[str]) -> int:
-        merged = latest_state(self.current().unionByName(good.select(*STATE_COLUMNS)))
-        started, _ = self._versions()
-        n = (started[-1] + 1) if started else 1
+    def _write(self, good: DataFrame, bad: DataFrame, days: list[str]) -> int:
+        merged, held = self._index()
+        n = max(self._versions(finished=False), default=0) + 1
         out = self._version_dir(n)
         # A delivery may hold rows of earlier ones; each malformed row is set aside once.
         bad.select(*STATE_COLUMNS).exceptAll(self.quarantine()).write.parquet(f"{out}/quarantine")
-        merged.write.parquet(f"{out}/state")
-        rows = [(t,) for t in sorted(tags)]
-        self.spark.createDataFrame(rows, _TAGS).coalesce(1).write.parquet(f"{out}/applied")
-        return n
 
-    def quarantine(self) -> DataFrame:
-        """Malformed rows of every delivery merged into a finished version."""
-        _, finished = self._versions()
-        paths = [f"{self._version_dir(n)}/quarantine" for n in finished]
-        if not paths:
-            return self.spark.createDataFrame([], SCHEMAS["lead_snapshots"])
-        return self.spark.read.schema(SCHEMAS["lead_snapshots"]).parquet(*paths)
+        bucket = F.pmod(F.xxhash64("leads_id"), F.lit(self.buckets)).cast("int").alias("bucket")
+        touched = [row.bucket for row in good.select(bucket).distinct().collect()]
+        before = self._state({b: held[b] for b in touched if b in held})
+        state = latest_state(before.unionByName(good.select(*STATE_COLUMNS))).select("*", bucket)
+        # By range, so that a task writes few buckets and a large bucket is written by many tasks.
+        state.repartitionByRange("bucket", "leads_id").write.partitionBy("bucket").parquet(f"{out}/state")
+
+        held |= dict.fromkeys(touched, n)
+        rows = [(day, None, None) for day in sorted(merged | set(days))] + [(None, b, version) for b, version in held.items()]
+        self.spark.createDataFrame(rows, _INDEX).coalesce(1).write.parquet(f"{out}/index")
+        return n

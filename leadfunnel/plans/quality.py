@@ -73,7 +73,13 @@ def write_quarantine(histories: dict[str, DataFrame], out_dir: str) -> None:
 
 
 def _repeat_profile(df: DataFrame, key: str, groups: list[str]) -> DataFrame:
-    """Per group: rows, distinct whole rows and distinct non-NULL keys, in two aggregations."""
+    """Per group: rows, distinct whole rows and distinct non-NULL keys, in two aggregations.
+
+    Long texts are compared by their digest, so free-text columns are not shuffled.
+    """
+    texts = [name for name, kind in df.dtypes if kind == "string" and name not in groups]
+    digest = lambda name: F.when(F.length(name) > 64, F.sha2(name, 256)).otherwise(F.col(name))
+    df = df.withColumns({name: digest(name) for name in texts})
     rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return rows.groupBy(*groups).agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),

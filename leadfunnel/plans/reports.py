@@ -43,19 +43,11 @@ def funnel_rates_by_month(funnel: DataFrame) -> DataFrame:
 
 def latency_percentiles(funnel: DataFrame) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of hours to connection and to order."""
-    groups = ["mon", "channel_fifth"]
-    net = nearest_rank_percentiles(funnel, groups, "fst_net_diff", {"net_p50": 50, "net_p90": 90}, "n_net")
-    ord_ = nearest_rank_percentiles(funnel, groups, "fst_ord_diff", {"ord_p50": 50, "ord_p90": 90}, "n_ord")
-    return net.join(ord_, groups).select(
-        "mon",
-        "channel_fifth",
-        "n_net",
-        F.col("net_p50").cast("long"),
-        F.col("net_p90").cast("long"),
-        "n_ord",
-        F.col("ord_p50").cast("long"),
-        F.col("ord_p90").cast("long"),
-    )
+    measures = {
+        "fst_net_diff": ("n_net", {"net_p50": 50, "net_p90": 90}),
+        "fst_ord_diff": ("n_ord", {"ord_p50": 50, "ord_p90": 90}),
+    }
+    return nearest_rank_percentiles(funnel, ["mon", "channel_fifth"], measures)
 
 
 def invite_conversion(leads: DataFrame) -> DataFrame:
@@ -130,8 +122,8 @@ def top_referring_founders(referrals: DataFrame, k: int = 10) -> DataFrame:
 
 
 def lifecycle_mix(lifecycle: DataFrame) -> DataFrame:
-    """Paying users per lifecycle bucket and report month."""
-    return lifecycle.groupBy("mon", "lifetime").agg(F.count_distinct("user_id").alias("users"))
+    """Paying users per lifecycle bucket and report month; a user has one row per month."""
+    return lifecycle.groupBy("mon", "lifetime").agg(F.count("user_id").alias("users"))
 
 
 def referral_outcomes_by_touch_month(edge_facts: DataFrame) -> DataFrame:
@@ -171,8 +163,8 @@ def trial_level_path(trials: DataFrame) -> DataFrame:
 
 
 def enrolment_level_mix(enrolment: DataFrame) -> DataFrame:
-    """Enrolled users per class level at each report month start."""
-    return enrolment.groupBy("mon", "level").agg(F.count_distinct("user_id").alias("users"))
+    """Enrolled users per class level at each report month start; a user has one row per month."""
+    return enrolment.groupBy("mon", "level").agg(F.count("user_id").alias("users"))
 
 
 def founder_cohorts(heads: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
@@ -182,7 +174,9 @@ def founder_cohorts(heads: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFram
     (founder, report month) before it meets the cohorts, so active founders add at most
     one row per month.
     """
-    cohorts = heads.where(F.col("found_rnn") == 1).groupBy("founder_id").agg(F.min("mon").alias("cohort"))
+    # The least date, not the least string: Spark hashes groups of dates but sorts groups of strings.
+    first = F.date_format(F.min(F.to_date("mon", "yyyy-MM")), "yyyy-MM").alias("cohort")
+    cohorts = heads.where(F.col("found_rnn") == 1).groupBy("founder_id").agg(first)
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("founders"))
     grid = spread_over_months(sizes, cfg.report_months, ["mon"], since=F.to_date(F.concat("cohort", F.lit("-01"))))
     activity = heads.where(F.col("mon").isin(*cfg.report_months)).select("founder_id", "mon").distinct()

@@ -78,7 +78,7 @@ def test_unfinished_version_is_ignored_on_resume(spark, history, tmp_path):
     history.limit(1).write.parquet(str(broken))
     os.remove(broken / "_SUCCESS")
     resumed = LeadStateTable(spark, str(path))
-    assert [r.tag for r in resumed.applied().collect()] == [DAYS[0]]
+    assert resumed.merged_days() == {DAYS[0]}
     assert resumed.merge(history, DAYS) == 3
     assert _sorted(resumed.current()) == _sorted(lead_state_upsert(history))
 
@@ -91,6 +91,26 @@ def test_malformed_days_are_quarantined_not_merged(spark, history, tmp_path):
     assert {r.leads_id for r in table.current().collect()} == {1, 2, 3}
 
 
+def test_each_malformed_row_is_set_aside_once(spark, history, tmp_path):
+    table = LeadStateTable(spark, str(tmp_path / "state"))
+    for day in DAYS:
+        table.merge(history, [day])
+    table.merge_rows(history)
+    assert table.quarantine().count() == 4
+
+
+def test_small_batch_leaves_other_buckets_unwritten(spark, tmp_path):
+    # Made-up leads, one snapshot row each; then a later row of a single lead.
+    row = lambda lead, day: (lead, day, *[None] * 6)
+    table = LeadStateTable(spark, str(tmp_path / "state"), buckets=8)
+    table.merge_rows(spark.createDataFrame([row(lead, DAYS[0]) for lead in range(200)], SCHEMAS["lead_snapshots"]))
+    table.merge_rows(spark.createDataFrame([row(7, DAYS[1])], SCHEMAS["lead_snapshots"]))
+    written = [len(list((tmp_path / "state" / f"version=0000000{n}" / "state").glob("bucket=*"))) for n in (1, 2)]
+    assert written == [8, 1]
+    days = {r.leads_id: r.data_dt for r in table.current().collect()}
+    assert days == {lead: DAYS[lead == 7] for lead in range(200)}
+
+
 def test_split_passes_well_formed_rows_unchanged(history):
     good, bad = split_by_day_shape(history)
     assert good.count() + bad.count() == history.count()
