@@ -66,10 +66,10 @@ def snapshot_quarantine(histories: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_quarantine(histories: dict[str, DataFrame], out_dir: str) -> None:
-    """Write each history's malformed rows, all columns, under ``out_dir/<table>``."""
+    """Write each history's malformed rows, all columns, to new folders ``out_dir/<table>``."""
     for name, df in histories.items():
         _, bad = split_by_day_shape(df)
-        bad.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+        bad.write.parquet(f"{out_dir.rstrip('/')}/{name}")
 
 
 def _repeat_profile(df: DataFrame, key: str, groups: list[str]) -> DataFrame:

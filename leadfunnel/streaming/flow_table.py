@@ -1,8 +1,9 @@
 """A monthly coin-flow table kept up to date from micro-batches of new operations.
 
 Operations are first added to a table that holds each of them once.  Then the months that the
-batch touches are summed again from that table and replaced.  Running a batch twice, or reading
-the ledger again from its start, therefore gives the same sums.
+batch touches are summed again from that table and written as a new version, and readers see the
+latest version of each month.  Running a batch twice, or reading the ledger again from its start,
+therefore gives the same sums.  Old versions stay until the table's owner removes them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ FLOW_SCHEMA = StructType(
         StructField("issued", LongType()),
         StructField("exchanged", LongType()),
         StructField("mon", DateType()),
+        StructField("version", LongType()),
     ]
 )
 
@@ -36,12 +38,16 @@ class MonthlyFlowTable:
             spark, f"{path.rstrip('/')}/operations", SCHEMAS["coin_ledger"], "created_time", ["op_id"]
         )
 
-    def read(self) -> DataFrame:
-        """The table as ``(user_id, mon, issued, exchanged)``."""
+    def _stored(self) -> DataFrame:
         root = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
         exists = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(root)
-        rows = self.spark.read.schema(FLOW_SCHEMA).parquet(self.path) if exists else self.spark.createDataFrame([], FLOW_SCHEMA)
-        return rows.select("user_id", "mon", "issued", "exchanged")
+        return self.spark.read.schema(FLOW_SCHEMA).parquet(self.path) if exists else self.spark.createDataFrame([], FLOW_SCHEMA)
+
+    def read(self) -> DataFrame:
+        """The table as ``(user_id, mon, issued, exchanged)``."""
+        rows = self._stored()
+        latest = rows.groupBy("mon").agg(F.max("version").alias("version"))
+        return rows.join(latest, ["mon", "version"]).select("user_id", "mon", "issued", "exchanged")
 
     def add(self, ledger: DataFrame, cfg: CampaignConfig = DEFAULT) -> None:
         """Add ledger rows; operations that the table holds already change nothing."""
@@ -49,5 +55,6 @@ class MonthlyFlowTable:
         self.operations.add(ledger)
         if months:
             operations = self.operations.read(F.trunc(DAY, "month").isin(*months))
-            sums = cp.coin_flow_sums(operations, cfg).select(*FLOW_SCHEMA.names)
-            sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("mon").parquet(self.path)
+            version = (self._stored().where(F.col("mon").isin(*months)).agg(F.max("version")).first()[0] or 0) + 1
+            sums = cp.coin_flow_sums(operations, cfg).withColumn("version", F.lit(version).cast("long"))
+            sums.write.mode("append").partitionBy("mon", "version").parquet(self.path)
