@@ -1,15 +1,15 @@
 """A hierarchical Pitman-Yor language model, trained and applied on Spark.
 
-Words are drawn in restaurants.  Each frequent previous word has a restaurant of its own, and
-all of them share the root as their parent: the first customer of every table in a context
-restaurant also sits down in the root, as does every word that follows a rare one.  Gibbs
-sampling seats the customers anew several times, and the predictive probabilities of the
-samples are averaged.
+Words are drawn in restaurants.  Every previous word has a restaurant of its own, and all of them
+share the root as their parent: the first customer of every table in a context restaurant also
+sits down in the root.  The word before a text is its end sign.  Gibbs sampling seats the
+customers anew several times, and the predictive probabilities of the samples are averaged.
 
 Texts are handled in blocks.  A block counts its distinct (previous word, word) pairs and deals
 them by word into buckets.  All pairs of one word meet in its bucket, so a bucket can seat its
-words on its own; it only needs the totals of each restaurant, which are few.  The bucket then
-answers each block with the probabilities of its pairs.  Counts travel as packed arrays.
+words on its own, given the totals of their restaurants.  Those are kept in a table dealt by
+context, which sums what the buckets seated and answers each bucket for its own contexts.  The
+bucket then answers each block with the probabilities of its pairs.  Counts travel as packed arrays.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ def _packed(array: np.ndarray, kind: type) -> bytes:
 def text_blocks(documents: DataFrame) -> DataFrame:
     """One row per block of texts: its documents, its distinct words in order, and its tokens.
 
-    ``words`` are sorted hashes, ``counts`` how often each occurs in texts that aren't held out,
-    and ``tokens`` the place of each token among the words.
+    ``words`` are sorted hashes, ``tokens`` the place of each token among the words, and
+    ``trained`` is the number of tokens in texts that aren't held out.
     """
 
     def each(batch: pa.RecordBatch) -> dict[str, object]:
@@ -45,95 +45,142 @@ def text_blocks(documents: DataFrame) -> DataFrame:
         sizes = np.array([len(text) for text in texts])
         words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
         held = np.array(batch["held_out"].to_pylist(), bool)
-        counts = np.bincount(tokens[np.repeat(~held, sizes)], minlength=len(words))
         return {
             "docs": [_packed(batch["doc_id"].to_numpy(), np.int64)],
             "held": [_packed(held, bool)],
             "sizes": [_packed(sizes, np.int64)],
             "words": [_packed(words, np.uint64)],
-            "counts": [_packed(counts, np.uint32)],
             "tokens": [_packed(tokens, np.uint32)],
-            "trained": [int(counts.sum())],
+            "trained": [int(sizes[~held].sum())],
         }
 
-    schema = "docs binary, held binary, sizes binary, words binary, counts binary, tokens binary, trained long"
+    schema = "docs binary, held binary, sizes binary, words binary, tokens binary, trained long"
     rows = map_rows(documents.select("doc_id", "held_out", "text"), lambda: each, schema)
     return store(rows.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
 
 
-def frequent_words(blocks: DataFrame, share: float) -> np.ndarray:
-    """Sorted hashes of the words that make up at least ``share`` of all training tokens.
+def block_pairs(row: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a block, ordered by word; each token's pair; each pair's training count.
 
-    Blocks in which a word has less than half that share don't count towards it, so each block
-    reports at most 2 / share words, and the result holds at most 1 / share.
+    A pair is word * (number of words) + previous word.
     """
+    words, tokens = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.uint32)
+    sizes, held = np.frombuffer(row["sizes"], np.int64), np.frombuffer(row["held"], bool)
+    # Every text ends with END, so only the first one lacks it before its first word.
+    before = np.append(np.searchsorted(words, END), tokens[:-1])
+    pairs, of_token = np.unique(tokens.astype(np.int64) * len(words) + before, return_inverse=True)
+    return pairs, of_token, np.bincount(of_token[np.repeat(~held, sizes)], minlength=len(pairs))
 
-    def each(batch: pa.RecordBatch) -> dict[str, object]:
-        found: tuple[list[int], list[int]] = ([], [])
-        for words, counts, trained in zip(*(batch[name].to_pylist() for name in ("words", "counts", "trained")), strict=True):
-            often = np.frombuffer(counts, np.uint32)
-            common = np.flatnonzero(often >= max(1, share / 2 * trained))
-            found[0].extend(np.frombuffer(words, np.uint64)[common].view(np.int64).tolist())
-            found[1].extend(often[common].tolist())
-        return {"word": found[0], "n": found[1]}
 
-    total = blocks.agg(F.sum("trained")).first()[0] or 0
-    counts = map_rows(blocks.select("words", "counts", "trained"), lambda: each, "word long, n long")
-    rows = counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= max(1, share * total)).collect()
-    return np.sort(np.array([row["word"] for row in rows], np.int64).view(np.uint64))
+def range_cuts(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """Where sorted hashes are cut into ``ranges`` equal parts of all possible hashes."""
+    ends = (np.arange(1, ranges, dtype=np.float64) * 2.0**64 / ranges).astype(np.uint64)
+    return np.concatenate(([0], np.searchsorted(hashes, ends), [len(hashes)]))
 
 
-def block_pairs(row: dict[str, bytes], contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of a block, ordered by word; each token's pair; each pair's training count.
+def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
-    A pair is word * (len(contexts) + 1) + context, where context 0 is any word without a
-    restaurant of its own, and the start of a text.
-    """
-    words, tokens = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.uint32)
-    sizes, held = np.frombuffer(row["sizes"], np.int64), np.frombuffer(row["held"], bool)
-    own = np.zeros(len(words), np.int64)
-    if len(contexts):
-        place = np.minimum(np.searchsorted(contexts, words), len(contexts) - 1)
-        own = np.where(contexts[place] == words, place + 1, 0)
-    before = np.append(0, own[tokens[:-1]])
-    before[np.cumsum(sizes)[:-1]] = 0
-    pairs, of_token = np.unique(tokens.astype(np.int64) * (len(contexts) + 1) + before, return_inverse=True)
-    return pairs, of_token, np.bincount(of_token[np.repeat(~held, sizes)], minlength=len(pairs))
 
+def word_buckets(blocks: DataFrame, buckets: int) -> DataFrame:
+    """One row per bucket of words: all pairs of its words with their counts, and who asked for them.
 
-def word_buckets(blocks: DataFrame, contexts: np.ndarray, buckets: int) -> DataFrame:
-    """One row per bucket of words: all pairs of its words with their counts, and who asked for them."""
-    ends = (np.arange(1, buckets, dtype=np.float64) * 2.0**64 / buckets).astype(np.uint64)
+    ``contexts`` are the sorted hashes of the previous words, and ``context`` is a place among them.
+    """
 
     def dealt(batch: pa.RecordBatch) -> dict[str, object]:
         rows = []
         for row in batch.to_pylist():
-            pairs, _, counts = block_pairs(row, contexts)
+            pairs, _, counts = block_pairs(row)
             words = np.frombuffer(row["words"], np.uint64)
-            word, context = np.divmod(pairs, len(contexts) + 1)
-            cuts = np.concatenate(([0], np.searchsorted(words[word], ends), [len(pairs)]))
+            word, context = (words[part] for part in np.divmod(pairs, len(words)))
+            cuts = range_cuts(word, buckets)
             for bucket in np.flatnonzero(np.diff(cuts)):
                 own = slice(cuts[bucket], cuts[bucket + 1])
-                rows.append((int(bucket), row["block"], _packed(words[word[own]], np.uint64), _packed(context[own], np.uint16), _packed(counts[own], np.uint32)))
+                rows.append((int(bucket), row["block"], _packed(word[own], np.uint64), _packed(context[own], np.uint64), _packed(counts[own], np.uint32)))
         return dict(zip(("bucket", "block", "word", "context", "n"), zip(*rows, strict=True), strict=True))
 
     def merged(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
-        joined = {name: np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("word", np.uint64), ("context", np.uint16), ("n", np.uint32))}
-        sizes = [len(context) // 2 for context in table["context"].to_pylist()]
-        words, word = np.unique(joined["word"], return_inverse=True)
-        pairs, asked = np.unique(word.astype(np.int64) * (len(contexts) + 1) + joined["context"], return_inverse=True)
-        counts = np.bincount(asked, weights=joined["n"], minlength=len(pairs))
-        word, context = np.divmod(pairs, len(contexts) + 1)
-        values = (_packed(table["block"].to_numpy(), np.int64), _packed(np.array(sizes), np.int64), _packed(asked, np.uint32), _packed(word, np.uint32), _packed(context, np.uint16), _packed(counts, np.uint64))
-        names = ("blocks", "sizes", "asked", "word", "context", "n")
+        sizes = [len(n) // 4 for n in table["n"].to_pylist()]
+        word = np.unique(_joined(table, "word", np.uint64), return_inverse=True)[1]
+        contexts, context = np.unique(_joined(table, "context", np.uint64), return_inverse=True)
+        pairs, asked = np.unique(word * len(contexts) + context, return_inverse=True)
+        counts = np.bincount(asked, weights=_joined(table, "n", np.uint32), minlength=len(pairs))
+        word, context = np.divmod(pairs, len(contexts))
+        values = (_packed(table["block"].to_numpy(), np.int64), _packed(np.array(sizes), np.int64), _packed(asked, np.uint32), _packed(word, np.uint32), _packed(context, np.uint32), _packed(counts, np.uint64), _packed(contexts, np.uint64))
+        names = ("blocks", "sizes", "asked", "word", "context", "n", "contexts")
         return pa.table({"bucket": table["bucket"][:1]} | {name: pa.array([value], pa.binary()) for name, value in zip(names, values, strict=True)})
 
-    rows = map_rows(blocks.drop("docs", "counts", "trained"), lambda: dealt, "bucket int, block long, word binary, context binary, n binary")
-    schema = "bucket int, blocks binary, sizes binary, asked binary, word binary, context binary, n binary"
+    rows = map_rows(blocks.drop("docs", "trained"), lambda: dealt, "bucket int, block long, word binary, context binary, n binary")
+    schema = "bucket int, blocks binary, sizes binary, asked binary, word binary, context binary, n binary, contexts binary"
     return store(rows.groupBy("bucket").applyInArrow(merged, schema), "word-buckets")
 
 
+def context_totals(buckets: DataFrame, parts: int) -> DataFrame:
+    """One row per part of the contexts: the customers and tables of each, and who asked for them.
+
+    At first every dish of a restaurant has a single table.
+    """
+
+    def dealt(batch: pa.RecordBatch) -> dict[str, object]:
+        rows = []
+        for row in batch.to_pylist():
+            contexts, context, n = (np.frombuffer(row[name], kind) for name, kind in (("contexts", np.uint64), ("context", np.uint32), ("n", np.uint64)))
+            customers = np.bincount(context, weights=n, minlength=len(contexts))
+            tables = np.bincount(context, weights=n > 0, minlength=len(contexts))
+            cuts = range_cuts(contexts, parts)
+            for part in np.flatnonzero(np.diff(cuts)):
+                own = slice(cuts[part], cuts[part + 1])
+                rows.append((int(part), row["bucket"], _packed(contexts[own], np.uint64), _packed(customers[own], np.float32), _packed(tables[own], np.float32)))
+        return dict(zip(("part", "bucket", "contexts", "customers", "tables"), zip(*rows, strict=True), strict=True))
+
+    def merged(table: pa.Table) -> pa.Table:
+        table = table.sort_by("bucket")
+        sizes = [len(tables) // 4 for tables in table["tables"].to_pylist()]
+        asked = np.unique(_joined(table, "contexts", np.uint64), return_inverse=True)[1]
+        sums = [np.bincount(asked, weights=_joined(table, name, np.float32)) for name in ("customers", "tables")]
+        values = (_packed(table["bucket"].to_numpy(), np.int32), _packed(np.array(sizes), np.int64), _packed(asked, np.uint32), *(_packed(x, np.float32) for x in sums))
+        names = ("buckets", "sizes", "asked", "customers", "tables")
+        return pa.table({"part": table["part"][:1]} | {name: pa.array([value], pa.binary()) for name, value in zip(names, values, strict=True)})
+
+    rows = map_rows(buckets.select("bucket", "contexts", "context", "n"), lambda: dealt, "part int, bucket int, contexts binary, customers binary, tables binary")
+    schema = "part int, buckets binary, sizes binary, asked binary, customers binary, tables binary"
+    return store(rows.groupBy("part").applyInArrow(merged, schema), "context-totals")
+
+
+def renewed_totals(totals: DataFrame, seated: DataFrame) -> DataFrame:
+    """``totals`` with the tables that the buckets have ``seated`` (part, bucket, tables)."""
+
+    def each(batch: pa.RecordBatch) -> dict[str, object]:
+        sums = []
+        for row in batch.to_pylist():
+            tables = b"".join(x["tables"] for x in sorted(row["seated"], key=lambda x: x["bucket"]))
+            sums.append(_packed(np.bincount(np.frombuffer(row["asked"], np.uint32), weights=np.frombuffer(tables, np.float32)), np.float32))
+        return {name: batch[name] for name in totals_columns[:-1]} | {"tables": sums}
+
+    totals_columns = totals.columns
+    found = seated.groupBy("part").agg(F.collect_list(F.struct("bucket", "tables")).alias("seated"))
+    rows = totals.drop("tables").join(found.hint("merge"), "part")
+    return store(map_rows(rows, lambda: each, "part int, buckets binary, sizes binary, asked binary, customers binary, tables binary"), "context-totals")
+
+
+def with_totals(buckets: DataFrame, totals: DataFrame) -> DataFrame:
+    """``buckets`` with the ``totals`` of their own contexts, in parts."""
+
+    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            asked, ids = np.frombuffer(row["asked"], np.uint32), np.frombuffer(row["buckets"], np.int32)
+            cuts = np.cumsum(np.frombuffer(row["sizes"], np.int64))[:-1]
+            columns = [pa.array(ids), pa.array([row["part"]] * len(ids), pa.int32())]
+            columns += [pa.array([x.tobytes() for x in np.split(np.frombuffer(row[name], np.float32)[asked], cuts)], pa.binary()) for name in ("customers", "tables")]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "part", "customers", "tables"])
+
+    replies = totals.mapInArrow(answers, "bucket int, part int, customers binary, tables binary")
+    replies = replies.groupBy("bucket").agg(F.collect_list(F.struct("part", "customers", "tables")).alias("totals"))
+    return buckets.join(replies.hint("merge"), "bucket")
+
+
 def seat(customers: np.ndarray, discount: float, weight: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Sampled numbers of tables, one per dish, when its customers are seated anew.
 
@@ -152,17 +199,14 @@ def seat(customers: np.ndarray, discount: float, weight: np.ndarray, rng: np.ran
     return tables
 
 
-class Restaurants:
-    """Totals of all restaurants: customers and tables of each context, and those of the root."""
+class Root:
+    """Totals over all words: those of the root, and what the discounts are drawn from."""
 
-    def __init__(self, n_contexts: int, totals: dict[str, np.ndarray] | None = None) -> None:
-        self.customers = np.zeros(n_contexts + 1)
-        self.tables = np.zeros(n_contexts + 1)
-        #: Customers, tables and dishes of the root; pairs and words seen once and twice.
-        self.root = np.zeros(3)
-        self.seen = np.zeros(4)
-        for name, value in (totals or {}).items():
-            setattr(self, name, value)
+    def __init__(self, root: list[float], seen: list[float]) -> None:
+        #: Customers, tables and dishes of the root.
+        self.root = root
+        #: Pairs and words seen once and twice.
+        self.seen = seen
 
     def discounts(self) -> tuple[float, float]:
         """For contexts and the root, from how many dishes were ordered once and twice."""
@@ -170,78 +214,109 @@ class Restaurants:
         return ratio(*self.seen[:2]), ratio(*self.seen[2:])
 
 
-def sample_bucket(row: dict[str, bytes], totals: Restaurants, seed: int, sweeps: int, keep: int) -> tuple[Restaurants, np.ndarray, np.ndarray]:
+def bucket_root(n: np.ndarray, customers: np.ndarray, tables: np.ndarray) -> dict[str, list[float]]:
+    """A bucket's share of the ``Root`` totals, from its pairs' counts and its words' seats in the root."""
+    often = lambda x, times: float(np.count_nonzero(x == times))
+    return {
+        "root": [float(customers.sum()), float(tables.sum()), float(np.count_nonzero(customers))],
+        "seen": [often(n, 1), often(n, 2), often(customers, 1), often(customers, 2)],
+    }
+
+
+def summed_root(rows: DataFrame) -> Root:
+    """The sum of the buckets' shares."""
+    sums = [F.coalesce(F.sum(F.col(name)[at]), F.lit(0.0)) for name, size in (("root", 3), ("seen", 4)) for at in range(size)]
+    found = list(rows.agg(*[x.alias(str(at)) for at, x in enumerate(sums)]).first())
+    return Root(found[:3], found[3:])
+
+
+def first_root(buckets: DataFrame) -> Root:
+    """The totals when every dish of a restaurant has a single table."""
+
+    def each(batch: pa.RecordBatch) -> dict[str, object]:
+        found = []
+        for row in batch.to_pylist():
+            n = np.frombuffer(row["n"], np.uint64)
+            customers = np.bincount(np.frombuffer(row["word"], np.uint32), weights=n > 0)
+            found.append(bucket_root(n, customers, customers > 0))
+        return {name: [x[name] for x in found] for name in ("root", "seen")}
+
+    return summed_root(map_rows(buckets.select("word", "n"), lambda: each, "root array<double>, seen array<double>"))
+
+
+def sample_bucket(row: dict[str, object], totals: Root, seed: int, sweeps: int, keep: int) -> tuple[dict[str, list[float]], np.ndarray, np.ndarray, np.ndarray]:
     """Seat a bucket's words ``sweeps`` times, with the totals of all restaurants held fixed.
 
-    Returns the bucket's own totals after the last sweep, and for each of its pairs the
-    probability averaged over the last ``keep`` sweeps and the word's training count.
+    Returns the bucket's share of the root totals and the tables of each pair after the last
+    sweep, and for each pair the probability averaged over the last ``keep`` sweeps and the
+    word's training count.
     """
-    word, context = np.frombuffer(row["word"], np.uint32), np.frombuffer(row["context"], np.uint16)
+    word, context = np.frombuffer(row["word"], np.uint32), np.frombuffer(row["context"], np.uint32)
     n = np.frombuffer(row["n"], np.uint64).astype(np.float64)
+    parts = sorted(row["totals"], key=lambda x: x["part"])
+    seats, opened = (np.frombuffer(b"".join(x[name] for x in parts), np.float32).astype(np.float64)[context] for name in ("customers", "tables"))
     size = int(word[-1]) + 1
     rng = np.random.default_rng([seed, row["bucket"]])
     inner, outer = totals.discounts()
-    own = context > 0
-    base = 1 / (totals.root[2] + 1)
-    pull = STRENGTH + inner * totals.tables
     root_customers, root_tables, root_dishes = totals.root
-    direct = np.bincount(word[~own], weights=n[~own], minlength=size)
+    pull = STRENGTH + inner * opened
+    new = np.full(size, (STRENGTH + outer * root_tables) / (root_dishes + 1))
     counts = np.bincount(word, weights=n, minlength=size)
-    probability = np.maximum(counts, outer) / max(totals.customers.sum(), 1)
+    customers = np.bincount(word, weights=n > 0, minlength=size)
+    probability = (customers - outer * (customers > 0) + new) / (STRENGTH + root_customers)
     average = np.zeros(len(n))
     for sweep in range(sweeps):
-        tables = np.where(own, seat(np.where(own, n, 0), inner, pull[context] * probability[word], rng), 0)
-        customers = direct + np.bincount(word, weights=tables, minlength=size)
-        upper = seat(customers, outer, np.full(size, (STRENGTH + outer * root_tables) * base), rng)
-        probability = (customers - outer * upper + (STRENGTH + outer * root_tables) * base) / (STRENGTH + root_customers)
+        tables = seat(n, inner, pull * probability[word], rng)
+        customers = np.bincount(word, weights=tables, minlength=size)
+        upper = seat(customers, outer, new, rng)
+        probability = (customers - outer * upper + new) / (STRENGTH + root_customers)
         if sweep >= sweeps - keep:
-            followed = (n - inner * tables + pull[context] * probability[word]) / (STRENGTH + totals.customers[context])
-            average += np.where(own, followed, probability[word]) / keep
-    found = Restaurants(len(totals.tables) - 1)
-    found.customers = np.bincount(context, weights=n, minlength=len(totals.tables))
-    found.tables = np.bincount(context, weights=tables, minlength=len(totals.tables))
-    found.root = np.array([customers.sum(), upper.sum(), np.count_nonzero(counts)])
-    found.seen = np.array([np.count_nonzero(own & (n == 1)), np.count_nonzero(own & (n == 2)), np.count_nonzero(customers == 1), np.count_nonzero(customers == 2)])
-    return found, average, counts[word]
-
-
-def fit_totals(buckets: DataFrame, n_contexts: int, rounds: int, sweeps: int) -> Restaurants:
-    """The totals of all restaurants after ``rounds`` of sampling in every bucket."""
-    totals = Restaurants(n_contexts)
-    names = ("customers", "tables", "root", "seen")
-    for turn in range(rounds + 1):
-
-        def each(batch: pa.RecordBatch, totals: Restaurants = totals, turn: int = turn) -> dict[str, object]:
-            found = [sample_bucket(row, totals, turn, sweeps if turn else 1, 1)[0] for row in batch.to_pylist()]
-            sums = [(name, place, value) for name in names for place, value in enumerate(sum(getattr(x, name) for x in found)) if value]
-            return dict(zip(("name", "place", "value"), zip(*sums, strict=True), strict=True)) if sums else {"name": [], "place": [], "value": []}
-
-        rows = map_rows(buckets.drop("blocks", "sizes", "asked"), lambda each=each: each, "name string, place int, value double")
-        totals = Restaurants(n_contexts)
-        for name, place, value in rows.groupBy("name", "place").agg(F.sum("value")).collect():
-            getattr(totals, name)[place] = value
-    return totals
-
-
-def score_texts(documents: DataFrame, share: float = 0.004, rounds: int = 2, sweeps: int = 4, samples: int = 3) -> DataFrame:
+            average += (n - inner * tables + pull * probability[word]) / (STRENGTH + seats) / keep
+    return bucket_root(n, customers, upper), tables, average, counts[word]
+
+
+def fit_totals(buckets: DataFrame, parts: int, rounds: int, sweeps: int) -> tuple[Root, DataFrame]:
+    """The totals of the root and of all contexts after ``rounds`` of sampling in every bucket."""
+    root, totals = first_root(buckets), context_totals(buckets, parts)
+    pairs = buckets.select("bucket", "word", "context", "n", "contexts")
+    for turn in range(1, rounds + 1):
+
+        def each(batch: pa.RecordBatch, root: Root = root, turn: int = turn) -> dict[str, object]:
+            rows = []
+            for row in batch.to_pylist():
+                found, tables, _, _ = sample_bucket(row, root, turn, sweeps, 1)
+                contexts = np.frombuffer(row["contexts"], np.uint64)
+                tables = np.bincount(np.frombuffer(row["context"], np.uint32), weights=tables, minlength=len(contexts))
+                cuts = range_cuts(contexts, parts)
+                for part in np.flatnonzero(np.diff(cuts)):
+                    # The bucket's share of the root goes with its first part only.
+                    rows.append((int(part), row["bucket"], _packed(tables[cuts[part] : cuts[part + 1]], np.float32), found.pop("root", None), found.pop("seen", None)))
+            return dict(zip(("part", "bucket", "tables", "root", "seen"), zip(*rows, strict=True), strict=True))
+
+        schema = "part int, bucket int, tables binary, root array<double>, seen array<double>"
+        seated = store(map_rows(with_totals(pairs, totals), lambda each=each: each, schema), "seated")
+        root, totals = summed_root(seated), renewed_totals(totals, seated)
+    return root, totals
+
+
+def score_texts(documents: DataFrame, rounds: int = 2, sweeps: int = 4, samples: int = 3) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of each whole text.
 
     ``documents`` has doc_id, text and held_out; the model learns from texts that are not held
     out.  Tokens are words between ASCII white space, A-Z as a-z, and an end of text.  ``score``
     is the model's log10 probability of all tokens; one extra word stands for all unseen ones.
-    ``base_score`` is that of single words with 0.1 added to each count.  Words that make up at
-    least ``share`` of the training tokens have a context restaurant.  Null texts are empty and
+    ``base_score`` is that of single words with 0.1 added to each count.  Null texts are empty and
     have the end token only.  Repeated rows count each time they occur.
     """
     blocks = text_blocks(documents.withColumn("held_out", F.coalesce("held_out", F.lit(False))))
-    contexts = frequent_words(blocks, share)
-    buckets = word_buckets(blocks, contexts, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    totals = fit_totals(buckets, len(contexts), rounds, sweeps)
-    trained, known = int(totals.customers.sum()), int(totals.root[2])
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = word_buckets(blocks, parts)
+    root, totals = fit_totals(buckets, parts, rounds, sweeps)
+    trained, known = blocks.agg(F.sum("trained")).first()[0] or 0, int(root.root[2])
 
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            _, probability, counts = sample_bucket(row, totals, rounds + 1, sweeps, samples)
+            _, _, probability, counts = sample_bucket(row, root, rounds + 1, sweeps, samples)
             asked = np.frombuffer(row["asked"], np.uint32)
             score, counts = np.log10(probability).astype(np.float32)[asked], counts.astype(np.uint32)[asked]
             cuts = np.cumsum(np.frombuffer(row["sizes"], np.int64))[:-1]
@@ -253,7 +328,7 @@ def score_texts(documents: DataFrame, share: float = 0.004, rounds: int = 2, swe
     def scored(batch: pa.RecordBatch) -> dict[str, object]:
         out: dict[str, list[np.ndarray]] = {name: [] for name in ("doc_id", "held_out", "n_tokens", "n_known", "base_score", "score")}
         for row in batch.to_pylist():
-            _, of_token, _ = block_pairs(row, contexts)
+            _, of_token, _ = block_pairs(row)
             answer = sorted(row["answers"], key=lambda x: x["bucket"])
             score = np.frombuffer(b"".join(x["score"] for x in answer), np.float32).astype(np.float64)[of_token]
             counts = np.frombuffer(b"".join(x["n"] for x in answer), np.uint32)[of_token]
@@ -268,8 +343,8 @@ def score_texts(documents: DataFrame, share: float = 0.004, rounds: int = 2, swe
             out["score"].append(np.add.reduceat(score, starts))
         return {name: np.concatenate(parts) for name, parts in out.items()}
 
-    replies = buckets.mapInArrow(answers, "block long, bucket int, score binary, n binary")
+    replies = with_totals(buckets.drop("contexts"), totals).mapInArrow(answers, "block long, bucket int, score binary, n binary")
     replies = replies.groupBy("block").agg(F.collect_list(F.struct("bucket", "score", "n")).alias("answers"))
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    found = map_rows(blocks.drop("counts", "trained").join(replies, "block"), lambda: scored, schema)
+    found = map_rows(blocks.drop("trained").join(replies, "block"), lambda: scored, schema)
     return found.withColumn("train_tokens", F.lit(trained).cast("long"))

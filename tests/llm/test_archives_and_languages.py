@@ -86,6 +86,16 @@ def test_language_model_beats_single_words(spark):
     assert language_model.score_texts(docs.limit(0)).count() == 0
 
 
+def test_language_model_learns_what_follows_rare_words(spark):
+    # Made-up texts: "rare7" makes up 0.1 percent of all words, and "left" always follows it.
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(40)}" for _ in range(95)) + f" rare{n % 10} {'left' if n % 2 else 'right'}" for n in range(100)]
+    rows = [*((n, text, False) for n, text in enumerate(texts)), (100, "w1 rare7 left", True), (101, "w1 rare7 right", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(3)
+    score = {row["doc_id"]: row["score"] for row in language_model.score_texts(docs).where("held_out").collect()}
+    assert score[100] > score[101] + 1
+
+
 def test_seating_matches_the_expected_number_of_tables():
     # With discount 0, n customers sit at sum of w / (w + k) tables for k below n, on average.
     tables = language_model.seat(np.full(20_000, 12), 0.0, np.full(20_000, 2.0), np.random.default_rng(1))
