@@ -10,6 +10,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Identifier, licence, name in its notice, and versions of each GNU licence.
+GNU = [
+    ("gpl", "GPL", "gnu general public license", ("3", "2")),
+    ("lgpl", "LGPL", "gnu lesser general public license", ("3", "2.1")),
+    ("lgpl-library", "LGPL", "gnu library general public license", ("2",)),
+    ("agpl", "AGPL", "gnu affero general public license", ("3",)),
+]
+
+
+def gnu_sentences() -> list[tuple[str, str]]:
+    """The sentences of the GNU notices.
+
+    A notice begins "This program is free software: you can redistribute it", often with the
+    program's own name, so it is known by what follows the colon.  Where a semicolon stands before
+    the version, the version is a sentence of its own.
+    """
+    modify = "you can redistribute it and or modify it under the terms of the"
+    published = "as published by the free software foundation"
+    found = []
+    for version in sorted({version for *_, versions in GNU for version in versions}):
+        found += [(f"later-{version}", f"either version {version}{of} or at your option any later version") for of in (" of the license", "")]
+        found.append((f"only-{version}", f"version {version} of the license"))
+    for key, _, name, versions in GNU:
+        found.append((f"{key}-terms", f"{modify} {name} {published}"))
+        found.append(("gnu-details", f"see the {name} for more details"))
+        found += [("gnu-copy", f"you should have received a copy of the {name} along with this {work}") for work in ("program", "library")]
+        for version in versions:
+            found += [(f"{key}-{version}-later", f"{modify} {name} {published} {text}") for at, text in found if at == f"later-{version}"]
+            found += [(f"{key}-{version}-only", f"{modify} {name} {published} version {version}{of}") for of in (" of the license", "")]
+            found.append((f"{key}-{version}-only", f"{modify} {name} version {version} {published}"))
+    return found + [("gnu-copy", f"if not see {scheme} www.gnu.org licenses") for scheme in ("http", "https")]
+
+
+def gnu_rules() -> list[tuple[str, str]]:
+    """Licence and identifiers for each GNU licence and version."""
+    return [
+        (f"{licence}-{version if '.' in version else version + '.0'}-{'or-later' if kind == 'later' else kind}", ids)
+        for key, licence, _, versions in GNU
+        for version in versions
+        for kind in ("later", "only")
+        for ids in (f"{key}-{version}-{kind}", f"{key}-terms {kind}-{version}")
+    ]
+
+
 #: Identifier and normalised text of each known licence sentence.
 SENTENCES = [
     ("reserved", "all rights reserved"),
@@ -29,8 +73,14 @@ SENTENCES = [
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v. 2.0"),
     ("gpl-3", "this work is licensed under the gnu general public license version 3"),
     ("gpl-2", "this work is licensed under the gnu general public license version 2"),
-    ("gpl-3-later", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
-    ("gpl-2-later", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"),
+    *gnu_sentences(),
+    ("epl-2", "this program and the accompanying materials are made available under the terms of the eclipse public license 2.0 which is available at https www.eclipse.org legal epl 2.0"),
+    ("epl-2", "this program and the accompanying materials are made available under the terms of the eclipse public license v. 2.0 which is available at http www.eclipse.org legal epl 2.0"),
+    ("epl-2", "this program and the accompanying materials are made available under the terms of the eclipse public license v2.0 which accompanies this distribution and is available at https www.eclipse.org legal epl v20.html"),
+    ("epl-1", "this program and the accompanying materials are made available under the terms of the eclipse public license v1.0 which accompanies this distribution and is available at http www.eclipse.org legal epl v10.html"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("unlicense-more", "for more information please refer to http unlicense.org"),
+    ("unlicense-more", "for more information please refer to https unlicense.org"),
     ("cc-by-nc-4", "licensed under cc by nc 4.0"),
     ("cc-by-4", "licensed under cc by 4.0"),
     ("cc-by-sa-4", "licensed under cc by sa 4.0"),
@@ -43,14 +93,16 @@ RULES = [
     ("BSD-2-Clause", "bsd-grant bsd-source bsd-binary"),
     ("MIT", "mit-grant mit-notice"),
     ("Apache-2.0", "apache-2 apache-2-use"),
-    ("GPL-3.0-or-later", "gpl-3-later"),
-    ("GPL-2.0-or-later", "gpl-2-later"),
+    *gnu_rules(),
     ("GPL-3.0-only", "gpl-3"),
     ("GPL-2.0-only", "gpl-2"),
     ("Apache-2.0", "apache-2"),
     ("MIT", "mit-name"),
     ("ISC", "isc-grant"),
     ("MPL-2.0", "mpl-2"),
+    ("EPL-2.0", "epl-2"),
+    ("EPL-1.0", "epl-1"),
+    ("Unlicense", "unlicense"),
     ("CC-BY-NC-4.0", "cc-by-nc-4"),
     ("CC-BY-SA-4.0", "cc-by-sa-4"),
     ("CC-BY-4.0", "cc-by-4"),
@@ -59,17 +111,21 @@ RULES = [
 ]
 
 #: Every known sentence holds one of these; other texts need no closer look.
-TELLING = r"(?i)licen|permi|redistribut|reserved|copyright"
+TELLING = r"(?i)licen|unencumbered|permi|redistribut|reserved|copyright"
 UNKNOWN = "unknown"
+#: A line that ends in one of these goes on in the next, even if that starts with a capital.
+OPEN_ENDS = "the|of|by|GNU|Free|Software|Lesser|Library|Affero|General|Public|Mozilla|Eclipse|Apache"
 
 
 def sentences(text: Column) -> Column:
     """The normalised sentences of a text: lower-case words and version numbers, single spaces.
 
     A sentence ends at punctuation before white space and at a line end, except that a line goes
-    on where the next one starts in lower case.  Comment signs at line starts are skipped.
+    on where the next one starts in lower case, or where it breaks off within a licence's name.
+    Comment signs at line starts are skipped.
     """
-    unwrapped = F.regexp_replace(text, r"(?<![.:;!?\s])[ \t]*\r?\n[ \t]*(?:[#*/%;]+[ \t]*)?(?=[a-z(])", " ")
+    line_end = r"[ \t]*\r?\n[ \t]*(?:[#*/%;]+[ \t]*)?"
+    unwrapped = F.regexp_replace(text, rf"(?<![.:;!?\s]){line_end}(?=[a-z(])|(?<=\b(?:{OPEN_ENDS})){line_end}(?=[A-Z])", " ")
     split = F.split(unwrapped, r"(?<=[^v][.:;!?])\s+|[\r\n]+")
     plain = lambda s: F.regexp_replace(F.regexp_replace(F.lower(s), r"[^a-z0-9.]+", " "), r"^[ .]+|[ .]+$", "")
     return F.transform(split, plain)

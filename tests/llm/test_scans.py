@@ -23,6 +23,83 @@ def test_licences(spark):
     assert licences.scan_licences(table(spark, ["x"]).limit(0)).count() == 0
 
 
+def gnu_notice(name, version, colon=":", comma=",", work="program"):
+    return f"""# This {work} is free software{colon} you can redistribute it and/or modify
+# it under the terms of the {name} as published by
+# the Free Software Foundation{comma} either version {version} of the License, or
+# (at your option) any later version.
+#
+# This {work} is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# {name} for more details.
+#
+# You should have received a copy of the {name}
+# along with this {work}.  If not, see <https://www.gnu.org/licenses/>."""
+
+
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+ENDORSE = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+KERNEL = """/*
+ * This program is free software; you can redistribute it and/or modify it
+ * under the terms of the GNU General Public License as published by the Free
+ * Software Foundation; either version 2 of the License, or (at your option)
+ * any later version.
+ */"""
+LESSER = """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version."""
+NOTICES = [
+    ("GPL-3.0-or-later", gnu_notice("GNU General Public License", "3")),
+    ("GPL-3.0-or-later", gnu_notice("GNU General Public License", "3", ";").replace("This program is free", "Frobnicate is free")),
+    ("GPL-2.0-or-later", gnu_notice("GNU General Public License", "2", ";", ";")),
+    ("GPL-2.0-or-later", KERNEL),
+    ("GPL-2.0-only", "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License version 2 as\npublished by the Free Software Foundation."),
+    ("GPL-2.0-only", KERNEL.replace("either version 2 of the License, or (at your option)\n * any later version.", "version 2 of the License.")),
+    ("GPL-3.0-only", "it is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, version 3."),
+    ("LGPL-3.0-or-later", gnu_notice("GNU Lesser General Public License", "3")),
+    ("LGPL-2.1-or-later", LESSER),
+    ("LGPL-2.1-only", LESSER.replace("either\n * version 2.1 of the License, or (at your option) any later version.", "\n * version 2.1 of the License.")),
+    ("LGPL-2.0-or-later", gnu_notice("GNU Library General Public License", "2", ";", ";", "library")),
+    ("AGPL-3.0-or-later", gnu_notice("GNU Affero General Public License", "3")),
+    ("AGPL-3.0-only", "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License, version 3,\nas published by the Free Software Foundation."),
+    ("EPL-2.0", "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("EPL-1.0", " * This program and the accompanying materials\n * are made available under the terms of the Eclipse Public License v1.0\n * which accompanies this distribution, and is available at\n * http://www.eclipse.org/legal/epl-v10.html"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it.\n\nFor more information, please refer to <https://unlicense.org>"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License."),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + ENDORSE),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+]
+
+
+def test_standard_notices(spark):
+    found = {row.doc_id: (row.licences, row.n_unknown) for row in licences.scan_licences(table(spark, [text for _, text in NOTICES])).collect()}
+    assert [found[n] for n in range(len(NOTICES))] == [(name, 0) for name, _ in NOTICES]
+
+
+def test_each_rule_has_its_sentences(spark):
+    known = dict(licences.SENTENCES)
+    texts = [". ".join(known[name] for name in ids.split()) + "." for _, ids in licences.RULES]
+    found = {row.doc_id: row.licences for row in licences.scan_licences(table(spark, texts)).collect()}
+    assert [found[n] for n in range(len(texts))] == [name for name, _ in licences.RULES]
+
+
 def test_secret_spans():
     # Values made up for the test.
     text = 'é API_KEY = "abcdefgh1"; token:short; AKIA' + "Q" * 12 + " AKIA12 " + "0a" * 16 + " ſecret=abcdefghi"
