@@ -2,8 +2,9 @@
 
 Documents are cut at multiples of the window, so only the last piece of each is short.  The
 lengths of the pieces, in ``STEPS`` steps to a window, form a histogram of fixed size.  All
-combinations of up to three lengths that fill a window are enumerated; non-negative least
-squares finds how often to repeat each so that together they use up the histogram.  The counts
+combinations of up to three pieces that fill a window are enumerated, and those of any number of
+equal pieces and one other; non-negative least squares finds how often to repeat each so that
+together they use up the histogram.  The counts
 are rounded down, and what is left over is packed greedily.  This plan is small and depends on
 the histogram alone; the pieces find their place in it by their number within their length.
 """
@@ -119,6 +120,14 @@ def least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     return x
 
 
+def full_windows(size: int) -> list[Counter[int]]:
+    """Lengths that fill a window of ``size`` steps: two or three pieces, or many equal ones and one other."""
+    few = [(a, b, size - a - b) for a in range(0, size // 3 + 1) for b in range(max(a, 1), (size - a) // 2 + 1)]
+    many = [(a,) * n + (size - a * n,) for a in range(1, size // 3 + 1) for n in range(3, size // a + 1)]
+    found = [Counter(k for k in lengths if k) for lengths in few + many]
+    return list({tuple(sorted(lengths.items())): lengths for lengths in found}.values())
+
+
 def packing_plan(counts: dict[int, int], size: int) -> list[tuple[Counter[int], int]]:
     """(lengths, repeats): windows of ``size`` steps that use up ``counts`` pieces of each length."""
     left = Counter(counts)
@@ -130,15 +139,15 @@ def packing_plan(counts: dict[int, int], size: int) -> list[tuple[Counter[int],
             plan.append((lengths, repeats))
             left.subtract({k: n * repeats for k, n in lengths.items()})
 
-    combinations = [(a, b, size - a - b) for a in range(0, size // 3 + 1) for b in range(max(a, 1), (size - a) // 2 + 1)]
+    combinations = full_windows(size)
     matrix = np.zeros((size, len(combinations)))
     for column, lengths in enumerate(combinations):
-        for k in lengths:
-            matrix[k, column] += k > 0
+        for k, n in lengths.items():
+            matrix[k, column] = n
     target = np.array([left[k] for k in range(size)], float)
     repeats = least_squares(matrix, target)
     for column in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
-        use(Counter(k for k in combinations[column] if k), int(repeats[column] + 1e-6))
+        use(combinations[column], int(repeats[column] + 1e-6))
     while left := +left:  # the longest that still fits, again and again
         lengths, room = Counter(), size
         for k in sorted(left, reverse=True):

@@ -47,6 +47,11 @@ def test_plan_uses_every_piece_once_and_overfills_nothing(counts):
     assert used == counts
 
 
+def test_plan_fills_windows_with_many_short_pieces():
+    # Four pieces of 25 and one of 28 fill a window; taking the longest first leaves gaps.
+    assert sum(repeats for _, repeats in packing_plan({25: 4000, 28: 1000}, 128)) <= 1001
+
+
 def test_sequences_hold_every_token_once(spark):
     texts = [None, "", "one", "word " * 900, "Some words, said twice. " * 40] + [f"text number {n} " * (n % 37) for n in range(300)]
     rows = [(n, text, "clash") for n, text in enumerate(texts)] + [(2, "one", "clash")]  # a repeated row
