@@ -2,8 +2,9 @@
 
 Words are drawn in restaurants.  Every previous word has a restaurant of its own, and all of them
 share the root as their parent: the first customer of every table in a context restaurant also
-sits down in the root.  The word before a text is its end sign.  Gibbs sampling seats the
-customers anew several times, and the predictive probabilities of the samples are averaged.
+sits down in the root.  The word before a text is its end sign.  The customers
+are seated anew several times, which approximates Gibbs sampling, and the predictive
+probabilities of the samples are averaged.
 
 Texts are handled in blocks.  A block counts its distinct (previous word, word) pairs and deals
 them by word into buckets.  All pairs of one word meet in its bucket, so a bucket can seat its
