@@ -46,3 +46,13 @@ def hour_diff(a: str | Column, b: str | Column) -> Column:
     10:50 to 12:10 is 1 hour and the reverse is -1: clock-hour boundaries do not count.
     """
     return F.timestamp_diff("HOUR", _c(a), _c(b)).cast("long")
+
+
+def years_later(ts: str | Column, years: int) -> Column:
+    """The same day and time ``years`` later (earlier if negative); 29 February becomes 28 February."""
+    return _c(ts) + F.make_ym_interval(F.lit(years))
+
+
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds from the start of 1970 to a wall-clock time."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), _c(ts)).cast("long")

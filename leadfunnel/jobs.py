@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.config import DEFAULT, CampaignConfig
 from leadfunnel.plans import campaign as cp
-from leadfunnel.plans import feature_table, graphs, lead_state, models, quality, reports, sketches, steps
+from leadfunnel.plans import feature_table, graphs, histories, lead_state, models, quality, reports, sketches, steps, touches
 from leadfunnel.session import checkpoint_dir, materialize, prepare
 from leadfunnel.sources.tables import read_table
 
@@ -197,6 +197,19 @@ def conversion_features(spark: SparkSession, base_dir: str, cfg: CampaignConfig
     return Inputs(spark, base_dir, cfg).features()
 
 
+def touch_time_features(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """What was known about each campaign lead's user and referrer right before the touch."""
+    inp = Inputs(spark, base_dir, cfg)
+    return touches.touch_time_features(
+        inp.funnel(), inp.participations(), inp.leads, inp.lead_snapshots, inp.coin_ledger, inp.course_orders, cfg
+    )
+
+
+def enrolment_history(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Periods of unchanged state of every enrolment plan."""
+    return histories.enrolment_history(Inputs(spark, base_dir, cfg).service_plans)
+
+
 def write_conversion_features(spark: SparkSession, base_dir: str, path: str, cfg: CampaignConfig = DEFAULT) -> None:
     """Write the conversion feature table for the as-of day; stops if that day has no lead snapshot."""
     inp = Inputs(spark, base_dir, cfg)

@@ -220,8 +220,8 @@ def invite_attribution(funnel: DataFrame, heads: DataFrame, members: DataFrame)
 # ---------------------------------------------------------------------------------------
 
 
-def first_paid_order(course_orders: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """Each user's first qualifying full-course purchase: ``pay_mon`` and ``pay_date``.
+def first_pay_times(course_orders: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """The ``pay_time`` of each user's first qualifying full-course purchase.
 
     A NULL in any tested column disqualifies the order; refunded orders still qualify.
     """
@@ -237,8 +237,14 @@ def first_paid_order(course_orders: DataFrame, cfg: CampaignConfig = DEFAULT) ->
         & c("subject_type").isin(0, 1)
         & ~c("user_id").isin(*cfg.excluded_user_ids)
     )
-    first = qualifying.groupBy("user_id").agg(F.min("pay_time").alias("_t"))
-    return first.select("user_id", month_first_day("_t").alias("pay_mon"), day_label("_t").alias("pay_date"))
+    return qualifying.groupBy("user_id").agg(F.min("pay_time").alias("pay_time"))
+
+
+def first_paid_order(course_orders: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Each user's first qualifying full-course purchase: ``pay_mon`` and ``pay_date``."""
+    return first_pay_times(course_orders, cfg).select(
+        "user_id", month_first_day("pay_time").alias("pay_mon"), day_label("pay_time").alias("pay_date")
+    )
 
 
 def lifecycle_by_month(first_orders: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
