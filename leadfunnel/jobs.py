@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.config import DEFAULT, CampaignConfig
 from leadfunnel.plans import campaign as cp
-from leadfunnel.plans import feature_table, graphs, histories, lead_state, models, quality, reports, sketches, steps, touches
+from leadfunnel.plans import coins, drivers, feature_table, graphs, histories, lead_state, models, quality, reports, sketches, steps, touches
 from leadfunnel.session import checkpoint_dir, materialize, prepare
 from leadfunnel.sources.tables import read_table
 
@@ -332,6 +332,16 @@ def referral_outcomes_by_touch_month(spark: SparkSession, base_dir: str, cfg: Ca
     return reports.referral_outcomes_by_touch_month(Inputs(spark, base_dir, cfg).edge_facts())
 
 
+def time_to_order_curves(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Campaign leads still without an order per day after the touch and channel class."""
+    return reports.time_to_order_curves(Inputs(spark, base_dir, cfg).funnel(), cfg)
+
+
+def coin_balances(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Each user's unspent coins at the start of the as-of day, and those about to expire."""
+    return coins.coin_balances(Inputs(spark, base_dir, cfg).coin_ledger, cfg)
+
+
 def campaign_revenue(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Orders, buyers and money per payment month and sales channel."""
     inp = Inputs(spark, base_dir, cfg)
@@ -451,6 +461,12 @@ def group_buy_communities(spark: SparkSession, base_dir: str, cfg: CampaignConfi
     return graphs.group_buy_communities(Inputs(spark, base_dir, cfg).participations())
 
 
+def referrer_influence(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Referrers scored by how far their referrals reach."""
+    inp = Inputs(spark, base_dir, cfg)
+    return graphs.referrer_influence(graphs.referral_links(inp.edge_facts(), inp.leads))
+
+
 # ---------------------------------------------------------------------------------------
 # Models
 # ---------------------------------------------------------------------------------------
@@ -469,6 +485,16 @@ def conversion_propensity(
     return models.conversion_propensity(inp.features(), target, cfg).scores
 
 
+def propensity_backtest(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Ranking quality of the propensity model per lead month, refitted on the months before it."""
+    return models.propensity_backtest(Inputs(spark, base_dir, cfg).features(), cfg)
+
+
+def conversion_drivers(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """How strongly each feature, and each of its values, separates converting leads."""
+    return drivers.conversion_drivers(Inputs(spark, base_dir, cfg).features())
+
+
 def founder_segments(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT, k: int = 4) -> DataFrame:
     """Behavioural segments of founders from their monthly panels."""
     return models.founder_segments(Inputs(spark, base_dir, cfg).panel(), k)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.operators.components import connected_components
-from leadfunnel.session import checkpoint_dir
+from leadfunnel.session import checkpoint_dir, store
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -92,3 +92,41 @@ def group_buy_communities(participations: DataFrame, max_rounds: int = 60) -> Da
     labels = connected_components(links, max_rounds).toDF("user_id", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("user_id", F.col("label").alias("community_id"), "size")
+
+
+def referral_links(edge_facts: DataFrame, leads: DataFrame) -> DataFrame:
+    """(user_id, referrer_id, links): how many leads of a user came from a referrer other than itself."""
+    referred = edge_facts.select("leads_id", F.col("leads_from_user_id").alias("referrer_id")).distinct()
+    links = referred.join(leads.select("leads_id", "user_id").distinct(), "leads_id").where("user_id != referrer_id")
+    return links.groupBy("user_id", "referrer_id").agg(F.count("*").alias("links"))
+
+
+def referrer_influence(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """Per user of the ``links``: referred leads, and a score for how far its referrals reach.
+
+    A user hands ``damping`` of its score on to its referrers, in proportion to the links; what
+    users without a referrer would hand on is spread over all users.  That spreading changes every
+    score by one factor, so it is left out of the rounds and made up for at the end, where scores
+    are scaled to a sum of 1.
+
+    Without it, scores only ever rise, and all later rounds together can add at most
+    damping / (1 - damping) times what the last one added.  Rounds stop once that is below
+    ``tolerance`` of the least score, so each score is that close to the solution, with cycles too.
+    """
+    links = store(links, "referral-links")
+    out = links.groupBy("user_id").agg(F.sum("links").alias("out"))
+    moves = links.join(out, "user_id").select("user_id", "referrer_id", (damping * F.col("links") / F.col("out")).alias("part"))
+    moves = store(moves, "referral-moves")
+    nodes = store(links.select(F.explode(F.array("user_id", "referrer_id")).alias("user_id")).distinct(), "referral-users")
+    own = nodes.withColumn("score", F.lit(1.0))
+    score, before, after = own, 0.0, float(nodes.count())
+    while (after - before) * damping / (1 - damping) > tolerance:
+        for _ in range(3):  # a few rounds for each stored table
+            handed = moves.join(score, "user_id").select(F.col("referrer_id").alias("user_id"), (F.col("part") * F.col("score")).alias("score"))
+            score = own.unionAll(handed).groupBy("user_id").agg(F.sum("score").alias("score"))
+        score = store(score, "referral-scores")
+        before, after = after, score.agg(F.sum("score")).first()[0]
+    referred = links.groupBy(F.col("referrer_id").alias("user_id")).agg(F.sum("links").alias("referred_leads"))
+    return score.join(referred, "user_id", "left").select(
+        "user_id", F.coalesce("referred_leads", F.lit(0).cast("long")).alias("referred_leads"), (F.col("score") / after).alias("score")
+    )

@@ -281,3 +281,26 @@ def campaign_revenue(
     return by_buyer.groupBy("mon", "channel_third").agg(
         sums["orders"], F.count("user_id").alias("buyers"), sums["paid_cents"], sums["refunded_orders"], sums["refunded_cents"]
     )
+
+
+def time_to_order_curves(funnel: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """How many campaign leads are still without an order each day after the touch, per channel class.
+
+    A lead without an order may still place one, so it counts as at risk for as long as it was
+    observed, to the end of the as-of day, and then leaves without lowering the curve (the
+    Kaplan-Meier estimate).  Each touch time of a lead is an entry of its own; entries with an order
+    before the touch are left out.  There is a row for each day on which an entry ordered.
+    """
+    entries = funnel.groupBy("leads_id", "is_cc_touch_time", "channel_fifth").agg(F.min("fst_ord_diff").alias("hours"))
+    end = F.lit(cfg.as_of).cast("timestamp_ntz") + F.make_dt_interval(F.lit(1))
+    observed = F.timestamp_diff("DAY", F.col("is_cc_touch_time"), end)
+    entries = entries.where("hours IS NULL OR hours >= 0").select(
+        "channel_fifth", F.coalesce(F.floor(F.col("hours") / 24), observed).cast("long").alias("day"), "hours"
+    )
+    counts = entries.groupBy("channel_fifth", "day").agg(F.count("*").alias("n"), F.count("hours").alias("ordered"))
+    # A class has at most one row for each day since the first touch.
+    of_class = Window.partitionBy("channel_fifth")
+    at_risk = F.sum("n").over(of_class.orderBy(F.desc("day")))
+    days = counts.select("channel_fifth", "day", at_risk.alias("at_risk"), "ordered").where("ordered > 0")
+    stayed = F.product(1 - F.col("ordered") / F.col("at_risk")).over(of_class.orderBy("day"))
+    return days.select("channel_fifth", "day", "at_risk", "ordered", stayed.alias("remaining"))
