@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadfunnel.llm import decontamination, exact_dedup, language_id, language_model, licences, packing, personal_data, secrets, warc
+from leadfunnel.llm import decontamination, exact_dedup, language_id, language_model, licences, packing, personal_data, secrets, sharding, warc
 from leadfunnel.llm import near_duplicates as near_duplicate_sets
 from leadfunnel.llm.spans import summarise_spans
 from leadfunnel.llm.texts import as_bytes, documents, map_rows
@@ -112,3 +112,14 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
     return found.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
+
+
+def shard_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in one of 24 shards that hold equally many documents."""
+    text = F.coalesce("text", F.lit(""))
+    docs = documents(spark, base_dir).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    return sharding.assign_shards(docs, F.col("doc_id"), 24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
