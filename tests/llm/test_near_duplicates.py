@@ -44,13 +44,28 @@ def copies(rng, groups, of_each, words=60):
 ODD = [(10_001, None), (10_002, ""), (10_003, " \n\t"), (10_004, "a b"), (10_005, "A  B"), (10_006, "a b c"), (10_007, "z" * 300_000), (10_008, "same " * 50)]
 
 
-@pytest.mark.parametrize("node", [1024, 8])
-def test_components_equal_those_of_all_pairs(spark, monkeypatch, node):
-    monkeypatch.setattr(near, "NODE", node)
+@pytest.mark.parametrize(("node", "levels"), [(4096, 24), (16, 24), (16, 1)])
+def test_components_equal_those_of_all_pairs(spark, node, levels):
     rows = copies(random.Random(3), 40, 6) + copies(random.Random(4), 1, 60)
     rows = [(doc + 1000 * (k >= 240), text) for k, (doc, text) in enumerate(rows)] + ODD
     docs = spark.createDataFrame([(doc, text, 7) for doc, text in rows], "doc_id long, text string, node int")
-    assert {tuple(row) for row in near.near_duplicates(docs).collect()} == expected(rows)
+    assert {tuple(row) for row in near.near_duplicates(docs, node=node, levels=levels).collect()} == expected(rows)
+
+
+def test_a_large_family_with_borderline_pairs(spark):
+    # Made-up copies of one text: about half of all pairs are linked, and the others nearly so.
+    rng = random.Random(8)
+    base = [f"w{n}" for n in range(120)]
+    rows = [(doc, " ".join(f"x{rng.randrange(10**6)}" if rng.random() < 0.015 else word for word in base)) for doc in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(row) for row in near.near_duplicates(docs, node=256).collect()} == expected(rows)
+
+
+def test_texts_alike_do_not_multiply(spark):
+    tokens = near.minwise_tokens(spark.createDataFrame([(n, f"{'a b c d e f g h ' * 9} x{n}") for n in range(3000)], "doc_id long, text string"), 5)
+    everything = lambda pairs: pairs.toDF("doc_id", "linked_id")
+    nodes, links = near.chosen_paths(tokens.select("doc_id", "tokens"), 12, everything, 256, 24)
+    assert nodes.count() < 3000 and links.select("doc_id").distinct().count() == 2999
 
 
 def test_empty_table_and_repeated_rows(spark):
