@@ -175,6 +175,20 @@ def alike(values: list[bytes]) -> np.ndarray:
     return components(len(tokens), lambda i, rest: (tokens[rest] == tokens[i]).sum(axis=1) >= LEAST_AGREEING)
 
 
+def likely_members(rows: DataFrame, groups: DataFrame, bits: int = 1 << 26) -> DataFrame:
+    """``rows`` without most of those whose doc_id is not in ``groups``, and without moving any.
+
+    The ids are marked in a bitmap of at most ``bits`` bits (8 MB), which every task gets.  Ids that
+    share a bit with a member stay, so the result still has to be joined with the groups.
+    """
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(bits)) + 1
+    bucket, bit = F.bitmap_bucket_number(spot).alias("_bucket"), F.bitmap_bit_position(spot)
+    marks = groups.select(bucket, bit.alias("_bit")).groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_marks"))
+    byte = F.substring("_marks", (F.col("_bit") / 8).cast("int") + 1, F.lit(1))
+    marked = F.conv(F.hex(byte), 16, 10).cast("int").bitwiseAND(F.pow(F.lit(2), F.col("_bit") % 8).cast("int")) != 0
+    return rows.select("*", bucket, bit.alias("_bit")).join(F.broadcast(marks), "_bucket").where(marked).select(rows.columns)
+
+
 def near_duplicates(
     documents: DataFrame, similarity: int = 75, size: int = 5, trees: int = 12, node: int = NODE, levels: int = MOST_LEVELS
 ) -> DataFrame:
@@ -227,7 +241,7 @@ def near_duplicates(
         rows = pairs.join(counts, "pivot").select(group(F.pmod(F.xxhash64("doc_id"), parts)), "doc_id")
         pivots = counts.select("pivot", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
         rows = rows.unionByName(pivots.select(group(F.col("part")), F.col("pivot").alias("doc_id")))
-        return linked_in_groups(whole.join(rows, "doc_id"), "node", "text", linked_to_first)
+        return linked_in_groups(likely_members(whole, rows).join(rows, "doc_id"), "node", "text", linked_to_first)
 
     nodes, pivot_links = chosen_paths(sets.select("doc_id", "tokens"), trees, link, node, levels)
     nodes = store(nodes, "path-leaves")
@@ -242,7 +256,8 @@ def near_duplicates(
     def confirmed(texts: list[str]) -> np.ndarray:
         return components(len(texts), comparer(texts))
 
-    links = linked_in_groups(whole.join(groups, "doc_id"), "node", "text", confirmed).unionByName(pivot_links)
+    texts = likely_members(whole, groups).join(groups, "doc_id")
+    links = linked_in_groups(texts, "node", "text", confirmed).unionByName(pivot_links)
     links = connected_components(links).toDF("doc_id", "component_id")
     by_set = store(sets.join(links, "doc_id").select("set_key", "component_id"), "linked-sets")
     by_set = first.join(by_set, "set_key", "left").select("set_key", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -68,6 +68,14 @@ def test_texts_alike_do_not_multiply(spark):
     assert nodes.count() < 3000 and links.select("doc_id").distinct().count() == 2999
 
 
+def test_members_stay_and_most_others_go(spark):
+    rows = spark.range(-5000, 5000).toDF("doc_id").selectExpr("doc_id", "'x' AS text")
+    members = rows.where("doc_id % 50 = 0").select("doc_id")
+    kept = near.likely_members(rows, members, 1 << 17)
+    assert members.exceptAll(kept.select("doc_id")).count() == 0
+    assert kept.count() < 300 and kept.columns == rows.columns
+
+
 def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f")], "doc_id long, text string")
     assert near.near_duplicates(docs.limit(0)).count() == 0
