@@ -11,11 +11,11 @@ from leadfunnel.llm.hard_negatives import Anchor, Rows, code_vectors, hard_negat
 SCHEMA = "vec_id long, label int, embedding array<float>, rank string"
 
 
-def brute_negatives(rows, positives=5, negatives=5):
+def brute_negatives(rows, every=10, positives=5, negatives=5):
     rows = [(vec, label, np.array([math.floor(256 * float(np.float32(x))) for x in values])) for vec, label, values in rows]
     found = set()
     for anchor, label, vector in rows:
-        if anchor % 10:
+        if anchor % every:
             continue
         ranked = sorted((-int(vector @ other), vec, kind) for vec, kind, other in rows if vec != anchor)
         for goal, positive, _ in [row for row in ranked if row[2] == label][:positives]:
