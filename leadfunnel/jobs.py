@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.config import DEFAULT, CampaignConfig
 from leadfunnel.plans import campaign as cp
-from leadfunnel.plans import coins, drivers, feature_table, graphs, histories, lead_state, models, quality, reports, sketches, steps, touches
+from leadfunnel.plans import coins, drivers, feature_table, graphs, histories, lead_state, models, quality, reports, sessions, sketches, steps, touches
 from leadfunnel.session import checkpoint_dir, materialize, prepare
 from leadfunnel.sources.tables import read_table
 
@@ -342,6 +342,11 @@ def coin_balances(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFA
     return coins.coin_balances(Inputs(spark, base_dir, cfg).coin_ledger, cfg)
 
 
+def coin_sessions(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Bursts of coin activity per user, from the whole ledger at once."""
+    return sessions.coin_sessions(Inputs(spark, base_dir, cfg).coin_ledger, cfg=cfg)
+
+
 def campaign_revenue(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Orders, buyers and money per payment month and sales channel."""
     inp = Inputs(spark, base_dir, cfg)

@@ -7,7 +7,7 @@ key are computed and stored right away.  Deduplication is always on whole projec
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.config import DEFAULT, CampaignConfig
@@ -346,22 +346,21 @@ def monthly_coin_flow(coin_ledger: DataFrame, cfg: CampaignConfig = DEFAULT) ->
     included) equals whole-row deduplication without shuffling the free-text remarks.
     """
     rows = coin_ledger.select("op_id", "user_id", "op_type", "op_amount", "created_time").distinct()
-    return coin_flow_sums(rows, cfg)
+    return coin_flow_sums(rows, cfg).drop("operations")
 
 
-def coin_flow_sums(operations: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """Issued and exchanged sums per user and month of creation over distinct operations.
+def coin_sums(cfg: CampaignConfig = DEFAULT) -> list[Column]:
+    """Coins ``issued`` and ``exchanged``: sums that skip NULL amounts and are NULL without any amount."""
+    kinds = {"issued": cfg.coin_issue_types, "exchanged": cfg.coin_exchange_types}
+    return [F.sum(F.when(F.col("op_type").isin(*types), F.col("op_amount"))).cast("long").alias(name) for name, types in kinds.items()]
 
-    Sums skip NULL amounts and are NULL when a direction has no row, so sums of disjoint
-    sets of operations add up with another ``sum`` to the sums of their union.
-    """
+
+def coin_flow_sums(operations: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Number of distinct ``operations`` and their coins per user and month of creation; also on a stream."""
     c = F.col
     kinds = cfg.coin_issue_types + cfg.coin_exchange_types
     rows = operations.where((c("created_time") >= _ntz(cfg.coin_floor)) & c("op_type").isin(*kinds))
-    return rows.groupBy("user_id", F.trunc("created_time", "month").alias("mon")).agg(
-        F.sum(F.when(c("op_type").isin(*cfg.coin_issue_types), c("op_amount"))).cast("long").alias("issued"),
-        F.sum(F.when(c("op_type").isin(*cfg.coin_exchange_types), c("op_amount"))).cast("long").alias("exchanged"),
-    )
+    return rows.groupBy("user_id", F.trunc("created_time", "month").alias("mon")).agg(*coin_sums(cfg), F.count("*").alias("operations"))
 
 
 def trailing_coin_average(founder_ids: DataFrame, flows: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:

@@ -5,11 +5,8 @@ the day first, then the milestones from the order back to the touch, NULLs lowes
 a greatest element is commutative, associative and idempotent, so days may be merged one
 at a time in any order, or twice, and the table equals a merge of all days at once.
 
-:class:`LeadStateTable` stores the state under a folder, in buckets of leads.  Each merge writes
-a new version: the buckets that its rows fall in, the delivery's malformed rows, and at last an
-index of where each bucket lies and which days are merged.  Spark marks a finished write with
-``_SUCCESS``, and readers take the highest version whose index is finished.  So a stop in the
-middle of a write loses nothing, and a rerun merges the missing days only.
+The stream job in ``leadfunnel.streaming`` feeds :class:`LeadStateTable` and remembers which files
+it has merged, so a run that was stopped goes on where it left off.
 """
 
 from __future__ import annotations
@@ -19,6 +16,7 @@ from pyspark.sql import functions as F
 
 from leadfunnel.plans.quality import split_by_day_shape
 from leadfunnel.sources.schemas import SCHEMAS
+from leadfunnel.sources.tables import read_grown
 
 STATE_COLUMNS = [f.name for f in SCHEMAS["lead_snapshots"].fields]
 
@@ -50,99 +48,34 @@ def lead_state_upsert(lead_snapshots: DataFrame) -> DataFrame:
     return latest_state(good)
 
 
-#: One row for each merged day, and one for each bucket with the version that holds it.
-_INDEX = "day string, bucket int, version int"
-
-
 class LeadStateTable:
     """A lead current-state table stored under ``path`` (any Hadoop file system).
 
-    ``buckets`` is fixed for the life of the table.  A merge rewrites whole buckets, so small
-    deliveries into a large table want many.
+    Each batch is reduced to one row per lead and appended, so its cost does not depend on what the
+    table holds.  Readers take each lead's greatest row.  To shorten a table after many batches,
+    write ``current()`` as the first batch of a new one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
-
-    # -- storage -------------------------------------------------------------------------
-
-    def _versions(self, finished: bool = True) -> list[int]:
-        """The numbers of all finished versions, or of all that were ever started, ascending."""
-        context = self.spark.sparkContext
-        pattern = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/version=*{'/index/_SUCCESS' if finished else ''}")
-        found = pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        names = [status.getPath().toString() for status in found]
-        return sorted(int(name.rsplit("/version=", 1)[1].split("/")[0]) for name in names)
-
-    def _version_dir(self, n: int) -> str:
-        return f"{self.path}/version={n:08d}"
-
-    def _rows(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], SCHEMAS["lead_snapshots"])
-        return self.spark.read.schema(SCHEMAS["lead_snapshots"]).parquet(*folders)
 
-    def _index(self) -> tuple[set[str], dict[int, int]]:
-        """The days merged so far, and the version that holds each bucket."""
-        finished = self._versions()
-        if not finished:
-            return set(), {}
-        rows = self.spark.read.schema(_INDEX).parquet(f"{self._version_dir(finished[-1])}/index").collect()
-        return {r.day for r in rows if r.day}, {r.bucket: r.version for r in rows if r.day is None}
+    def _rows(self, part: str) -> DataFrame:
+        return read_grown(self.spark, f"{self.path}/{part}", SCHEMAS["lead_snapshots"])
 
-    def _state(self, held: dict[int, int]) -> DataFrame:
-        return self._rows([f"{self._version_dir(n)}/state/bucket={bucket}" for bucket, n in held.items()])
+    def merge(self, batch: DataFrame) -> None:
+        """Merge every well-formed row of a batch and set the malformed ones aside.
 
-    # -- reading -------------------------------------------------------------------------
+        Merging a batch again, in whole or in part, changes nothing.
+        """
+        good, bad = split_by_day_shape(batch)
+        latest_state(good).write.mode("append").parquet(f"{self.path}/leads")
+        bad.select(*STATE_COLUMNS).distinct().write.mode("append").parquet(f"{self.path}/quarantine")
 
     def current(self) -> DataFrame:
-        """The state of the highest finished version; empty before the first merge."""
-        return self._state(self._index()[1])
-
-    def merged_days(self) -> set[str]:
-        """The days merged into the current version."""
-        return self._index()[0]
+        """Each lead's greatest row so far; empty before the first merge."""
+        return latest_state(self._rows("leads"))
 
     def quarantine(self) -> DataFrame:
-        """Malformed rows of every delivery merged into a finished version."""
-        return self._rows([f"{self._version_dir(n)}/quarantine" for n in self._versions()])
-
-    # -- merging -------------------------------------------------------------------------
-
-    def merge(self, delivery: DataFrame, days: list[str]) -> int | None:
-        """Merge the rows of ``days`` from a delivery; days merged before are skipped.
-
-        Rerunning a delivery after a stop therefore re-applies nothing.  The delivery's
-        malformed rows go to the new version's quarantine.  Returns the new version
-        number, or None when every day was merged already.
-        """
-        pending = sorted(set(days) - self.merged_days())
-        if not pending:
-            return None
-        good, bad = split_by_day_shape(delivery)
-        return self._write(good.where(F.col("data_dt").isin(*pending)), bad, pending)
-
-    def merge_rows(self, batch: DataFrame) -> int:
-        """Merge every well-formed row of one batch.  Merging a batch again changes nothing."""
-        return self._write(*split_by_day_shape(batch), [])
-
-    def _write(self, good: DataFrame, bad: DataFrame, days: list[str]) -> int:
-        merged, held = self._index()
-        n = max(self._versions(finished=False), default=0) + 1
-        out = self._version_dir(n)
-        # A delivery may hold rows of earlier ones; each malformed row is set aside once.
-        bad.select(*STATE_COLUMNS).exceptAll(self.quarantine()).write.parquet(f"{out}/quarantine")
-
-        bucket = F.pmod(F.xxhash64("leads_id"), F.lit(self.buckets)).cast("int").alias("bucket")
-        touched = [row.bucket for row in good.select(bucket).distinct().collect()]
-        before = self._state({b: held[b] for b in touched if b in held})
-        state = latest_state(before.unionByName(good.select(*STATE_COLUMNS))).select("*", bucket)
-        # By range, so that a task writes few buckets and a large bucket is written by many tasks.
-        state.repartitionByRange("bucket", "leads_id").write.partitionBy("bucket").parquet(f"{out}/state")
-
-        held |= dict.fromkeys(touched, n)
-        rows = [(day, None, None) for day in sorted(merged | set(days))] + [(None, b, version) for b, version in held.items()]
-        self.spark.createDataFrame(rows, _INDEX).coalesce(1).write.parquet(f"{out}/index")
-        return n
+        """The distinct malformed rows of all batches."""
+        return self._rows("quarantine").distinct()

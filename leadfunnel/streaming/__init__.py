@@ -1,12 +1,15 @@
-"""Streaming jobs: the clean ledger, the monthly coin flow, the lead state and participations."""
+"""Streaming jobs: the clean ledger, coin flow and sessions, the lead state and participations."""
 
 from leadfunnel.streaming.distinct_table import DistinctTable
-from leadfunnel.streaming.flow_table import MonthlyFlowTable
+from leadfunnel.streaming.grown_table import GrownTable
 from leadfunnel.streaming.pipelines import (
     clean_ledger,
+    coin_flow_table,
     participation_table,
+    read_coin_sessions,
     read_stream,
     start_coin_flow,
+    start_coin_sessions,
     start_lead_state,
     start_ledger_dedup,
     start_participations,
@@ -14,11 +17,14 @@ from leadfunnel.streaming.pipelines import (
 
 __all__ = [
     "DistinctTable",
-    "MonthlyFlowTable",
+    "GrownTable",
     "clean_ledger",
+    "coin_flow_table",
     "participation_table",
+    "read_coin_sessions",
     "read_stream",
     "start_coin_flow",
+    "start_coin_sessions",
     "start_lead_state",
     "start_ledger_dedup",
     "start_participations",

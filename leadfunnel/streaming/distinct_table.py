@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from leadfunnel.sources.tables import read_grown
+
 DAY = "event_day"
 
 
@@ -26,10 +28,7 @@ class DistinctTable:
 
     def _stored(self) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(DAY, DateType())])
-        root = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        if not root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(root):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        return read_grown(self.spark, self.path, schema)
 
     def read(self, days: F.Column | None = None) -> DataFrame:
         """The rows, or those whose partition column ``event_day`` meets a condition."""

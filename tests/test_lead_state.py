@@ -1,13 +1,14 @@
 """The lead current-state table: merge laws, resume after a stop, and quarantine."""
 
 import datetime as dt
-import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from leadfunnel.plans.lead_state import LeadStateTable, lead_state_upsert
 from leadfunnel.plans.quality import MissingSnapshotError, require_snapshot_day, split_by_day_shape
 from leadfunnel.sources.schemas import SCHEMAS
+from leadfunnel.streaming import read_stream, start_lead_state
 from tests.oracle import rows_of_spark
 
 
@@ -56,59 +57,54 @@ def test_batch_state_keeps_latest_day_and_greatest_tie(history):
 def test_day_by_day_in_any_order_equals_batch(spark, history, tmp_path, order):
     table = LeadStateTable(spark, str(tmp_path / "state"))
     for day in order:
-        table.merge(history.where(history.data_dt == day), [day])
+        table.merge(history.where(history.data_dt == day))
     assert _sorted(table.current()) == _sorted(lead_state_upsert(history))
 
 
 def test_merging_a_day_twice_changes_nothing(spark, history, tmp_path):
     table = LeadStateTable(spark, str(tmp_path / "state"))
-    assert table.merge(history, DAYS) == 1
+    assert table.current().count() == table.quarantine().count() == 0
+    table.merge(history)
     before = _sorted(table.current())
-    assert table.merge(history, DAYS) is None
-    assert table.merge(history.where(history.data_dt == DAYS[0]), [DAYS[0]]) is None
+    table.merge(history)
+    table.merge(history.where(history.data_dt == DAYS[0]))
     assert _sorted(table.current()) == before
 
 
-def test_unfinished_version_is_ignored_on_resume(spark, history, tmp_path):
-    path = tmp_path / "state"
-    table = LeadStateTable(spark, str(path))
-    table.merge(history.where(history.data_dt == DAYS[0]), [DAYS[0]])
-    # A stop in the middle of writing version 2: state files without a commit marker.
-    broken = path / "version=00000002" / "state"
-    history.limit(1).write.parquet(str(broken))
-    os.remove(broken / "_SUCCESS")
-    resumed = LeadStateTable(spark, str(path))
-    assert resumed.merged_days() == {DAYS[0]}
-    assert resumed.merge(history, DAYS) == 3
-    assert _sorted(resumed.current()) == _sorted(lead_state_upsert(history))
-
-
-def test_malformed_days_are_quarantined_not_merged(spark, history, tmp_path):
+def test_malformed_days_are_set_aside_once(spark, history, tmp_path):
     table = LeadStateTable(spark, str(tmp_path / "state"))
-    table.merge(history, DAYS)
+    table.merge(history)
+    table.merge(history)
     bad = sorted(r.data_dt for r in table.quarantine().collect())
     assert bad == sorted([" 2022-04-30", "2022-02-30", "2022-4-30", "2022/04/30"])
     assert {r.leads_id for r in table.current().collect()} == {1, 2, 3}
 
 
-def test_each_malformed_row_is_set_aside_once(spark, history, tmp_path):
-    table = LeadStateTable(spark, str(tmp_path / "state"))
+def test_stopped_stream_goes_on_where_it_left_off(spark, history, tmp_path):
+    landing, ckpt = str(tmp_path / "in"), str(tmp_path / "ckpt")
     for day in DAYS:
-        table.merge(history, [day])
-    table.merge_rows(history)
-    assert table.quarantine().count() == 4
-
-
-def test_small_batch_leaves_other_buckets_unwritten(spark, tmp_path):
-    # Made-up leads, one snapshot row each; then a later row of a single lead.
-    row = lambda lead, day: (lead, day, *[None] * 6)
-    table = LeadStateTable(spark, str(tmp_path / "state"), buckets=8)
-    table.merge_rows(spark.createDataFrame([row(lead, DAYS[0]) for lead in range(200)], SCHEMAS["lead_snapshots"]))
-    table.merge_rows(spark.createDataFrame([row(7, DAYS[1])], SCHEMAS["lead_snapshots"]))
-    written = [len(list((tmp_path / "state" / f"version=0000000{n}" / "state").glob("bucket=*"))) for n in (1, 2)]
-    assert written == [8, 1]
-    days = {r.leads_id: r.data_dt for r in table.current().collect()}
-    assert days == {lead: DAYS[lead == 7] for lead in range(200)}
+        history.where(history.data_dt == day).coalesce(1).write.mode("append").parquet(landing)
+
+    class Stopping(LeadStateTable):
+        """Stops after having stored the second batch, before the stream notes it as done."""
+
+        merged = 0
+
+        def merge(self, batch):
+            super().merge(batch)
+            self.merged += 1
+            if self.merged == 2:
+                raise RuntimeError("stopped by the test")
+
+    stream = lambda: read_stream(spark, landing, "lead_snapshots", 1)
+    stopping = Stopping(spark, str(tmp_path / "state"))
+    with pytest.raises(StreamingQueryException):
+        start_lead_state(stream(), stopping, ckpt).awaitTermination()
+    resumed = Stopping(spark, str(tmp_path / "state"))
+    resumed.merged = 2
+    start_lead_state(stream(), resumed, ckpt).awaitTermination()
+    assert resumed.merged == 4  # the batch that was not noted, and the last one
+    assert _sorted(resumed.current()) == _sorted(lead_state_upsert(history.where(history.data_dt.isin(DAYS))))
 
 
 def test_split_passes_well_formed_rows_unchanged(history):

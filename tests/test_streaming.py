@@ -6,13 +6,16 @@ import pytest
 
 from leadfunnel.plans import campaign as cp
 from leadfunnel.plans.lead_state import LeadStateTable, lead_state_upsert
+from leadfunnel.plans.sessions import coin_sessions
 from leadfunnel.session import prepare
 from leadfunnel.sources.schemas import SCHEMAS
 from leadfunnel.streaming import (
-    MonthlyFlowTable,
     clean_ledger,
+    coin_flow_table,
+    read_coin_sessions,
     read_stream,
     start_coin_flow,
+    start_coin_sessions,
     start_lead_state,
     start_ledger_dedup,
     start_participations,
@@ -58,50 +61,103 @@ def session(spark):
     return prepare(spark)
 
 
+def _flow(session, path):
+    return coin_flow_table(session, path).read().select("user_id", "issued", "exchanged", "mon")
+
+
+def _batch_flow(session, rows):
+    ledger = session.createDataFrame(rows, SCHEMAS["coin_ledger"])
+    return cp.monthly_coin_flow(ledger).select("user_id", "issued", "exchanged", "mon")
+
+
 def test_coin_flow_stream_counts_late_rows_and_copies_once(session, tmp_path):
-    landing, ckpt = str(tmp_path / "in"), str(tmp_path / "ckpt")
-    table = MonthlyFlowTable(session, str(tmp_path / "flow"))
+    landing, ckpt, out = str(tmp_path / "in"), str(tmp_path / "ckpt"), str(tmp_path / "flow")
     for rows in LEDGER_FILES:
         _land(session, landing, rows, "coin_ledger")
-    start_coin_flow(read_stream(session, landing, "coin_ledger", 1), table, ckpt).awaitTermination()
+    start_coin_flow(read_stream(session, landing, "coin_ledger", 1), out, ckpt).awaitTermination()
     seen = [r for f in LEDGER_FILES for r in f]
-    batch = cp.monthly_coin_flow(session.createDataFrame(seen, SCHEMAS["coin_ledger"]))
-    assert _sorted(table.read()) == _sorted(batch)
+    assert _sorted(_flow(session, out)) == _sorted(_batch_flow(session, seen))
     # A restart with the same checkpoint reads only the new file; the late copy of
     # operation 6 is not counted again.
     _land(session, landing, LEDGER_LATER, "coin_ledger")
-    start_coin_flow(read_stream(session, landing, "coin_ledger", 1), table, ckpt).awaitTermination()
-    batch = cp.monthly_coin_flow(session.createDataFrame(seen + LEDGER_LATER, SCHEMAS["coin_ledger"]))
-    assert _sorted(table.read()) == _sorted(batch)
+    start_coin_flow(read_stream(session, landing, "coin_ledger", 1), out, ckpt).awaitTermination()
+    assert _sorted(_flow(session, out)) == _sorted(_batch_flow(session, seen + LEDGER_LATER))
 
 
-def test_flow_table_is_unchanged_by_rows_it_holds(session, tmp_path):
-    table = MonthlyFlowTable(session, str(tmp_path / "flow"))
+def test_grown_table_is_unchanged_by_totals_it_holds(session, tmp_path):
+    table = coin_flow_table(session, str(tmp_path / "flow"))
+    assert table.read().count() == 0
     first, second = (session.createDataFrame(rows, SCHEMAS["coin_ledger"]) for rows in LEDGER_FILES)
-    table.add(first)
-    table.add(second)
+    table.add(cp.coin_flow_sums(first))
+    table.add(cp.coin_flow_sums(first.union(second).dropDuplicates(["op_id"])))
     before = _sorted(table.read())
-    table.add(first.union(second))
-    table.add(first.limit(0))
-    assert _sorted(table.read()) == before == _sorted(cp.monthly_coin_flow(first.union(second)))
+    table.add(cp.coin_flow_sums(first))
+    table.add(cp.coin_flow_sums(first.limit(0)))
+    assert _sorted(table.read()) == before
 
 
 def test_new_checkpoint_on_existing_tables(session, tmp_path):
-    landing, out = str(tmp_path / "in"), str(tmp_path / "clean")
-    table = MonthlyFlowTable(session, str(tmp_path / "flow"))
+    landing, out, flow = str(tmp_path / "in"), str(tmp_path / "clean"), str(tmp_path / "flow")
     seen = []
     for turn, rows in enumerate([*LEDGER_FILES, LEDGER_LATER]):
         seen += rows
         # Several files, in no set order.
         session.createDataFrame(rows, SCHEMAS["coin_ledger"]).repartition(3).write.mode("append").parquet(landing)
         stream = lambda: read_stream(session, landing, "coin_ledger", 2)
-        start_coin_flow(stream(), table, str(tmp_path / f"flow-{turn}")).awaitTermination()
+        start_coin_flow(stream(), flow, str(tmp_path / f"flow-{turn}")).awaitTermination()
         start_ledger_dedup(stream(), out, str(tmp_path / f"clean-{turn}")).awaitTermination()
         ledger = session.createDataFrame(seen, SCHEMAS["coin_ledger"])
-        assert _sorted(table.read()) == _sorted(cp.monthly_coin_flow(ledger))
+        assert _sorted(_flow(session, flow)) == _sorted(_batch_flow(session, seen))
         assert _sorted(clean_ledger(session, out).read()) == _sorted(ledger.distinct())
 
 
+def M(minute, second=0):
+    return D(2021, 8, 1, minute // 60, minute % 60, second)
+
+
+# Operations made up for the test.  Pauses of exactly 30 minutes stay within a session; operation 3
+# comes last and joins the first two sessions of user 10, and operation 5 comes twice.
+ACTIVITY_FILES = [
+    [(1, 10, 1, 5, M(0), M(0), None), (2, 10, 2, -3, M(60), M(60), None), (4, 10, 5, 9, M(90, 1), M(91), None)],
+    [(5, 11, 7, None, M(29), M(95), None), (6, 11, 3, None, M(59), M(96), None), (5, 11, 7, None, M(29), M(95), None)],
+    [(3, 10, 9, 1, M(30), M(600), "late"), (5, 11, 7, None, M(29), M(95), None)],
+]
+SESSIONS = [
+    (10, M(0), M(60), 3, 6, -3),
+    (10, M(90, 1), M(90, 1), 1, None, None),
+    (11, M(29), M(59), 2, None, None),
+]
+
+
+def test_coin_sessions_are_extended_and_joined_by_late_rows(session, tmp_path):
+    landing, ckpt, out = str(tmp_path / "in"), str(tmp_path / "ckpt"), str(tmp_path / "spans")
+    for rows in ACTIVITY_FILES[:2]:
+        _land(session, landing, rows, "coin_ledger")
+    start_coin_sessions(read_stream(session, landing, "coin_ledger", 1), out, ckpt).awaitTermination()
+    assert read_coin_sessions(session, out).where("user_id = 10").count() == 3
+    _land(session, landing, ACTIVITY_FILES[2], "coin_ledger")
+    start_coin_sessions(read_stream(session, landing, "coin_ledger", 1), out, ckpt).awaitTermination()
+    assert _sorted(read_coin_sessions(session, out)) == SESSIONS
+    every = session.createDataFrame([r for f in ACTIVITY_FILES for r in f], SCHEMAS["coin_ledger"])
+    assert _sorted(coin_sessions(every)) == SESSIONS
+
+
+@pytest.mark.parametrize("gap", [dt.timedelta(seconds=1), dt.timedelta(minutes=7), dt.timedelta(days=400)])
+def test_sessions_equal_a_walk_through_all_operations(session, gap):
+    # Made-up times, among them pairs exactly one gap apart.
+    times = [D(1969, 12, 31, 23, 55) + dt.timedelta(seconds=(n * n * 37) % 9000) for n in range(200)]
+    times += [time + gap for time in times[:20]]
+    rows = [(n, n % 2, 1, 1, time, time, None) for n, time in enumerate(times)]
+    expected = []
+    for user in (0, 1):
+        for time in sorted(time for n, time in enumerate(times) if n % 2 == user):
+            if not expected or expected[-1][0] != user or time - expected[-1][2] > gap:
+                expected.append([user, time, time, 0])
+            expected[-1][2:] = [time, expected[-1][3] + 1]
+    found = coin_sessions(session.createDataFrame(rows, SCHEMAS["coin_ledger"]), gap).drop("issued", "exchanged")
+    assert sorted(map(list, found.collect())) == expected
+
+
 def test_ledger_dedup_stream_keeps_each_operation_once(session, tmp_path):
     landing, ckpt, out = str(tmp_path / "in"), str(tmp_path / "ckpt"), str(tmp_path / "clean")
     for rows in LEDGER_FILES:
