@@ -7,6 +7,9 @@ equal pieces and one other; non-negative least squares finds how often to repeat
 together they use up the histogram.  The counts
 are rounded down, and what is left over is packed greedily.  This plan is small and depends on
 the histogram alone; the pieces find their place in it by their number within their length.
+
+Pieces take whole steps, which would waste most of a window on very short ones.  So these are first
+strung together, and each string is packed like one piece.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from leadfunnel.session import store
 
 #: A window is measured in this many steps.
 STEPS = 128
+#: Pieces of up to this many steps are strung together.
+SHORT = 3
 WORDS_KEPT = 1_500_000
 #: A stop or comma that ends a word is a token of its own, unless it is part of a run of signs.
 LAST_SIGN = re.compile(rb"(?<=[A-Za-z0-9])([.,])(?=\s|$)")
@@ -158,11 +163,46 @@ def packing_plan(counts: dict[int, int], size: int) -> list[tuple[Counter[int],
     return plan
 
 
+def string_short(pieces: DataFrame, window: int, shares: int) -> DataFrame:
+    """(member, piece_id, length, within): the short ``pieces`` as members of strings.
+
+    A string is known by its first member, ``piece_id``; ``length`` is that of the whole string,
+    about a quarter of a window, and ``within`` the member's offset in it.
+    """
+    share = F.pmod(F.xxhash64("piece_id"), F.lit(shares)).alias("share")
+    short = pieces.where(F.col("length") <= SHORT * -(-window // STEPS)).select("piece_id", "length", share)
+    running = Window.partitionBy("share").orderBy("piece_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    short = short.withColumn("start", F.sum("length").over(running) - F.col("length"))
+    short = short.withColumn("string", F.floor(F.col("start") / max(1, window // 4)))
+    string = Window.partitionBy("share", "string")
+    return short.select(
+        F.col("piece_id").alias("member"),
+        F.min("piece_id").over(string).alias("piece_id"),
+        F.sum("length").over(string).alias("length"),
+        (F.col("start") - F.min("start").over(string)).alias("within"),
+    )
+
+
 def pack(pieces: DataFrame, window: int = 4096) -> DataFrame:
     """(piece_id, sequence_id, offset): where each of ``pieces`` (piece_id, length) goes.
 
-    A sequence holds at most ``window`` tokens without gaps.  Pieces of one length are numbered
-    in shares dealt by piece, so a very common length is numbered by many tasks.
+    A sequence holds at most ``window`` tokens without gaps.  Short pieces go in strings.
+    """
+    shares = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = store(string_short(pieces, window, shares), "short-pieces")
+    strings = members.where("member = piece_id").select("piece_id", "length")
+    longer = pieces.where(F.col("length") > SHORT * -(-window // STEPS)).select("piece_id", "length")
+    places = pack_by_length(longer.unionByName(strings), window).join(members.drop("length"), "piece_id", "left")
+    return places.select(
+        F.coalesce("member", "piece_id").alias("piece_id"), "sequence_id", (F.col("offset") + F.coalesce("within", F.lit(0))).alias("offset")
+    )
+
+
+def pack_by_length(pieces: DataFrame, window: int) -> DataFrame:
+    """Like ``pack``, with every piece taking whole steps.
+
+    Pieces of one length are numbered in shares dealt by piece, so a very common length is numbered
+    by many tasks.
     """
     step = -(-window // STEPS)
     size = window // step

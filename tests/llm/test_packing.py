@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from leadfunnel.llm.packing import least_squares, pack_documents, packing_plan, word_tokens
+from leadfunnel.llm.packing import least_squares, pack, pack_documents, packing_plan, word_tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 whole = Tokenizer.from_file(PATH)
@@ -68,3 +68,12 @@ def test_sequences_hold_every_token_once(spark):
     assert packed["length"].sum() > 0.85 * 256 * packed["sequence_id"].nunique()
     empty, none = pack_documents(docs.limit(0), PATH)
     assert empty.count() == none.count() == 0
+
+
+def test_very_short_pieces_waste_little(spark):
+    pieces = spark.range(100_000).selectExpr("id as piece_id", "2 + cast(id % 1000 = 0 as long) * 700 as length")
+    packed = pieces.join(pack(pieces), "piece_id").toPandas().sort_values(["sequence_id", "offset"])
+    assert len(packed) == 100_000
+    own = packed.groupby("sequence_id")["length"]
+    assert own.sum().max() <= 4096 and (packed["offset"] == own.cumsum() - packed["length"]).all()
+    assert packed["length"].sum() > 0.93 * 4096 * own.ngroups
