@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadfunnel.config import DEFAULT, CampaignConfig
 from leadfunnel.plans import campaign as cp
-from leadfunnel.plans import coins, drivers, feature_table, graphs, histories, lead_state, models, quality, reports, sessions, sketches, steps, touches
+from leadfunnel.plans import coins, drivers, feature_table, graphs, histories, lead_state, models, purchases, quality, reports, sessions, sketches, steps, touches
 from leadfunnel.session import checkpoint_dir, materialize, prepare
 from leadfunnel.sources.tables import read_table
 
@@ -337,6 +337,25 @@ def time_to_order_curves(spark: SparkSession, base_dir: str, cfg: CampaignConfig
     return reports.time_to_order_curves(Inputs(spark, base_dir, cfg).funnel(), cfg)
 
 
+def order_attribution(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Every full-course purchase with the sales contact that preceded it."""
+    inp = Inputs(spark, base_dir, cfg)
+    return purchases.order_attribution(inp.course_orders, inp.leads, inp.lead_snapshots, inp.channels, cfg)
+
+
+def purchase_paths(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Users and buyers per order of steps before the first full-course purchase."""
+    inp = Inputs(spark, base_dir, cfg)
+    return purchases.purchase_paths(
+        inp.app_users, inp.participations(), inp.leads, inp.lead_snapshots, inp.class_bookings, inp.coin_ledger, inp.course_orders, cfg
+    )
+
+
+def invitation_effect(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Conversion of founder-invited leads against comparable leads of other group members."""
+    return purchases.invitation_effect(Inputs(spark, base_dir, cfg).features())
+
+
 def coin_balances(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Each user's unspent coins at the start of the as-of day, and those about to expire."""
     return coins.coin_balances(Inputs(spark, base_dir, cfg).coin_ledger, cfg)

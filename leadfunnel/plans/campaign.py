@@ -220,13 +220,10 @@ def invite_attribution(funnel: DataFrame, heads: DataFrame, members: DataFrame)
 # ---------------------------------------------------------------------------------------
 
 
-def first_pay_times(course_orders: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """The ``pay_time`` of each user's first qualifying full-course purchase.
-
-    A NULL in any tested column disqualifies the order; refunded orders still qualify.
-    """
+def full_course_purchases(course_orders: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """The qualifying orders.  A NULL in any tested column disqualifies one; refunded ones qualify."""
     c = F.col
-    qualifying = course_orders.where(
+    return course_orders.where(
         (c("course_package_type") == "1")
         & (c("is_short_course") == 0)
         & (c("course_package_teaching_method") != 1)
@@ -237,7 +234,11 @@ def first_pay_times(course_orders: DataFrame, cfg: CampaignConfig = DEFAULT) ->
         & c("subject_type").isin(0, 1)
         & ~c("user_id").isin(*cfg.excluded_user_ids)
     )
-    return qualifying.groupBy("user_id").agg(F.min("pay_time").alias("pay_time"))
+
+
+def first_pay_times(course_orders: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """The ``pay_time`` of each user's first qualifying full-course purchase."""
+    return full_course_purchases(course_orders, cfg).groupBy("user_id").agg(F.min("pay_time").alias("pay_time"))
 
 
 def first_paid_order(course_orders: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
