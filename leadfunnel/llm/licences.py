@@ -54,6 +54,30 @@ def gnu_rules() -> list[tuple[str, str]]:
     ]
 
 
+#: Parts of each Creative Commons licence and the word that names them; and its versions.
+COMMONS = {"by": "attribution", "nc": "noncommercial", "nd": "noderivatives", "sa": "sharealike"}
+COMMONS_KINDS = ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd")
+COMMONS_VERSIONS = {"4.0": "international", "3.0": "unported", "2.5": "generic"}
+
+
+def commons_sentences() -> list[tuple[str, str]]:
+    """The sentences of the Creative Commons notices."""
+    found = []
+    for kind in COMMONS_KINDS:
+        for version, scope in COMMONS_VERSIONS.items():
+            name = " ".join(COMMONS[part] for part in kind.split("-"))
+            if version != "4.0":
+                name = name.replace("noderivatives", "noderivs")
+            key = f"cc-{kind}-{version}"
+            found.append((key, f"licensed under cc {kind.replace('-', ' ')} {version}"))
+            found += [(key, f"this work is licensed under {article} creative commons {name} {version} {scope} license") for article in ("the", "a")]
+            for scheme in ("http", "https"):
+                view = f"to view a copy of this license visit {scheme} creativecommons.org licenses {kind.replace('-', ' ')} {version}"
+                letter = "or send a letter to creative commons po box 1866 mountain view ca 94042 usa"
+                found += [("cc-copy", view), ("cc-copy", f"{view} {letter}")]
+    return found
+
+
 #: Identifier and normalised text of each known licence sentence.
 SENTENCES = [
     ("reserved", "all rights reserved"),
@@ -81,9 +105,20 @@ SENTENCES = [
     ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("unlicense-more", "for more information please refer to http unlicense.org"),
     ("unlicense-more", "for more information please refer to https unlicense.org"),
-    ("cc-by-nc-4", "licensed under cc by nc 4.0"),
-    ("cc-by-4", "licensed under cc by 4.0"),
-    ("cc-by-sa-4", "licensed under cc by sa 4.0"),
+    ("boost-1", "distributed under the boost software license version 1.0"),
+    ("boost-copy", "see accompanying file license 1 0.txt or copy at http www.boost.org license 1 0.txt"),
+    ("boost-copy", "see accompanying file license 1 0.txt or copy at https www.boost.org license 1 0.txt"),
+    ("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions"),
+    ("0bsd", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("wtfpl-2", "you can redistribute it and or modify it under the terms of the do what the fuck you want to public license version 2 as published by sam hocevar"),
+    ("eupl-1.2", "licensed under the eupl version 1.2 or as soon they will be approved by the european commission subsequent versions of the eupl the licence"),
+    ("eupl-use", "you may not use this work except in compliance with the licence"),
+    ("cddl-1", "the contents of this file are subject to the terms of the common development and distribution license the license"),
+    ("cddl-1", "the contents of this file are subject to the terms of the common development and distribution license version 1.0 only the license"),
+    ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1.1 the license"),
+    ("afl-3", "licensed under the academic free license version 3.0"),
+    ("osl-3", "licensed under the open software license version 3.0"),
+    *commons_sentences(),
     ("cc0-1", "licensed under cc0 1.0"),
 ]
 
@@ -103,18 +138,27 @@ RULES = [
     ("EPL-2.0", "epl-2"),
     ("EPL-1.0", "epl-1"),
     ("Unlicense", "unlicense"),
-    ("CC-BY-NC-4.0", "cc-by-nc-4"),
-    ("CC-BY-SA-4.0", "cc-by-sa-4"),
-    ("CC-BY-4.0", "cc-by-4"),
+    ("BSL-1.0", "boost-1"),
+    ("Zlib", "zlib"),
+    ("0BSD", "0bsd"),
+    ("WTFPL", "wtfpl-2"),
+    ("EUPL-1.2", "eupl-1.2"),
+    ("CDDL-1.0", "cddl-1"),
+    ("MPL-1.1", "mpl-1.1"),
+    ("AFL-3.0", "afl-3"),
+    ("OSL-3.0", "osl-3"),
+    *[(f"CC-{kind.upper()}-{version}", f"cc-{kind}-{version}") for kind in COMMONS_KINDS for version in COMMONS_VERSIONS],
     ("CC0-1.0", "cc0-1"),
     ("Proprietary", "reserved"),
 ]
+#: Found only where no other licence is: open licences reserve all other rights too.
+WITHOUT_LICENCE = "Proprietary"
 
 #: Every known sentence holds one of these; other texts need no closer look.
 TELLING = r"(?i)licen|unencumbered|permi|redistribut|reserved|copyright"
 UNKNOWN = "unknown"
-#: A line that ends in one of these goes on in the next, even if that starts with a capital.
-OPEN_ENDS = "the|of|by|GNU|Free|Software|Lesser|Library|Affero|General|Public|Mozilla|Eclipse|Apache"
+#: A line that ends in one of these goes on in the next, even if that starts with a capital or a digit.
+OPEN_ENDS = "the|of|by|GNU|Free|Software|Lesser|Library|Affero|General|Public|Mozilla|Eclipse|Apache|Version"
 
 
 def sentences(text: Column) -> Column:
@@ -125,7 +169,7 @@ def sentences(text: Column) -> Column:
     Comment signs at line starts are skipped.
     """
     line_end = r"[ \t]*\r?\n[ \t]*(?:[#*/%;]+[ \t]*)?"
-    unwrapped = F.regexp_replace(text, rf"(?<![.:;!?\s]){line_end}(?=[a-z(])|(?<=\b(?:{OPEN_ENDS})){line_end}(?=[A-Z])", " ")
+    unwrapped = F.regexp_replace(text, rf"(?<![.:;!?\s]){line_end}(?=[a-z(])|(?<=\b(?:{OPEN_ENDS})){line_end}(?=[A-Z0-9])", " ")
     split = F.split(unwrapped, r"(?<=[^v][.:;!?])\s+|[\r\n]+")
     plain = lambda s: F.regexp_replace(F.regexp_replace(F.lower(s), r"[^a-z0-9.]+", " "), r"^[ .]+|[ .]+$", "")
     return F.transform(split, plain)
@@ -134,7 +178,8 @@ def sentences(text: Column) -> Column:
 def scan_licences(documents: DataFrame) -> DataFrame:
     """(doc_id, licences, sentence_ids, n_known, n_unknown) for each document.
 
-    ``licences`` lists the licences found, comma-joined in rule order, each once.  ``sentence_ids``
+    ``licences`` lists the licences found, comma-joined in rule order, each once; "All rights
+    reserved" means ``Proprietary`` only in a text without any other.  ``sentence_ids``
     is the sequence of identifiers, with ``unknown`` for a sentence that speaks of a licence but
     is not known.  Null and empty texts have none.  Each text is scanned whole, in one pass and
     without a shuffle, and a repeated row gives a repeated result.
@@ -155,6 +200,8 @@ def scan_licences(documents: DataFrame) -> DataFrame:
         .alias("names"),
     )
     names = F.when(F.size("ids") > 0, F.array_distinct(F.aggregate(rules, start, apply)["names"]))
+    found = found.withColumn("names", names)
+    names = F.when(F.size("names") > 1, F.array_remove("names", WITHOUT_LICENCE)).otherwise(F.col("names"))
     unknown = F.size(F.filter("ids", lambda x: x == UNKNOWN))
     return found.select(
         "doc_id",

@@ -19,7 +19,7 @@ def test_licences(spark):
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files (the \"Software\"), to deal\n# in the Software without restriction, including without limitation the rights\n# to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n# copies of the Software, and to permit persons to whom the Software is\n# furnished to do so, subject to the following conditions:\n#\n# The above copyright notice and this permission notice shall be included in all\n# copies or substantial portions of the Software."
     texts = [None, "", "No word of it.", "Prose first.\nLicensed under the Apache License, Version 2.0.\nAll rights reserved.", mit, "Released under the MIT License.\nReleased under the MIT License.", "This licence is our own.", "Licensed under CC BY-NC 4.0."]
     got = {row.doc_id: (row.licences, row.n_known, row.n_unknown) for row in licences.scan_licences(table(spark, texts, ids="clash")).collect()}
-    assert got == {0: ("", 0, 0), 1: ("", 0, 0), 2: ("", 0, 0), 3: ("Apache-2.0,Proprietary", 2, 0), 4: ("MIT", 2, 0), 5: ("MIT", 2, 0), 6: ("", 0, 1), 7: ("CC-BY-NC-4.0", 1, 0)}
+    assert got == {0: ("", 0, 0), 1: ("", 0, 0), 2: ("", 0, 0), 3: ("Apache-2.0", 2, 0), 4: ("MIT", 2, 0), 5: ("MIT", 2, 0), 6: ("", 0, 1), 7: ("CC-BY-NC-4.0", 1, 0)}
     assert licences.scan_licences(table(spark, ["x"]).limit(0)).count() == 0
 
 
@@ -84,6 +84,20 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License."),
     ("BSD-2-Clause", BSD),
     ("BSD-3-Clause", BSD + ENDORSE),
+    ("BSD-3-Clause", "Copyright (c) 2020, A. Writer\nAll rights reserved.\n\n" + BSD + ENDORSE),
+    ("Proprietary", "Copyright (c) 2020, A. Writer. All rights reserved."),
+    ("BSL-1.0", "// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file LICENSE_1_0.txt or copy at\n// http://www.boost.org/LICENSE_1_0.txt)"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied\nwarranty.\n\nPermission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it and redistribute it\nfreely, subject to the following restrictions:"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted."),
+    ("WTFPL", "This program is free software. You can redistribute it and/or modify it under the\nterms of the Do What The Fuck You Want To Public License, Version 2,\nas published by Sam Hocevar."),
+    ("EUPL-1.2", "Licensed under the EUPL, Version 1.2 or – as soon they will be approved by\nthe European Commission - subsequent versions of the EUPL (the \"Licence\");\nYou may not use this work except in compliance with the Licence."),
+    ("CDDL-1.0", " * The contents of this file are subject to the terms of the\n * Common Development and Distribution License (the \"License\").\n * You may not use this file except in compliance with the License."),
+    ("MPL-1.1", " * The contents of this file are subject to the Mozilla Public License Version\n * 1.1 (the \"License\"); you may not use this file except in compliance with\n * the License."),
+    ("AFL-3.0", "Licensed under the Academic Free License version 3.0"),
+    ("OSL-3.0", "Licensed under the Open Software License version 3.0"),
+    ("CC-BY-SA-4.0", "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License. To view a copy of this license, visit http://creativecommons.org/licenses/by-sa/4.0/ or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA."),
+    ("CC-BY-NC-ND-3.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License."),
+    ("CC-BY-2.5", "This work is licensed under a Creative Commons Attribution 2.5 Generic License."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
 ]
 
