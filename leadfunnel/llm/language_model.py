@@ -1,24 +1,27 @@
 """A hierarchical Pitman-Yor language model, trained and applied on Spark.
 
 Words are drawn in restaurants.  Every previous word has a restaurant of its own, and all of them
-share the root as their parent: the first customer of every table in a context restaurant also
-sits down in the root.  The word before a text is its end sign.  The customers
-are seated anew several times, which approximates Gibbs sampling, and the predictive
-probabilities of the samples are averaged.
+share the root as their parent: each table in a context restaurant is a customer of the root.  The
+word before a text is its end sign.  Gibbs sampling seats the customers of each context given the
+root, then those of the root given the contexts; predictive probabilities of the last seatings are
+averaged.
 
 Texts are handled in blocks.  A block counts its distinct (previous word, word) pairs and deals
-them by word into buckets.  All pairs of one word meet in its bucket, so a bucket can seat its
-words on its own, given the totals of their restaurants.  Those are kept in a table dealt by
-context, which sums what the buckets seated and answers each bucket for its own contexts.  The
-bucket then answers each block with the probabilities of its pairs.  Counts travel as packed arrays.
+them by previous word into buckets, so a bucket holds whole restaurants and can seat them on its
+own.  The root is dealt by word into parts.  In each round the parts tell the buckets the seats of
+their words in the root, and the buckets answer with the tables they opened.  A word that was
+ordered once in a restaurant always has one table there, so only the other pairs move again.
+Numbers travel as compressed arrays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +30,49 @@ from leadfunnel.session import store
 
 #: Stands for the end of a text, which is a token too.
 END = np.uint64(0xE0F)
+#: Words are told apart by this many bits of their hashes.
+HASH_BITS = 48
 STRENGTH = 1.0
+#: A bucket gets about this many training tokens, so the number of buckets grows with the corpus.
+BUCKET_TOKENS = 4_000_000
+#: Up to this many customers of a dish, the number of tables is drawn from its exact distribution.
+EXACT_CUSTOMERS = 256
 
 
-def _packed(array: np.ndarray, kind: type) -> bytes:
-    return array.astype(kind).tobytes()
+def packed(array: np.ndarray, kind: type) -> bytes:
+    """The numbers as compressed bytes: first all lowest bytes, then all second ones, and so on."""
+    array = np.ascontiguousarray(array, kind)
+    return zstandard.compress(array.view(np.uint8).reshape(len(array), array.itemsize).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def packed_sorted(array: np.ndarray) -> bytes:
+    """Ascending numbers, as the steps between them."""
+    return packed(np.diff(array.astype(np.uint64), prepend=np.uint64(0)), np.uint64)
+
+
+def unpacked_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def joined(arrays: Iterable[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *arrays])
+
+
+def columns(names: str, rows: list[tuple]) -> dict[str, list]:
+    """The rows as one list per name."""
+    return {name: [row[at] for row in rows] for at, name in enumerate(names.split())}
+
+
+def range_cuts(hashes: np.ndarray, ranges: int) -> list[tuple[int, slice]]:
+    """(range, its slice) of sorted hashes, for each non-empty one of ``ranges`` equal parts."""
+    ends = (np.arange(1, ranges, dtype=np.float64) * 2.0**HASH_BITS / ranges).astype(np.uint64)
+    cuts = np.concatenate(([0], np.searchsorted(hashes, ends), [len(hashes)]))
+    return [(int(at), slice(cuts[at], cuts[at + 1])) for at in np.flatnonzero(np.diff(cuts))]
 
 
 def text_blocks(documents: DataFrame) -> DataFrame:
@@ -42,16 +83,16 @@ def text_blocks(documents: DataFrame) -> DataFrame:
     """
 
     def each(batch: pa.RecordBatch) -> dict[str, object]:
-        texts = [np.append(word_hashes(text), END) for text in as_bytes(batch["text"])]
+        texts = [np.append(word_hashes(text) >> np.uint64(64 - HASH_BITS), END) for text in as_bytes(batch["text"])]
         sizes = np.array([len(text) for text in texts])
         words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
         held = np.array(batch["held_out"].to_pylist(), bool)
         return {
-            "docs": [_packed(batch["doc_id"].to_numpy(), np.int64)],
-            "held": [_packed(held, bool)],
-            "sizes": [_packed(sizes, np.int64)],
-            "words": [_packed(words, np.uint64)],
-            "tokens": [_packed(tokens, np.uint32)],
+            "docs": [packed(batch["doc_id"].to_numpy(), np.int64)],
+            "held": [packed(held, bool)],
+            "sizes": [packed(sizes, np.int64)],
+            "words": [packed_sorted(words)],
+            "tokens": [packed(tokens, np.uint32)],
             "trained": [int(sizes[~held].sum())],
         }
 
@@ -60,244 +101,291 @@ def text_blocks(documents: DataFrame) -> DataFrame:
     return store(rows.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
 
 
-def block_pairs(row: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of a block, ordered by word; each token's pair; each pair's training count.
-
-    A pair is word * (number of words) + previous word.
-    """
-    words, tokens = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.uint32)
-    sizes, held = np.frombuffer(row["sizes"], np.int64), np.frombuffer(row["held"], bool)
-    # Every text ends with END, so only the first one lacks it before its first word.
-    before = np.append(np.searchsorted(words, END), tokens[:-1])
-    pairs, of_token = np.unique(tokens.astype(np.int64) * len(words) + before, return_inverse=True)
-    return pairs, of_token, np.bincount(of_token[np.repeat(~held, sizes)], minlength=len(pairs))
-
+class Block(NamedTuple):
+    """A block's words and tokens, and its distinct pairs, ordered by previous word, then word."""
 
-def range_cuts(hashes: np.ndarray, ranges: int) -> np.ndarray:
-    """Where sorted hashes are cut into ``ranges`` equal parts of all possible hashes."""
-    ends = (np.arange(1, ranges, dtype=np.float64) * 2.0**64 / ranges).astype(np.uint64)
-    return np.concatenate(([0], np.searchsorted(hashes, ends), [len(hashes)]))
+    words: np.ndarray
+    tokens: np.ndarray
+    sizes: np.ndarray
+    trained: np.ndarray  # whether each token is learned from
+    context: np.ndarray  # of each pair: the place of its previous word
+    word: np.ndarray
+    of_token: np.ndarray  # the pair of each token
 
 
-def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+def read_block(row: dict[str, bytes]) -> Block:
+    words, tokens = unpacked_sorted(row["words"]), unpacked(row["tokens"], np.uint32)
+    sizes, held = unpacked(row["sizes"], np.int64), unpacked(row["held"], bool)
+    # Every text ends with END, so only the first one lacks it before its first word.
+    before = np.append(np.searchsorted(words, END), tokens[:-1]).astype(np.int64)
+    pairs, of_token = np.unique(before * len(words) + tokens, return_inverse=True)
+    return Block(words, tokens, sizes, np.repeat(~held, sizes), *np.divmod(pairs, len(words)), of_token)
 
 
-def word_buckets(blocks: DataFrame, buckets: int) -> DataFrame:
-    """One row per bucket of words: all pairs of its words with their counts, and who asked for them.
+def context_buckets(blocks: DataFrame, buckets: int) -> DataFrame:
+    """One row per bucket of previous words: its restaurants, and which pairs each block asks for.
 
-    ``contexts`` are the sorted hashes of the previous words, and ``context`` is a place among them.
+    ``context`` and ``n`` are the restaurant and the customers of every pair.  The pairs with more
+    than one customer are repeated in ``many`` (their places) and ``dish`` (their places in
+    ``dishes``, the words' hashes).  ``single`` holds the words ordered once somewhere, with the
+    number of those restaurants in ``singles``.
     """
 
     def dealt(batch: pa.RecordBatch) -> dict[str, object]:
         rows = []
         for row in batch.to_pylist():
-            pairs, _, counts = block_pairs(row)
-            words = np.frombuffer(row["words"], np.uint64)
-            word, context = (words[part] for part in np.divmod(pairs, len(words)))
-            cuts = range_cuts(word, buckets)
-            for bucket in np.flatnonzero(np.diff(cuts)):
-                own = slice(cuts[bucket], cuts[bucket + 1])
-                rows.append((int(bucket), row["block"], _packed(word[own], np.uint64), _packed(context[own], np.uint64), _packed(counts[own], np.uint32)))
-        return dict(zip(("bucket", "block", "word", "context", "n"), zip(*rows, strict=True), strict=True))
+            block = read_block(row)
+            n = np.bincount(block.of_token[block.trained], minlength=len(block.word))
+            context, word = block.words[block.context], block.words[block.word]
+            for bucket, own in range_cuts(context, buckets):
+                rows.append((bucket, row["block"], packed_sorted(context[own]), packed(word[own], np.uint64), packed(n[own], np.uint32)))
+        return columns("bucket block context word n", rows)
 
     def merged(table: pa.Table) -> pa.Table:
-        table = table.sort_by("block")
-        sizes = [len(n) // 4 for n in table["n"].to_pylist()]
-        word = np.unique(_joined(table, "word", np.uint64), return_inverse=True)[1]
-        contexts, context = np.unique(_joined(table, "context", np.uint64), return_inverse=True)
-        pairs, asked = np.unique(word * len(contexts) + context, return_inverse=True)
-        counts = np.bincount(asked, weights=_joined(table, "n", np.uint32), minlength=len(pairs))
-        word, context = np.divmod(pairs, len(contexts))
-        values = (_packed(table["block"].to_numpy(), np.int64), _packed(np.array(sizes), np.int64), _packed(asked, np.uint32), _packed(word, np.uint32), _packed(context, np.uint32), _packed(counts, np.uint64), _packed(contexts, np.uint64))
-        names = ("blocks", "sizes", "asked", "word", "context", "n", "contexts")
-        return pa.table({"bucket": table["bucket"][:1]} | {name: pa.array([value], pa.binary()) for name, value in zip(names, values, strict=True)})
-
-    rows = map_rows(blocks.drop("docs", "trained"), lambda: dealt, "bucket int, block long, word binary, context binary, n binary")
-    schema = "bucket int, blocks binary, sizes binary, asked binary, word binary, context binary, n binary, contexts binary"
-    return store(rows.groupBy("bucket").applyInArrow(merged, schema), "word-buckets")
-
-
-def context_totals(buckets: DataFrame, parts: int) -> DataFrame:
-    """One row per part of the contexts: the customers and tables of each, and who asked for them.
-
-    At first every dish of a restaurant has a single table.
-    """
-
-    def dealt(batch: pa.RecordBatch) -> dict[str, object]:
-        rows = []
-        for row in batch.to_pylist():
-            contexts, context, n = (np.frombuffer(row[name], kind) for name, kind in (("contexts", np.uint64), ("context", np.uint32), ("n", np.uint64)))
-            customers = np.bincount(context, weights=n, minlength=len(contexts))
-            tables = np.bincount(context, weights=n > 0, minlength=len(contexts))
-            cuts = range_cuts(contexts, parts)
-            for part in np.flatnonzero(np.diff(cuts)):
-                own = slice(cuts[part], cuts[part + 1])
-                rows.append((int(part), row["bucket"], _packed(contexts[own], np.uint64), _packed(customers[own], np.float32), _packed(tables[own], np.float32)))
-        return dict(zip(("part", "bucket", "contexts", "customers", "tables"), zip(*rows, strict=True), strict=True))
+        rows = table.sort_by("block").to_pylist()
+        context = joined((unpacked_sorted(row["context"]) for row in rows), np.uint64)
+        word = joined((unpacked(row["word"], np.uint64) for row in rows), np.uint64)
+        counts = [unpacked(row["n"], np.uint32) for row in rows]
+        context = np.unique(context, return_inverse=True)[1]
+        words, word = np.unique(word, return_inverse=True)
+        pairs, asked = np.unique(context * len(words) + word, return_inverse=True)
+        n = np.bincount(asked, weights=joined(counts, np.uint32), minlength=len(pairs)).astype(np.int64)
+        context, word = np.divmod(pairs, len(words))
+        many = np.flatnonzero(n > 1)
+        dishes, dish = np.unique(word[many], return_inverse=True)
+        single, singles = np.unique(word[n == 1], return_counts=True)
+        found = {
+            "blocks": packed([row["block"] for row in rows], np.int64),
+            "sizes": packed([len(x) for x in counts], np.int64),
+            "asked": packed(np.diff(asked, prepend=0), np.int64),
+            "context": packed_sorted(context),
+            "n": packed(n, np.int64),
+            "many": packed_sorted(many),
+            "dish": packed(dish, np.uint32),
+            "dishes": packed_sorted(words[dishes]),
+            "single": packed_sorted(words[single]),
+            "singles": packed(singles, np.int64),
+        }
+        columns = {name: pa.array([value], pa.binary()) for name, value in found.items()}
+        often = {name: pa.array([int((n == times).sum())]) for name, times in (("once", 1), ("twice", 2))}
+        return pa.table({"bucket": table["bucket"][:1]} | columns | often)
 
-    def merged(table: pa.Table) -> pa.Table:
-        table = table.sort_by("bucket")
-        sizes = [len(tables) // 4 for tables in table["tables"].to_pylist()]
-        asked = np.unique(_joined(table, "contexts", np.uint64), return_inverse=True)[1]
-        sums = [np.bincount(asked, weights=_joined(table, name, np.float32)) for name in ("customers", "tables")]
-        values = (_packed(table["bucket"].to_numpy(), np.int32), _packed(np.array(sizes), np.int64), _packed(asked, np.uint32), *(_packed(x, np.float32) for x in sums))
-        names = ("buckets", "sizes", "asked", "customers", "tables")
-        return pa.table({"part": table["part"][:1]} | {name: pa.array([value], pa.binary()) for name, value in zip(names, values, strict=True)})
+    rows = map_rows(blocks.drop("docs", "trained"), lambda: dealt, "bucket int, block long, context binary, word binary, n binary")
+    names = "blocks sizes asked context n many dish dishes single singles".split()
+    schema = ", ".join(["bucket int", *(f"{name} binary" for name in names), "once long", "twice long"])
+    return store(rows.groupBy("bucket").applyInArrow(merged, schema), "context-buckets")
 
-    rows = map_rows(buckets.select("bucket", "contexts", "context", "n"), lambda: dealt, "part int, bucket int, contexts binary, customers binary, tables binary")
-    schema = "part int, buckets binary, sizes binary, asked binary, customers binary, tables binary"
-    return store(rows.groupBy("part").applyInArrow(merged, schema), "context-totals")
 
+def root_parts(blocks: DataFrame, buckets: DataFrame, parts: int) -> DataFrame:
+    """One row per part of the words: their counts, and which of them each bucket and block asks for.
 
-def renewed_totals(totals: DataFrame, seated: DataFrame) -> DataFrame:
-    """``totals`` with the tables that the buckets have ``seated`` (part, bucket, tables)."""
+    ``n`` is the number of training tokens of each word and ``fixed`` that of the restaurants
+    where it was ordered once.  ``known``, ``once`` and ``twice`` count words: those seen in training, and
+    those ordered in one and in two restaurants.
+    """
 
-    def each(batch: pa.RecordBatch) -> dict[str, object]:
-        sums = []
+    def from_blocks(batch: pa.RecordBatch) -> dict[str, object]:
+        rows = []
         for row in batch.to_pylist():
-            tables = b"".join(x["tables"] for x in sorted(row["seated"], key=lambda x: x["bucket"]))
-            sums.append(_packed(np.bincount(np.frombuffer(row["asked"], np.uint32), weights=np.frombuffer(tables, np.float32)), np.float32))
-        return {name: batch[name] for name in totals_columns[:-1]} | {"tables": sums}
-
-    totals_columns = totals.columns
-    found = seated.groupBy("part").agg(F.collect_list(F.struct("bucket", "tables")).alias("seated"))
-    rows = totals.drop("tables").join(found.hint("merge"), "part")
-    return store(map_rows(rows, lambda: each, "part int, buckets binary, sizes binary, asked binary, customers binary, tables binary"), "context-totals")
+            words, tokens = unpacked_sorted(row["words"]), unpacked(row["tokens"], np.uint32)
+            trained = np.repeat(~unpacked(row["held"], bool), unpacked(row["sizes"], np.int64))
+            n = np.bincount(tokens[trained], minlength=len(words))
+            rows += [(part, "block", row["block"], packed_sorted(words[own]), packed(n[own], np.int64)) for part, own in range_cuts(words, parts)]
+        return columns("part kind asker words n", rows)
 
+    def from_buckets(batch: pa.RecordBatch) -> dict[str, object]:
+        rows = []
+        for row in batch.to_pylist():
+            orders = np.bincount(unpacked(row["dish"], np.uint32))
+            for kind, name, n in (("bucket", "dishes", orders), ("single", "single", unpacked(row["singles"], np.int64))):
+                words = unpacked_sorted(row[name])
+                rows += [(part, kind, row["bucket"], packed_sorted(words[own]), packed(n[own], np.int64)) for part, own in range_cuts(words, parts)]
+        return columns("part kind asker words n", rows)
 
-def with_totals(buckets: DataFrame, totals: DataFrame) -> DataFrame:
-    """``buckets`` with the ``totals`` of their own contexts, in parts."""
-
-    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            asked, ids = np.frombuffer(row["asked"], np.uint32), np.frombuffer(row["buckets"], np.int32)
-            cuts = np.cumsum(np.frombuffer(row["sizes"], np.int64))[:-1]
-            columns = [pa.array(ids), pa.array([row["part"]] * len(ids), pa.int32())]
-            columns += [pa.array([x.tobytes() for x in np.split(np.frombuffer(row[name], np.float32)[asked], cuts)], pa.binary()) for name in ("customers", "tables")]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "part", "customers", "tables"])
-
-    replies = totals.mapInArrow(answers, "bucket int, part int, customers binary, tables binary")
-    replies = replies.groupBy("bucket").agg(F.collect_list(F.struct("part", "customers", "tables")).alias("totals"))
-    return buckets.join(replies.hint("merge"), "bucket")
-
-
-def seat(customers: np.ndarray, discount: float, weight: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Sampled numbers of tables, one per dish, when its customers are seated anew.
-
-    A customer opens a table with odds ``weight`` (the restaurant's pull towards new tables times
-    the dish's probability in the parent) against the seats taken less the discounts.  Up to 16
-    customers sit down one by one, later ones in groups of a sixteenth of those seated.
+    def merged(table: pa.Table) -> pa.Table:
+        rows = table.sort_by([("kind", "ascending"), ("asker", "ascending")]).to_pylist()
+        hashes = [unpacked_sorted(row["words"]) for row in rows]
+        words, place = np.unique(joined(hashes, np.uint64), return_inverse=True)
+        places = np.split(place, np.cumsum([len(x) for x in hashes])[:-1])
+        found, sums = {}, {}
+        for kind in ("block", "bucket", "single"):
+            own = [at for at, row in enumerate(rows) if row["kind"] == kind]
+            asked = joined((places[at] for at in own), np.int64)
+            sums[kind] = np.bincount(asked, weights=joined((unpacked(rows[at]["n"], np.int64) for at in own), np.int64), minlength=len(words))
+            found[f"{kind}_ids"] = packed([rows[at]["asker"] for at in own], np.int64)
+            found[f"{kind}_sizes"] = packed([len(hashes[at]) for at in own], np.int64)
+            found[f"{kind}_asked"] = packed(np.diff(asked, prepend=0), np.int64)
+        found = {name: value for name, value in found.items() if not name.startswith("single")}
+        found |= {"n": packed(sums["block"], np.int64), "fixed": packed(sums["single"], np.int64)}
+        orders = sums["bucket"] + sums["single"]
+        often = {"known": orders > 0, "once": orders == 1, "twice": orders == 2}
+        return pa.table(
+            {"part": table["part"][:1]}
+            | {name: pa.array([value], pa.binary()) for name, value in found.items()}
+            | {name: pa.array([int(value.sum())]) for name, value in often.items()}
+        )
+
+    schema = "part int, kind string, asker long, words binary, n binary"
+    asks = map_rows(blocks.select("block", "words", "tokens", "held", "sizes"), lambda: from_blocks, schema)
+    asks = asks.union(map_rows(buckets.select("bucket", "dish", "dishes", "single", "singles"), lambda: from_buckets, schema))
+    names = "block_ids block_sizes block_asked bucket_ids bucket_sizes bucket_asked n fixed".split()
+    schema = ", ".join(["part int", *(f"{name} binary" for name in names), "known long", "once long", "twice long"])
+    return store(asks.groupBy("part").applyInArrow(merged, schema), "root-parts")
+
+
+class TableCounts:
+    """Draws how many tables the customers of a dish take, for a given discount.
+
+    ``n`` customers take t tables with a chance in proportion to S(n, t) * pull**t, where S are
+    the generalised Stirling numbers of the discount.
     """
-    tables = (customers > 0).astype(np.float64)
-    seated, left = 1, np.flatnonzero(customers > 1)
-    while len(left):
-        coming = np.minimum(customers[left] - seated, max(1, seated // 16)).astype(np.int64)
-        opening = weight[left] / (seated - discount * tables[left] + weight[left])
-        tables[left] += rng.binomial(coming, opening)
-        seated += max(1, seated // 16)
-        left = left[customers[left] > seated]
-    return tables
-
-
-class Root:
-    """Totals over all words: those of the root, and what the discounts are drawn from."""
-
-    def __init__(self, root: list[float], seen: list[float]) -> None:
-        #: Customers, tables and dishes of the root.
-        self.root = root
-        #: Pairs and words seen once and twice.
-        self.seen = seen
-
-    def discounts(self) -> tuple[float, float]:
-        """For contexts and the root, from how many dishes were ordered once and twice."""
-        ratio = lambda once, twice: float(np.clip(once / max(once + 2 * twice, 1), 0.05, 0.95))
-        return ratio(*self.seen[:2]), ratio(*self.seen[2:])
-
-
-def bucket_root(n: np.ndarray, customers: np.ndarray, tables: np.ndarray) -> dict[str, list[float]]:
-    """A bucket's share of the ``Root`` totals, from its pairs' counts and its words' seats in the root."""
-    often = lambda x, times: float(np.count_nonzero(x == times))
-    return {
-        "root": [float(customers.sum()), float(tables.sum()), float(np.count_nonzero(customers))],
-        "seen": [often(n, 1), often(n, 2), often(customers, 1), often(customers, 2)],
-    }
 
+    def __init__(self, discount: float) -> None:
+        self.discount = discount
+        size = EXACT_CUSTOMERS
+        self.log_stirling = np.full((size + 1, size + 1), -np.inf)
+        self.log_stirling[1, 1] = 0.0
+        tables = np.arange(1, size + 1)
+        for n in range(1, size):
+            with np.errstate(divide="ignore"):
+                stay = np.log(np.maximum(n - discount * tables, 0.0))
+            self.log_stirling[n + 1, 1:] = np.logaddexp(self.log_stirling[n, :-1], self.log_stirling[n, 1:] + stay)
+
+    def draw(self, n: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        """A number of tables for each dish; 0 for a dish without customers.
+
+        Customers beyond ``EXACT_CUSTOMERS`` follow in groups of an eighth of those seated.  A
+        table that opens early makes all later customers less likely, which weakens its pull.
+        """
+        tables = (n > 0).astype(np.int64)
+        first = np.minimum(n, EXACT_CUSTOMERS)
+        early = np.log(np.maximum(pull, 1e-300)) + self.discount * np.log(np.maximum(first, 1) / np.maximum(n, 1))
+        order = np.argsort(first, kind="stable")
+        sizes, starts = np.unique(first[order], return_index=True)
+        for size, own in zip(sizes, np.split(order, starts[1:]), strict=True):
+            if size < 2:
+                continue
+            for rows in np.array_split(own, len(own) * int(size) // 1_000_000 + 1):
+                chance = self.log_stirling[size, 1 : size + 1] + early[rows, None] * np.arange(1, size + 1)
+                chance = np.cumsum(np.exp(chance - chance.max(axis=1, keepdims=True)), axis=1)
+                tables[rows] = 1 + (chance < rng.random((len(rows), 1)) * chance[:, -1:]).sum(axis=1)
+        seated, left = EXACT_CUSTOMERS, np.flatnonzero(n > EXACT_CUSTOMERS)
+        while len(left):
+            coming = np.minimum(n[left] - seated, seated // 8)
+            opening = pull[left] * ((seated + coming / 2) / n[left]) ** self.discount
+            tables[left] += rng.binomial(coming, opening / (opening + seated - self.discount * tables[left]))
+            seated += seated // 8
+            left = left[n[left] > seated]
+        return tables
+
+
+class Root(NamedTuple):
+    """What all tasks know of the root: sums over its words, and the discounts."""
+
+    inner: float  # discount of the context restaurants
+    outer: float  # discount of the root
+    words: int
+    customers: float
+    tables: float
+
+    def probability(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """Of words with these seats in the root; one word without any stands for all unseen ones."""
+        new = (STRENGTH + self.outer * self.tables) / (self.words + 1)
+        return (customers - self.outer * tables + new) / (STRENGTH + self.customers)
+
+
+def seat_root(parts: DataFrame, opened: DataFrame, root: Root, turn: int, kinds: tuple[str, ...]) -> tuple[Root, DataFrame]:
+    """Seat the root's customers, given the tables that the buckets have ``opened``.
+
+    Returns the new sums, and for each asker of the given ``kinds`` the customers and tables of
+    its words, in parts.
+    """
+    # As the root's parent gives every word the same chance, so do all its words' new tables.
+    scale = np.random.default_rng([turn, 0]).gamma(STRENGTH / root.outer + root.tables)
+    pull = root.outer * scale / (root.words + 1)
 
-def summed_root(rows: DataFrame) -> Root:
-    """The sum of the buckets' shares."""
-    sums = [F.coalesce(F.sum(F.col(name)[at]), F.lit(0.0)) for name, size in (("root", 3), ("seen", 4)) for at in range(size)]
-    found = list(rows.agg(*[x.alias(str(at)) for at, x in enumerate(sums)]).first())
-    return Root(found[:3], found[3:])
+    def each(batch: pa.RecordBatch) -> dict[str, object]:
+        law, rows = TableCounts(root.outer), []
+        for row in batch.to_pylist():
+            customers = unpacked(row["fixed"], np.int64)
+            asked = np.cumsum(unpacked(row["bucket_asked"], np.int64))
+            tables = joined((unpacked(x["tables"], np.int64) for x in sorted(row["opened"] or [], key=lambda x: x["bucket"])), np.int64)
+            customers = customers + np.bincount(asked, weights=tables, minlength=len(customers)).astype(np.int64)
+            tables = law.draw(customers, np.full(len(customers), pull), np.random.default_rng([turn, 1, row["part"]]))
+            rows.append((row["part"], None, None, None, None, None, int(customers.sum()), int(tables.sum())))
+            for kind in kinds:
+                asked, ids = np.cumsum(unpacked(row[f"{kind}_asked"], np.int64)), unpacked(row[f"{kind}_ids"], np.int64)
+                n = unpacked(row["n"], np.int64) if kind == "block" else np.zeros(len(customers), np.int64)
+                cuts = np.cumsum(unpacked(row[f"{kind}_sizes"], np.int64))[:-1]
+                for asker, own in zip(ids, np.split(asked, cuts), strict=False):
+                    rows.append((row["part"], kind, int(asker), packed(customers[own], np.int64), packed(tables[own], np.int64), packed(n[own], np.int64), 0, 0))
+        return columns("part kind asker customers tables n all_customers all_tables", rows)
+
+    wanted = {f"{kind}_{name}" for kind in (*kinds, "bucket") for name in ("ids", "sizes", "asked")}
+    found = opened.groupBy("part").agg(F.collect_list(F.struct("bucket", "tables")).alias("opened"))
+    rows = parts.select("part", "n", "fixed", *sorted(wanted)).join(found.hint("merge"), "part", "left")
+    schema = "part int, kind string, asker long, customers binary, tables binary, n binary, all_customers long, all_tables long"
+    answers = store(map_rows(rows, lambda: each, schema), "root-seats")
+    sums = answers.agg(F.sum("all_customers"), F.sum("all_tables")).first()
+    return root._replace(customers=float(sums[0] or 0), tables=float(sums[1] or 0)), answers.drop("all_customers", "all_tables")
+
+
+def answers_of(answers: DataFrame, kind: str, key: str) -> DataFrame:
+    """(``key``, root): all answers to each asker of a kind."""
+    own = answers.where(F.col("kind") == kind).groupBy(F.col("asker").alias(key))
+    return own.agg(F.collect_list(F.struct("part", "customers", "tables", "n")).alias("root"))
+
+
+def root_seats(row: dict[str, object], names: str) -> list[np.ndarray]:
+    """The answers' arrays of these names, in the order of the asker's words."""
+    parts = sorted(row["root"] or [], key=lambda x: x["part"])
+    return [joined((unpacked(x[name], np.int64) for x in parts), np.int64) for name in names.split()]
+
+
+def seat_contexts(row: dict[str, object], root: Root, law: TableCounts, seed: list[int], sweeps: int, keep: int) -> tuple[np.ndarray, np.ndarray]:
+    """Seat a bucket's restaurants ``sweeps`` times, given the root.
+
+    Returns the tables of every pair after the last sweep, and their mean over the last ``keep``.
+    Given a draw of its scale, the dishes of a restaurant don't depend on each other.
+    """
+    context, n = unpacked_sorted(row["context"]).astype(np.int64), unpacked(row["n"], np.int64)
+    many, dish = unpacked_sorted(row["many"]).astype(np.int64), unpacked(row["dish"], np.uint32)
+    probability = root.probability(*root_seats(row, "customers tables"))[dish]
+    rng = np.random.default_rng([*seed, row["bucket"]])
+    tables = (n > 0).astype(np.int64)
+    mean = np.zeros(len(n))
+    for sweep in range(sweeps):
+        scale = rng.gamma(STRENGTH / root.inner + np.bincount(context, weights=tables))
+        tables[many] = law.draw(n[many], root.inner * scale[context[many]] * probability, rng)
+        if sweep >= sweeps - keep:
+            mean += tables / keep
+    return tables, mean
 
 
-def first_root(buckets: DataFrame) -> Root:
-    """The totals when every dish of a restaurant has a single table."""
+def opened_tables(buckets: DataFrame, parts: int, answers: DataFrame | None, root: Root, turn: int, sweeps: int) -> DataFrame:
+    """(part, bucket, tables): the tables of each bucket's dishes; without ``answers`` one per restaurant."""
 
     def each(batch: pa.RecordBatch) -> dict[str, object]:
-        found = []
+        law, rows = TableCounts(root.inner), []
         for row in batch.to_pylist():
-            n = np.frombuffer(row["n"], np.uint64)
-            customers = np.bincount(np.frombuffer(row["word"], np.uint32), weights=n > 0)
-            found.append(bucket_root(n, customers, customers > 0))
-        return {name: [x[name] for x in found] for name in ("root", "seen")}
+            dish, dishes = unpacked(row["dish"], np.uint32), unpacked_sorted(row["dishes"])
+            tables = np.ones(len(dish), np.int64)
+            if "root" in row:
+                tables = seat_contexts(row, root, law, [turn, 2], sweeps, 1)[0][unpacked_sorted(row["many"]).astype(np.int64)]
+            tables = np.bincount(dish, weights=tables, minlength=len(dishes))
+            rows += [(part, row["bucket"], packed(tables[own], np.int64)) for part, own in range_cuts(dishes, parts)]
+        return columns("part bucket tables", rows)
 
-    return summed_root(map_rows(buckets.select("word", "n"), lambda: each, "root array<double>, seen array<double>"))
+    rows = buckets.select("bucket", "dish", "dishes")
+    if answers is not None:
+        rows = buckets.select("bucket", "context", "n", "many", "dish", "dishes")
+        rows = rows.join(answers_of(answers, "bucket", "bucket").hint("merge"), "bucket", "left")
+    return store(map_rows(rows, lambda: each, "part int, bucket int, tables binary"), "opened-tables")
 
 
-def sample_bucket(row: dict[str, object], totals: Root, seed: int, sweeps: int, keep: int) -> tuple[dict[str, list[float]], np.ndarray, np.ndarray, np.ndarray]:
-    """Seat a bucket's words ``sweeps`` times, with the totals of all restaurants held fixed.
-
-    Returns the bucket's share of the root totals and the tables of each pair after the last
-    sweep, and for each pair the probability averaged over the last ``keep`` sweeps and the
-    word's training count.
-    """
-    word, context = np.frombuffer(row["word"], np.uint32), np.frombuffer(row["context"], np.uint32)
-    n = np.frombuffer(row["n"], np.uint64).astype(np.float64)
-    parts = sorted(row["totals"], key=lambda x: x["part"])
-    seats, opened = (np.frombuffer(b"".join(x[name] for x in parts), np.float32).astype(np.float64)[context] for name in ("customers", "tables"))
-    size = int(word[-1]) + 1
-    rng = np.random.default_rng([seed, row["bucket"]])
-    inner, outer = totals.discounts()
-    root_customers, root_tables, root_dishes = totals.root
-    pull = STRENGTH + inner * opened
-    new = np.full(size, (STRENGTH + outer * root_tables) / (root_dishes + 1))
-    counts = np.bincount(word, weights=n, minlength=size)
-    customers = np.bincount(word, weights=n > 0, minlength=size)
-    probability = (customers - outer * (customers > 0) + new) / (STRENGTH + root_customers)
-    average = np.zeros(len(n))
-    for sweep in range(sweeps):
-        tables = seat(n, inner, pull * probability[word], rng)
-        customers = np.bincount(word, weights=tables, minlength=size)
-        upper = seat(customers, outer, new, rng)
-        probability = (customers - outer * upper + new) / (STRENGTH + root_customers)
-        if sweep >= sweeps - keep:
-            average += (n - inner * tables + pull * probability[word]) / (STRENGTH + seats) / keep
-    return bucket_root(n, customers, upper), tables, average, counts[word]
-
-
-def fit_totals(buckets: DataFrame, parts: int, rounds: int, sweeps: int) -> tuple[Root, DataFrame]:
-    """The totals of the root and of all contexts after ``rounds`` of sampling in every bucket."""
-    root, totals = first_root(buckets), context_totals(buckets, parts)
-    pairs = buckets.select("bucket", "word", "context", "n", "contexts")
-    for turn in range(1, rounds + 1):
-
-        def each(batch: pa.RecordBatch, root: Root = root, turn: int = turn) -> dict[str, object]:
-            rows = []
-            for row in batch.to_pylist():
-                found, tables, _, _ = sample_bucket(row, root, turn, sweeps, 1)
-                contexts = np.frombuffer(row["contexts"], np.uint64)
-                tables = np.bincount(np.frombuffer(row["context"], np.uint32), weights=tables, minlength=len(contexts))
-                cuts = range_cuts(contexts, parts)
-                for part in np.flatnonzero(np.diff(cuts)):
-                    # The bucket's share of the root goes with its first part only.
-                    rows.append((int(part), row["bucket"], _packed(tables[cuts[part] : cuts[part + 1]], np.float32), found.pop("root", None), found.pop("seen", None)))
-            return dict(zip(("part", "bucket", "tables", "root", "seen"), zip(*rows, strict=True), strict=True))
-
-        schema = "part int, bucket int, tables binary, root array<double>, seen array<double>"
-        seated = store(map_rows(with_totals(pairs, totals), lambda each=each: each, schema), "seated")
-        root, totals = summed_root(seated), renewed_totals(totals, seated)
-    return root, totals
+def discount(once: int | None, twice: int | None) -> float:
+    """The usual estimate, from how many dishes were ordered once and twice."""
+    return float(np.clip((once or 0) / max((once or 0) + 2 * (twice or 0), 1), 0.05, 0.95))
 
 
 def score_texts(documents: DataFrame, rounds: int = 2, sweeps: int = 4, samples: int = 3) -> DataFrame:
@@ -308,44 +396,60 @@ def score_texts(documents: DataFrame, rounds: int = 2, sweeps: int = 4, samples:
     is the model's log10 probability of all tokens; one extra word stands for all unseen ones.
     ``base_score`` is that of single words with 0.1 added to each count.  Null texts are empty and
     have the end token only.  Repeated rows count each time they occur.
+
+    The root is seated ``rounds`` times.  In between and at the end, the context restaurants are
+    seated ``sweeps`` times, and the last ``samples`` seatings give the probabilities.
     """
     blocks = text_blocks(documents.withColumn("held_out", F.coalesce("held_out", F.lit(False))))
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = word_buckets(blocks, parts)
-    root, totals = fit_totals(buckets, parts, rounds, sweeps)
-    trained, known = blocks.agg(F.sum("trained")).first()[0] or 0, int(root.root[2])
-
-    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    trained = blocks.agg(F.sum("trained")).first()[0] or 0
+    parts = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), trained // BUCKET_TOKENS)
+    buckets = context_buckets(blocks, parts)
+    words = root_parts(blocks, buckets, parts)
+    known, *often = words.agg(F.sum("known"), F.sum("once"), F.sum("twice")).first()
+    known = known or 0
+    root = Root(discount(*buckets.agg(F.sum("once"), F.sum("twice")).first()), discount(*often), known, 0.0, float(known))
+    answers = None
+    for turn in range(rounds):
+        opened = opened_tables(buckets, parts, answers, root, turn, sweeps)
+        root, answers = seat_root(words, opened, root, turn, ("bucket", "block") if turn == rounds - 1 else ("bucket",))
+
+    def replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        law = TableCounts(root.inner)
         for row in (row for batch in batches for row in batch.to_pylist()):
-            _, _, probability, counts = sample_bucket(row, root, rounds + 1, sweeps, samples)
-            asked = np.frombuffer(row["asked"], np.uint32)
-            score, counts = np.log10(probability).astype(np.float32)[asked], counts.astype(np.uint32)[asked]
-            cuts = np.cumsum(np.frombuffer(row["sizes"], np.int64))[:-1]
-            ids = np.frombuffer(row["blocks"], np.int64)
-            columns = [pa.array(ids), pa.array([row["bucket"]] * len(ids), pa.int32())]
-            columns += [pa.array([part.tobytes() for part in np.split(x, cuts)], pa.binary()) for x in (score, counts)]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "bucket", "score", "n"])
+            _, tables = seat_contexts(row, root, law, [rounds, 2], sweeps, samples)
+            context, n = unpacked_sorted(row["context"]).astype(np.int64), unpacked(row["n"], np.int64)
+            seats = STRENGTH + np.bincount(context, weights=n)
+            # A pair's probability is ``own`` and the root's probability of the word times ``rest``.
+            own = (n - root.inner * tables) / seats[context]
+            rest = ((STRENGTH + root.inner * np.bincount(context, weights=tables)) / seats)[context]
+            asked, ids = np.cumsum(unpacked(row["asked"], np.int64)), unpacked(row["blocks"], np.int64)
+            cuts = np.cumsum(unpacked(row["sizes"], np.int64))[:-1]
+            for block, pairs in zip(ids, np.split(asked, cuts), strict=True):
+                values = [[int(block)], [row["bucket"]], [packed(own[pairs], np.float32)], [packed(rest[pairs], np.float32)]]
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(values, (pa.int64(), pa.int32(), pa.binary(), pa.binary()), strict=True)], ["block", "bucket", "own", "rest"])
 
     def scored(batch: pa.RecordBatch) -> dict[str, object]:
         out: dict[str, list[np.ndarray]] = {name: [] for name in ("doc_id", "held_out", "n_tokens", "n_known", "base_score", "score")}
         for row in batch.to_pylist():
-            _, of_token, _ = block_pairs(row)
-            answer = sorted(row["answers"], key=lambda x: x["bucket"])
-            score = np.frombuffer(b"".join(x["score"] for x in answer), np.float32).astype(np.float64)[of_token]
-            counts = np.frombuffer(b"".join(x["n"] for x in answer), np.uint32)[of_token]
-            sizes = np.frombuffer(row["sizes"], np.int64)
-            starts = np.cumsum(sizes) - sizes
-            base = np.log10((counts + 0.1) / (trained + 0.1 * (known + 1)))
-            out["doc_id"].append(np.frombuffer(row["docs"], np.int64))
-            out["held_out"].append(np.frombuffer(row["held"], bool))
-            out["n_tokens"].append(sizes)
-            out["n_known"].append(np.add.reduceat((counts > 0).astype(np.int64), starts))
+            block = read_block(row)
+            pairs = sorted(row["pairs"], key=lambda x: x["bucket"])
+            own, rest = (joined((unpacked(x[name], np.float32) for x in pairs), np.float64) for name in ("own", "rest"))
+            customers, tables, n = root_seats(row, "customers tables n")
+            score = np.log10(own + rest * root.probability(customers, tables)[block.word])[block.of_token]
+            base = np.log10((n + 0.1) / (trained + 0.1 * (known + 1)))[block.tokens]
+            starts = np.cumsum(block.sizes) - block.sizes
+            out["doc_id"].append(unpacked(row["docs"], np.int64))
+            out["held_out"].append(unpacked(row["held"], bool))
+            out["n_tokens"].append(block.sizes)
+            out["n_known"].append(np.add.reduceat((n > 0).astype(np.int64)[block.tokens], starts))
             out["base_score"].append(np.add.reduceat(base, starts))
             out["score"].append(np.add.reduceat(score, starts))
         return {name: np.concatenate(parts) for name, parts in out.items()}
 
-    replies = with_totals(buckets.drop("contexts"), totals).mapInArrow(answers, "block long, bucket int, score binary, n binary")
-    replies = replies.groupBy("block").agg(F.collect_list(F.struct("bucket", "score", "n")).alias("answers"))
+    asking = buckets.select("bucket", "blocks", "sizes", "asked", "context", "n", "many", "dish")
+    asking = asking.join(answers_of(answers, "bucket", "bucket").hint("merge"), "bucket", "left")
+    pairs = asking.mapInArrow(replies, "block long, bucket int, own binary, rest binary")
+    pairs = pairs.groupBy("block").agg(F.collect_list(F.struct("bucket", "own", "rest")).alias("pairs"))
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    found = map_rows(blocks.drop("trained").join(replies, "block"), lambda: scored, schema)
-    return found.withColumn("train_tokens", F.lit(trained).cast("long"))
+    rows = blocks.drop("trained").join(pairs, "block").join(answers_of(answers, "block", "block"), "block")
+    return map_rows(rows, lambda: scored, schema).withColumn("train_tokens", F.lit(trained).cast("long"))

@@ -96,7 +96,36 @@ def test_language_model_learns_what_follows_rare_words(spark):
     assert score[100] > score[101] + 1
 
 
-def test_seating_matches_the_expected_number_of_tables():
-    # With discount 0, n customers sit at sum of w / (w + k) tables for k below n, on average.
-    tables = language_model.seat(np.full(20_000, 12), 0.0, np.full(20_000, 2.0), np.random.default_rng(1))
-    assert abs(tables.mean() - sum(2 / (2 + k) for k in range(12))) < 0.05
+def test_probabilities_of_all_possible_texts_sum_to_one(spark):
+    # Made-up words; "?" is the one word that stands for all unseen ones.
+    rng = random.Random(4)
+    words = [f"w{n}" for n in range(12)]
+    rows = [(n, " ".join(rng.choices(words, range(1, 13), k=rng.randrange(12))), False) for n in range(300)]
+    words.append("?")
+    asked = ["", *words, *(f"{a} {b}" for a in words for b in words)]
+    rows += [(1000 + n, text, True) for n, text in enumerate(asked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(3)
+    found = {row["doc_id"]: 10 ** row["score"] for row in language_model.score_texts(docs).where("held_out").collect()}
+    chance = {text: found[1000 + n] for n, text in enumerate(asked)}
+    # A longer text's chance is that of its pairs, over that of the words they have in common.
+    follow = np.array([[chance[f"{a} {b}"] / chance[a] for b in words] for a in words])
+    longer = np.linalg.solve(np.eye(len(words)) - follow, np.ones(len(words)))
+    assert abs(chance[""] + np.array([chance[word] for word in words]) @ longer - 1) < 1e-5
+
+
+@pytest.mark.parametrize("pull", [0.01, 1.0, 30.0])
+def test_table_counts_follow_their_distribution(pull):
+    # Every way to seat 7 customers one by one: a new table counts for the pull, a taken one for its seats.
+    ways = {1: 1.0}
+    for seated in range(1, 7):
+        ways = {t: ways.get(t - 1, 0) * pull + ways.get(t, 0) * (seated - 0.6 * t) for t in range(1, seated + 2)}
+    mean = sum(t * way for t, way in ways.items()) / sum(ways.values())
+    tables = language_model.TableCounts(0.6).draw(np.full(40_000, 7), np.full(40_000, pull), np.random.default_rng(1))
+    assert abs(tables.mean() - mean) < 0.03
+
+
+def test_many_customers_take_about_as_many_tables_as_the_exact_distribution_says(monkeypatch):
+    draw = lambda: language_model.TableCounts(0.6).draw(np.full(4_000, 2_000), np.full(4_000, 20.0), np.random.default_rng(1)).mean()
+    close = draw()
+    monkeypatch.setattr(language_model, "EXACT_CUSTOMERS", 2_000)
+    assert abs(close / draw() - 1) < 0.05
