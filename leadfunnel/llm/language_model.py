@@ -34,7 +34,7 @@ END = np.uint64(0xE0F)
 HASH_BITS = 48
 STRENGTH = 1.0
 #: A bucket gets about this many training tokens, so the number of buckets grows with the corpus.
-BUCKET_TOKENS = 4_000_000
+BUCKET_TOKENS = 1_500_000
 #: Up to this many customers of a dish, the number of tables is drawn from its exact distribution.
 EXACT_CUSTOMERS = 256
 
@@ -143,12 +143,12 @@ def context_buckets(blocks: DataFrame, buckets: int) -> DataFrame:
 
     def merged(table: pa.Table) -> pa.Table:
         rows = table.sort_by("block").to_pylist()
-        context = joined((unpacked_sorted(row["context"]) for row in rows), np.uint64)
-        word = joined((unpacked(row["word"], np.uint64) for row in rows), np.uint64)
         counts = [unpacked(row["n"], np.uint32) for row in rows]
-        context = np.unique(context, return_inverse=True)[1]
-        words, word = np.unique(word, return_inverse=True)
-        pairs, asked = np.unique(context * len(words) + word, return_inverse=True)
+        words, keys = np.unique(joined((unpacked(row["word"], np.uint64) for row in rows), np.uint64), return_inverse=True)
+        # A restaurant may hold many millions of pairs, so its arrays are reused.
+        keys += np.unique(joined((unpacked_sorted(row["context"]) for row in rows), np.uint64), return_inverse=True)[1] * len(words)
+        pairs, asked = np.unique(keys, return_inverse=True)
+        del keys
         n = np.bincount(asked, weights=joined(counts, np.uint32), minlength=len(pairs)).astype(np.int64)
         context, word = np.divmod(pairs, len(words))
         many = np.flatnonzero(n > 1)
@@ -415,36 +415,38 @@ def score_texts(documents: DataFrame, rounds: int = 2, sweeps: int = 4, samples:
 
     def replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         law = TableCounts(root.inner)
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows)):
             _, tables = seat_contexts(row, root, law, [rounds, 2], sweeps, samples)
             context, n = unpacked_sorted(row["context"]).astype(np.int64), unpacked(row["n"], np.int64)
             seats = STRENGTH + np.bincount(context, weights=n)
             # A pair's probability is ``own`` and the root's probability of the word times ``rest``.
-            own = (n - root.inner * tables) / seats[context]
-            rest = ((STRENGTH + root.inner * np.bincount(context, weights=tables)) / seats)[context]
+            own = ((n - root.inner * tables) / seats[context]).astype(np.float32)
+            rest = ((STRENGTH + root.inner * np.bincount(context, weights=tables)) / seats).astype(np.float32)[context]
+            del tables, context, n
             asked, ids = np.cumsum(unpacked(row["asked"], np.int64)), unpacked(row["blocks"], np.int64)
             cuts = np.cumsum(unpacked(row["sizes"], np.int64))[:-1]
             for block, pairs in zip(ids, np.split(asked, cuts), strict=True):
                 values = [[int(block)], [row["bucket"]], [packed(own[pairs], np.float32)], [packed(rest[pairs], np.float32)]]
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(values, (pa.int64(), pa.int32(), pa.binary(), pa.binary()), strict=True)], ["block", "bucket", "own", "rest"])
 
-    def scored(batch: pa.RecordBatch) -> dict[str, object]:
-        out: dict[str, list[np.ndarray]] = {name: [] for name in ("doc_id", "held_out", "n_tokens", "n_known", "base_score", "score")}
-        for row in batch.to_pylist():
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows)):
             block = read_block(row)
             pairs = sorted(row["pairs"], key=lambda x: x["bucket"])
-            own, rest = (joined((unpacked(x[name], np.float32) for x in pairs), np.float64) for name in ("own", "rest"))
+            own, rest = (joined((unpacked(x[name], np.float32) for x in pairs), np.float32) for name in ("own", "rest"))
             customers, tables, n = root_seats(row, "customers tables n")
-            score = np.log10(own + rest * root.probability(customers, tables)[block.word])[block.of_token]
-            base = np.log10((n + 0.1) / (trained + 0.1 * (known + 1)))[block.tokens]
+            score = np.log10(own + rest * root.probability(customers, tables)[block.word])
+            base = np.log10((n + 0.1) / (trained + 0.1 * (known + 1)))
             starts = np.cumsum(block.sizes) - block.sizes
-            out["doc_id"].append(unpacked(row["docs"], np.int64))
-            out["held_out"].append(unpacked(row["held"], bool))
-            out["n_tokens"].append(block.sizes)
-            out["n_known"].append(np.add.reduceat((n > 0).astype(np.int64)[block.tokens], starts))
-            out["base_score"].append(np.add.reduceat(base, starts))
-            out["score"].append(np.add.reduceat(score, starts))
-        return {name: np.concatenate(parts) for name, parts in out.items()}
+            found = {
+                "doc_id": unpacked(row["docs"], np.int64),
+                "held_out": unpacked(row["held"], bool),
+                "n_tokens": block.sizes,
+                "n_known": np.add.reduceat((n > 0).astype(np.int64)[block.tokens], starts),
+                "base_score": np.add.reduceat(base[block.tokens], starts),
+                "score": np.add.reduceat(score[block.of_token], starts),
+            }
+            yield pa.RecordBatch.from_pydict(found)
 
     asking = buckets.select("bucket", "blocks", "sizes", "asked", "context", "n", "many", "dish")
     asking = asking.join(answers_of(answers, "bucket", "bucket").hint("merge"), "bucket", "left")
@@ -452,4 +454,4 @@ def score_texts(documents: DataFrame, rounds: int = 2, sweeps: int = 4, samples:
     pairs = pairs.groupBy("block").agg(F.collect_list(F.struct("bucket", "own", "rest")).alias("pairs"))
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     rows = blocks.drop("trained").join(pairs, "block").join(answers_of(answers, "block", "block"), "block")
-    return map_rows(rows, lambda: scored, schema).withColumn("train_tokens", F.lit(trained).cast("long"))
+    return rows.mapInArrow(scored, schema).withColumn("train_tokens", F.lit(trained).cast("long"))
