@@ -7,6 +7,8 @@ fit models run Spark jobs and store intermediate tables before they return.
 
 from __future__ import annotations
 
+import dataclasses
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadfunnel.config import DEFAULT, CampaignConfig
 from leadfunnel.plans import campaign as cp
 from leadfunnel.plans import coins, drivers, feature_table, graphs, histories, lead_state, models, purchases, quality, reports, sessions, sketches, steps, touches
-from leadfunnel.session import checkpoint_dir, materialize, prepare
+from leadfunnel.session import checkpoint_dir, materialize, prepare, store
 from leadfunnel.sources.tables import read_table
 
 
@@ -217,6 +219,25 @@ def write_conversion_features(spark: SparkSession, base_dir: str, path: str, cfg
     feature_table.write_features(inp.features(), inp.lead_snapshots, path, cfg)
 
 
+def feature_refresh(
+    spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT, prev: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Leads whose features changed since ``prev``, by default the day before the as-of day.
+
+    The feature table of the as-of day is published under ``path``, or in a new folder beside the
+    checkpoints.  Without a lead snapshot of that day, nothing is published and no lead is listed.
+    """
+    inp = Inputs(spark, base_dir, cfg)
+    try:
+        quality.require_snapshot_day(inp.lead_snapshots, cfg.as_of)
+    except quality.MissingSnapshotError:
+        return spark.createDataFrame([], "leads_id long, change string, changed_columns array<string>")
+    prev = prev or str(dt.date.fromisoformat(cfg.as_of) - dt.timedelta(days=1))
+    path = path or f"{checkpoint_dir(spark).rstrip('/')}/features-{uuid.uuid4().hex}"
+    earlier = store(Inputs(spark, base_dir, dataclasses.replace(cfg, as_of=prev)).features(), "earlier-features")
+    return feature_table.refresh_features(inp.features(), earlier, inp.lead_snapshots, path, cfg)
+
+
 # ---------------------------------------------------------------------------------------
 # Single steps of the report
 # ---------------------------------------------------------------------------------------
