@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from leadfunnel.llm.packing import least_squares, pack, pack_documents, packing_plan, word_tokens
+from leadfunnel.llm.packing import WordTokens, least_squares, pack, pack_documents, packing_plan, word_tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 whole = Tokenizer.from_file(PATH)
@@ -29,6 +29,19 @@ def test_tokens_of_signs_and_special_tokens(text):
     assert word_tokens(PATH).encode([text.encode()], 2)[0].tolist() == ids(text)
 
 
+@pytest.mark.parametrize("text", ["\ufb1d. \u0130, \u01c5!", "\u00c9t\u00e9... \u03a3\u03a3. \uac00\u11a8,"])
+def test_letters_that_turn_into_marks_join_the_signs_behind_them(text):
+    assert word_tokens(PATH).encode([text.encode()], 2)[0].tolist() == ids(text)
+
+
+def test_words_of_letters_need_the_model_only():
+    tokens = WordTokens(PATH)
+    tokens.encode([b", ***"], 2)
+    tokens.tokenizer = None
+    text = "Newly seen, \u00e9l\u00e8ve***"
+    assert tokens.encode([text.encode()], 2)[0].tolist() == ids(text)
+
+
 def test_least_squares_finds_a_known_solution():
     matrix = np.random.default_rng(1).random((20, 60))
     solution = np.where(np.arange(60) % 9 == 0, 3.0, 0.0)
