@@ -63,6 +63,19 @@ def joined(arrays: Iterable[np.ndarray], kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *arrays])
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of each value among them.
+
+    Like ``np.unique``, in about half the memory; a value that only the call holds is freed early.
+    """
+    order = np.argsort(values)
+    values = values[order]
+    first = np.append(True, values[1:] != values[:-1])[: len(values)]
+    places = np.empty(len(values), np.uint32)
+    places[order] = np.cumsum(first, dtype=np.uint32) - np.uint32(1)
+    return values[first], places
+
+
 def columns(names: str, rows: list[tuple]) -> dict[str, list]:
     """The rows as one list per name."""
     return {name: [row[at] for row in rows] for at, name in enumerate(names.split())}
@@ -117,8 +130,8 @@ def read_block(row: dict[str, bytes]) -> Block:
     words, tokens = unpacked_sorted(row["words"]), unpacked(row["tokens"], np.uint32)
     sizes, held = unpacked(row["sizes"], np.int64), unpacked(row["held"], bool)
     # Every text ends with END, so only the first one lacks it before its first word.
-    before = np.append(np.searchsorted(words, END), tokens[:-1]).astype(np.int64)
-    pairs, of_token = np.unique(before * len(words) + tokens, return_inverse=True)
+    before = np.append(np.searchsorted(words, END), tokens[:-1])
+    pairs, of_token = distinct(before.astype(np.int64, copy=False) * len(words) + tokens)
     return Block(words, tokens, sizes, np.repeat(~held, sizes), *np.divmod(pairs, len(words)), of_token)
 
 
@@ -144,11 +157,11 @@ def context_buckets(blocks: DataFrame, buckets: int) -> DataFrame:
     def merged(table: pa.Table) -> pa.Table:
         rows = table.sort_by("block").to_pylist()
         counts = [unpacked(row["n"], np.uint32) for row in rows]
-        words, keys = np.unique(joined((unpacked(row["word"], np.uint64) for row in rows), np.uint64), return_inverse=True)
-        # A restaurant may hold many millions of pairs, so its arrays are reused.
-        keys += np.unique(joined((unpacked_sorted(row["context"]) for row in rows), np.uint64), return_inverse=True)[1] * len(words)
-        pairs, asked = np.unique(keys, return_inverse=True)
-        del keys
+        words, word = distinct(joined((unpacked(row["word"], np.uint64) for row in rows), np.uint64))
+        # A restaurant may hold many millions of pairs, so no array is kept longer than needed.
+        context = distinct(joined((unpacked_sorted(row["context"]) for row in rows), np.uint64))[1]
+        pairs, asked = distinct(context.astype(np.int64) * len(words) + word)
+        del context, word
         n = np.bincount(asked, weights=joined(counts, np.uint32), minlength=len(pairs)).astype(np.int64)
         context, word = np.divmod(pairs, len(words))
         many = np.flatnonzero(n > 1)
@@ -157,7 +170,7 @@ def context_buckets(blocks: DataFrame, buckets: int) -> DataFrame:
         found = {
             "blocks": packed([row["block"] for row in rows], np.int64),
             "sizes": packed([len(x) for x in counts], np.int64),
-            "asked": packed(np.diff(asked, prepend=0), np.int64),
+            "asked": packed(np.diff(asked.astype(np.int64), prepend=0), np.int64),
             "context": packed_sorted(context),
             "n": packed(n, np.int64),
             "many": packed_sorted(many),
@@ -451,7 +464,8 @@ def score_texts(documents: DataFrame, rounds: int = 2, sweeps: int = 4, samples:
     asking = buckets.select("bucket", "blocks", "sizes", "asked", "context", "n", "many", "dish")
     asking = asking.join(answers_of(answers, "bucket", "bucket").hint("merge"), "bucket", "left")
     pairs = asking.mapInArrow(replies, "block long, bucket int, own binary, rest binary")
-    pairs = pairs.groupBy("block").agg(F.collect_list(F.struct("bucket", "own", "rest")).alias("pairs"))
+    # Shuffled rows are large, so a task gets few of them, however large the corpus is.
+    pairs = pairs.repartition(parts, "block").groupBy("block").agg(F.collect_list(F.struct("bucket", "own", "rest")).alias("pairs"))
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     rows = blocks.drop("trained").join(pairs, "block").join(answers_of(answers, "block", "block"), "block")
     return rows.mapInArrow(scored, schema).withColumn("train_tokens", F.lit(trained).cast("long"))

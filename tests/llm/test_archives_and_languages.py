@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -86,6 +87,21 @@ def test_language_model_beats_single_words(spark):
     assert language_model.score_texts(docs.limit(0)).count() == 0
 
 
+def test_reading_a_block_takes_little_memory():
+    rng, n = np.random.default_rng(1), 300_000
+    words = np.unique(np.append(rng.integers(0, 2**48, 20_000, np.uint64), language_model.END))
+    tokens = rng.integers(0, len(words), n)
+    tokens[-1] = np.searchsorted(words, language_model.END)
+    packed = language_model.packed
+    row = {"words": language_model.packed_sorted(words), "tokens": packed(tokens, np.uint32), "sizes": packed([n], np.int64), "held": packed([False], bool)}
+    tracemalloc.start()
+    block = language_model.read_block(row)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 * n
+    assert (block.word[block.of_token] == tokens).all() and (block.context[block.of_token][1:] == tokens[:-1]).all()
+
+
 def test_language_model_learns_what_follows_rare_words(spark):
     # Made-up texts: "rare7" makes up 0.1 percent of all words, and "left" always follows it.
     rng = random.Random(3)
