@@ -36,6 +36,31 @@ def test_propensity_scores_last_month_with_useful_ranking(spark, data_root, fold
     assert diff.count() == 0
 
 
+def test_fit_on_few_rows_takes_few_tasks_whatever_the_shuffle_partitions(spark):
+    value = F.col("id") % 7
+    rows = spark.range(0, 400, 1, 2).select(
+        F.col("id").alias("leads_id"),
+        value.alias("apt_times"),
+        F.when(value > 3, F.lit(5)).alias("fst_ord_diff"),
+        *[F.concat(F.lit("v"), F.col("id") % 3).alias(c) for c in models.CATEGORICAL],
+    )
+    train = models._encoded(rows, ["apt_times"]).withColumn("_label", models._label())
+    models.checkpoint_dir(spark)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.sparkContext.setJobGroup("few-rows", "fit on few rows")
+    try:
+        model = models.fit_propensity(rows, train)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("few-rows") for stage in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert len(tasks) > 30 and max(tasks) <= models.MIN_FIT_TASKS
+    assert model.transform(train).where("prediction != _label").count() == 0
+
+
 def test_segments_cover_each_founder_once(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     seg = jobs.founder_segments(spark, base)
